@@ -24,7 +24,7 @@ def rating_calibration(risks: DataFrame) -> DataFrame:
     keys = ("assessment_level", "risk_rating")
     scores = ScoreSum("scores")
     return (
-        merge_copies(risks.where("risk_score IS NOT NULL").select(*keys, "risk_score"))
+        merge_copies(risks.where("risk_score IS NOT NULL"), *keys, "risk_score")
         .groupBy(*keys)
         .agg(
             F.sum(COPIES).alias("assessments"),

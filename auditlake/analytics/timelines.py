@@ -16,6 +16,7 @@ from auditlake.functions.scores import ScoreSum, is_high
 from auditlake.operators.copies import COPIES
 from auditlake.operators.joins import join_as_of
 from auditlake.plans.silver import require_not_null
+from auditlake.sources.scratch import materialise
 
 _ENTITY_RISK = ("entity_id", "risk_id")
 
@@ -28,7 +29,11 @@ def rolling_score(assessments: DataFrame, days: int = CURRENT.oldest) -> DataFra
     return (
         require_not_null(assessments, ["entity_id", "risk_score", "assessment_date"])
         .groupBy("entity_id", "assessment_date")
-        .agg(F.sum(COPIES).alias("day_assessments"), F.max("risk_score").alias("day_max"), *day.add_up(COPIES))
+        .agg(
+            F.sum(COPIES).alias("day_assessments"),
+            F.max("risk_score").alias("day_max"),
+            *day.add_up(COPIES),
+        )
         .withColumn("day_number", F.unix_date("assessment_date"))
         .withColumns(
             {
@@ -96,7 +101,7 @@ def finding_versus_audit(assessments: DataFrame) -> DataFrame:
 
     ``newly_high`` marks the high risks that the audit had scored lower.
     """
-    finding_scores = _daily_peaks(assessments, "finding_id")
+    finding_scores = materialise(_daily_peaks(assessments, "finding_id"))
     audit_scores = _daily_peaks(assessments.where("finding_id IS NULL"))
     compared = join_as_of(
         finding_scores.withColumnRenamed("risk_score", "finding_score"),

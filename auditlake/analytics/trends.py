@@ -103,9 +103,12 @@ def watch_list(report: DataFrame, assessments: DataFrame, as_of: date, limit: in
     """Each unit's fastest-deteriorating entities, with their worst current risk. Ties all stay."""
     changes = report.where("risk_trend_direction = 'Deteriorating'").select(*_CHANGE_COLUMNS)
     order = [F.desc("risk_score_change_3m")]
-    top = top_per_group(changes.distinct(), ["business_unit"], order, limit, "watch_rank", keep_ties=True)
+    top = materialise(
+        top_per_group(changes.distinct(), ["business_unit"], order, limit, "watch_rank", ties=True)
+    )
     worst = (
-        assessments.where(in_period("assessment_date", as_of, CURRENT))
+        join_on(assessments, top, "entity_id", how="semi")
+        .where(in_period("assessment_date", as_of, CURRENT))
         .where("risk_id IS NOT NULL AND risk_score IS NOT NULL")
         .groupBy("entity_id")
         .agg(
@@ -126,7 +129,7 @@ def peer_outliers(report: DataFrame, deviations: int = 3) -> DataFrame:
     changes = materialise(changes).withColumn("change", F.expr("rint(risk_score_change_3m * 100)"))
 
     # However many entities a unit has, it has only a few thousand different changes.
-    counts = merge_copies(changes.select("business_unit", "change"))
+    counts = merge_copies(changes, "business_unit", "change")
     medians = counts.groupBy("business_unit").agg(F.expr(f"percentile(change, 0.5, {COPIES}) AS median"))
     peers = (
         join_on(counts, medians, "business_unit", match_nulls=True)

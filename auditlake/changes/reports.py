@@ -3,34 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.changes.store import FindingsStore
+from auditlake.operators.copies import COPIES
 from auditlake.operators.joins import join_on, union_all
+from auditlake.plans import risk_report
 from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
-from auditlake.plans.risk_report import (
-    entity_findings,
-    entity_ids,
-    entity_risk_evolution,
-    finding_counts,
-)
 from auditlake.plans.silver import silver_findings
 from auditlake.sources.scratch import materialise, scratch_scope
 from auditlake.sources.tables import KeyedTable
 
 
-class FindingChanges(NamedTuple):
-    """The findings that changed between two versions: their ids, and their valid rows in each."""
-
-    ids: DataFrame
-    before: DataFrame
-    after: DataFrame
-
-
 class FollowingReport(ABC):
     """A report on the store's findings and the register's other tables, which must not change.
 
@@ -38,7 +25,7 @@ class FollowingReport(ABC):
     therefore catches up on whatever it has missed, also after a failure between merge and refresh.
     """
 
-    key: str
+    keys: tuple[str, ...]
 
     def __init__(
         self, spark: SparkSession, path: str, store: FindingsStore, register: Register
@@ -46,102 +33,148 @@ class FollowingReport(ABC):
         self.spark = spark
         self.store = store
         self.register = register
-        self.table = KeyedTable(spark, path, [self.key])
+        self.table = KeyedTable(spark, path, self.keys)
 
     def read(self) -> DataFrame:
         """The report as last refreshed."""
         return self.table.read()
 
-    def refresh(self) -> None:
-        """Build the report on the first call, and bring it up to the store's version after that."""
-        built, latest = self.table.version(), self.store.version()
-        if built == latest:
-            return
-        findings = self._valid(self.store.read(latest))
-        if built is None:
-            self.table.snapshot(self._build(self.register.replacing(findings=findings)), latest)
-            return
-        ids = self.store.touched_keys(built, latest)
-        changes = FindingChanges(
-            ids,
-            before=self._valid(join_on(self.store.read(built), ids, "finding_id", how="semi")),
-            after=self._valid(self.store.new_rows(built, latest)),
-        )
+    def refresh(self, version: int | None = None) -> None:
+        """Build the report or bring it up to a version of the store, by default the latest."""
+        version = self.store.version() if version is None else version
+        built = self.table.version()
         with scratch_scope(self.spark):
-            rows, touched = self._revise(changes, findings)
-            self.table.replace(rows, touched, latest)
+            if built is None:
+                self.table.snapshot(self._build(version), version)
+            elif built < version:
+                self._revise(built, version)
 
-    def _valid(self, raw_findings: DataFrame) -> DataFrame:
-        return silver_findings(raw_findings, self.register.as_of, carry=())
+    def _valid(self, raw_findings: DataFrame, *carry: str) -> DataFrame:
+        return silver_findings(raw_findings, self.register.as_of, carry)
 
     @abstractmethod
-    def _build(self, register: Register) -> DataFrame:
-        """The whole report."""
+    def _build(self, version: int) -> DataFrame:
+        """The whole report for a version of the store."""
 
     @abstractmethod
-    def _revise(
-        self, changes: FindingChanges, findings: DataFrame
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The new rows of the keys that change, and any keys that may be left without rows."""
+    def _revise(self, built: int, version: int) -> None:
+        """Store the rows that change from one version of the store to a later one."""
 
 
 class AmberReport(FollowingReport):
     """The report of Amber findings. A finding's rows depend on no other finding."""
 
-    key = "finding_id"
+    keys = ("finding_id",)
+
+    def _build(self, version: int) -> DataFrame:
+        findings = self._valid(self.store.read(version))
+        return amber_findings(self.register.replacing(findings=findings))
+
+    def _revise(self, built: int, version: int) -> None:
+        touched = self.store.touched_keys(built, version)
+        changed = self.register.replacing(
+            findings=self._valid(self.store.new_rows(built, version)),
+            finding_risks=join_on(self.register.finding_risks, touched, "finding_id", how="semi"),
+        )
+        self.table.replace(amber_findings(changed), touched, version)
+
+
+class AdditiveReport(FollowingReport):
+    """Sums to which each finding contributes on its own.
+
+    A change takes back what the finding's old rows added, and adds what its new ones do. However
+    large its entity is, the entity's other findings aren't counted again.
+    """
+
+    def _revise(self, built: int, version: int) -> None:
+        signed = union_all(
+            [
+                self.store.old_rows(built, version).withColumn(COPIES, F.lit(-1)),
+                self.store.new_rows(built, version).withColumn(COPIES, F.lit(1)),
+            ]
+        )
+        signed = self._valid(signed, COPIES).select(
+            "finding_id", "audit_id", "finding_status", "finding_rag_status", COPIES
+        )
+        difference = self._difference(signed).withColumn("changes", F.lit(1))
+        revised = self._add_up(self.table.read(built), difference)
+        self.table.replace(revised.where("changes > 0").drop("changes"), version=version)
+
+    def _add_up(self, *parts: DataFrame) -> DataFrame:
+        rows = union_all(parts, fill_missing=True)
+        sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*sums)
+
+    def _counts(self, findings: DataFrame, *further_keys: str) -> DataFrame:
+        by_entity = risk_report.entity_findings(findings, self.register.audits)
+        return risk_report.finding_counts(by_entity, *further_keys)
 
-    def _build(self, register: Register) -> DataFrame:
-        return amber_findings(register)
+    def _difference(self, signed: DataFrame) -> DataFrame:
+        """What some findings add to the sums, those whose ``copies`` is -1 being taken away."""
+        counts = self._counts(signed, COPIES)
+        names = counts.drop("entity_id", COPIES).columns
+        return counts.selectExpr("entity_id", *[f"{name} * {COPIES} AS {name}" for name in names])
 
-    def _revise(self, changes: FindingChanges, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        links = join_on(self.register.finding_risks, changes.ids, "finding_id", how="semi")
-        changed = self.register.replacing(findings=changes.after, finding_risks=links)
-        return self._build(changed), changes.ids
+
+class FindingCounts(AdditiveReport):
+    """Each audited entity's numbers of findings, Amber findings and Open findings."""
+
+    keys = ("entity_id",)
+
+    def _build(self, version: int) -> DataFrame:
+        counts = self._counts(self._valid(self.store.read(version)))
+        audited = risk_report.entity_ids(self.register.audits)
+        return audited.join(counts, "entity_id", "left").fillna(0)
+
+
+class RiskLedger(AdditiveReport):
+    """The sums behind the risk report: tallies per risk, and finding counts under a null risk."""
+
+    keys = ("entity_id", "risk_id")
+
+    def _build(self, version: int) -> DataFrame:
+        findings = self._valid(self.store.read(version))
+        return self._add_up(self._tallies(findings=findings), self._counts(findings))
+
+    def _difference(self, signed: DataFrame) -> DataFrame:
+        signed = materialise(signed)
+        tallies = self._tallies(findings=signed, audit_risks=self.register.audit_risks.limit(0))
+        return union_all([tallies, super()._difference(signed)], fill_missing=True)
+
+    def _tallies(self, **tables: DataFrame) -> DataFrame:
+        assessments = self.register.replacing(**tables).assessments
+        return risk_report.risk_tallies(assessments, self.register.as_of)
 
 
 class RiskReport(FollowingReport):
     """The entity risk report. The entities that a changed finding leaves or enters are redone."""
 
-    key = "entity_id"
-
-    def _build(self, register: Register) -> DataFrame:
-        return entity_risk_evolution(register)
+    keys = ("entity_id",)
 
-    def _revise(self, changes: FindingChanges, findings: DataFrame) -> tuple[DataFrame, None]:
-        moved = union_all([changes.before, changes.after]).select("audit_id").distinct()
-        touched = materialise(entity_ids(join_on(self.register.audits, moved, "audit_id", how="semi")))
-        narrowed = self.register.replacing(
-            auditable_entities=join_on(self.register.entities, touched, "entity_id", how="semi"),
-            audits=join_on(self.register.audits, touched, "entity_id", how="semi"),
-            findings=findings,
-        )
-        return self._build(narrowed), None
+    def __init__(
+        self, spark: SparkSession, path: str, store: FindingsStore, register: Register
+    ) -> None:
+        super().__init__(spark, path, store, register)
+        self.ledger = RiskLedger(spark, f"{path}/ledger", store, register)
 
+    def _build(self, version: int) -> DataFrame:
+        self.ledger.refresh(version)
+        return self._assemble(self.register, self.ledger.table.read(version))
 
-class FindingCounts(FollowingReport):
-    """Each audited entity's numbers of findings, Amber findings and Open findings.
+    def _revise(self, built: int, version: int) -> None:
+        self.ledger.refresh(version)
+        touched = risk_report.entity_ids(self.ledger.table.touched_keys(built, version))
 
-    A finding adds to its entities' counts on its own, so a change takes back what the old rows
-    added and adds what the new ones do. The entity's other findings aren't counted again.
-    """
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return join_on(rows, touched, "entity_id", how="semi")
 
-    key = "entity_id"
-
-    def _build(self, register: Register) -> DataFrame:
-        counts = self._counts(register.findings)
-        return entity_ids(register.audits).join(counts, "entity_id", "left").fillna(0)
-
-    def _revise(self, changes: FindingChanges, findings: DataFrame) -> tuple[DataFrame, None]:
-        stored = self.read()
-        counts = stored.columns[1:]
-        taken_back = self._counts(changes.before).withColumns({name: -F.col(name) for name in counts})
-        difference = union_all([taken_back, self._counts(changes.after)])
-        revised = (
-            union_all([stored, difference.withColumn("changed", F.lit(True))], fill_missing=True)
-            .groupBy("entity_id")
-            .agg(*[F.sum(name).alias(name) for name in counts], F.bool_or("changed").alias("changed"))
+        register = self.register.replacing(
+            auditable_entities=narrowed(self.register.entities),
+            audits=narrowed(self.register.audits),
         )
-        return revised.where("changed").drop("changed"), None
+        rows = self._assemble(register, narrowed(self.ledger.table.read(version)))
+        self.table.replace(rows, version=version)
 
-    def _counts(self, findings: DataFrame) -> DataFrame:
-        return finding_counts(entity_findings(findings, self.register.audits))
+    def _assemble(self, register: Register, sums: DataFrame) -> DataFrame:
+        tallies, counts = sums.where("assessments > 0"), sums.where("risk_id IS NULL")
+        return risk_report.assemble_report(register, tallies, counts)

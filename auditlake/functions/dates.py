@@ -9,10 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import ColumnOrName, as_column
-from auditlake.functions.text import clean_text
 
 # Year, month and day, then nothing or a time. A plain cast would also take '2024' and '2024-03'.
-_DATE_SHAPE = r"\A\p{Zs}*+(?!0000)\d{4}[-/]\d\d?[-/]\d\d?(?:[ T]\d\d:\d\d|\p{Zs}*+\z)"
+_DATE_SHAPE = r"\A\p{Zs}*+(?!0000)(\d{4}[-/]\d\d?[-/]\d\d?)(?:[ T]\d\d:\d\d|\p{Zs}*+\z)"
 
 
 class Period(NamedTuple):
@@ -35,9 +34,8 @@ def safe_date(column: ColumnOrName) -> Column:
     Text must be a four-digit year, a month and a day, separated by ``-`` or ``/``. Padding and a
     trailing time are ignored.
     """
-    text = as_column(column).cast("string")
-    dashed = F.replace(clean_text(text), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_DATE_SHAPE), dashed.try_cast("date"))
+    day = F.regexp_extract(as_column(column).cast("string"), _DATE_SHAPE, 1)
+    return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")
 
 
 def reporting_date(as_of: date | None = None) -> date:

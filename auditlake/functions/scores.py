@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import ColumnOrName, as_column, first_label
-from auditlake.functions.text import clean_text
 
 # The scoring scale, the score from which a risk is high, and the change that makes a trend.
 LOWEST_SCORE = 1
@@ -21,15 +20,14 @@ HIGH_SCORE = 8
 TREND_THRESHOLD = 0.5
 
 UNITS_PER_POINT = 1_000_000
-PLAIN_DECIMAL = r"\A\p{Zs}*+[+-]?\d++(?:\.\d++)?\p{Zs}*+\z"
+PLAIN_DECIMAL = r"\A\p{Zs}*+([+-]?\d++(?:\.\d++)?)\p{Zs}*+\z"
 
 
 def safe_score(column: ColumnOrName) -> Column:
     """A number, or a plain decimal written as text; null for anything else, such as '7,5' or NaN."""
-    value = as_column(column)
-    number = clean_text(value).try_cast("double")
-    is_text = F.typeof(value) == "string"
-    return F.when(F.when(is_text, value.rlike(PLAIN_DECIMAL)).otherwise(~F.isnan(number)), number)
+    from_text = F.regexp_extract(column, PLAIN_DECIMAL, 1).try_cast("double")
+    from_number = F.nanvl(as_column(column).try_cast("double"), F.lit(None))
+    return F.when(F.typeof(column) == "string", from_text).otherwise(from_number)
 
 
 def is_high(score: ColumnOrName = "risk_score", threshold: float = HIGH_SCORE) -> Column:
@@ -74,7 +72,7 @@ class ScoreSum:
 
     def merge(self) -> list[Column]:
         """The aggregates that combine the sums of several groups."""
-        return [F.sum(column).alias(column) for column in (self.units, self.count)]
+        return [F.sum(self.units).alias(self.units), F.nullifzero(F.sum(self.count)).alias(self.count)]
 
     def mean(self) -> Column:
         """The unrounded mean score, null if there are no scores."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from auditlake.functions.columns import ColumnOrName, as_column
+from auditlake.functions.columns import ColumnOrName
 
 # The Unicode space separators (category Zs). Tabs and line breaks are not among them.
 SPACE_SEPARATORS = (
@@ -16,7 +16,9 @@ SPACE_SEPARATORS = (
 
 def clean_text(column: ColumnOrName) -> Column:
     """Text without the space separators at its ends. Case, tabs, line breaks and nulls stay."""
-    return F.btrim(as_column(column), F.lit(SPACE_SEPARATORS))
+    # Trimming a set of characters is several times slower, and ASCII text has only one of them.
+    is_ascii = F.length(column) == F.octet_length(column)
+    return F.when(is_ascii, F.trim(column)).otherwise(F.btrim(column, F.lit(SPACE_SEPARATORS)))
 
 
 def canonical_code(column: ColumnOrName) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.columns import total
 from auditlake.functions.dates import TWELVE_MONTHS_AGO, Period, in_period
 from auditlake.functions.scores import UNITS_PER_POINT, ScoreSum, is_high, is_on_scale, score_units
+from auditlake.learning.clustering import with_clusters
 from auditlake.operators.copies import COPIES
 from auditlake.sources.scratch import materialise
 
@@ -37,15 +37,12 @@ def risk_segments(assessments: DataFrame, segments: int = 5, seed: int = 0) -> D
         .withColumn("mean_score", scores.mean())
         .select("entity_id", *PROFILE)
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(None).cast("long"))
-
-    stages = [
+    standardising = [
         VectorAssembler(inputCols=list(PROFILE), outputCol="profile"),
         StandardScaler(inputCol="profile", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="cluster"),
     ]
-    clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
+    k_means = KMeans(k=segments, seed=seed, tol=0.01)
+    clustered = with_clusters(profiles, PROFILE, standardising, k_means)
     levels = dict(clustered.groupBy("cluster").avg("mean_score").collect())
     ascending = F.lit(sorted(levels, key=levels.get))
     segment = F.array_position(ascending, F.col("cluster"))

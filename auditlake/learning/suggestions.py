@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.learning.clustering import with_clusters
 from auditlake.operators.joins import join_on
 from auditlake.operators.ordered import OrderedGroups
 from auditlake.operators.ranking import top_per_group
@@ -64,17 +64,15 @@ def suggest_risks(
 
 def _peer_groups(history: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each entity's number of ``risks`` and its group of ``peers``, rare risks weighing the most."""
-    feature = F.pmod(F.xxhash64("risk_id"), RISK_FEATURES).cast("string")
-    profiles = materialise(
-        history.groupBy("entity_id").agg(F.count("*").alias("risks"), F.collect_set(feature).alias("held"))
+    features = F.sort_array(F.collect_set(F.pmod(F.xxhash64("risk_id"), RISK_FEATURES)))
+    profiles = history.groupBy("entity_id").agg(
+        F.count("*").alias("risks"), features.cast("array<string>").alias("held")
     )
-    if profiles.isEmpty():
-        return profiles.selectExpr("entity_id", "risks", "0 AS peers")
-    stages = [
+    weighing = [
         CountVectorizer(inputCol="held", outputCol="flags"),
         IDF(inputCol="flags", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=groups, seed=seed, maxIter=10, predictionCol="peers"),
     ]
-    grouped = Pipeline(stages=stages).fit(profiles).transform(profiles)
-    return materialise(grouped.select("entity_id", "risks", "peers"))
+    k_means = KMeans(k=groups, seed=seed, maxIter=10)
+    grouped = with_clusters(materialise(profiles), ["held"], weighing, k_means)
+    return materialise(grouped.selectExpr("entity_id", "risks", "cluster AS peers"))

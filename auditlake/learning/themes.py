@@ -44,16 +44,17 @@ def finding_themes(
 
 def _candidate_terms(findings: DataFrame) -> DataFrame:
     """The words and word pairs in both title and description, or else all those in either."""
-    for column in ("finding_title", "finding_description"):
-        findings = findings.withColumn("_words", words(column))
-        findings = StopWordsRemover(inputCol="_words", outputCol="_kept", caseSensitive=True).transform(findings)
-        findings = NGram(inputCol="_kept", outputCol="_pairs").transform(findings)
-        findings = findings.withColumn(column, F.concat("_kept", "_pairs")).drop("_words", "_kept", "_pairs")
-    return findings.withColumn("both", F.array_intersect("finding_title", "finding_description")).selectExpr(
+    remover = StopWordsRemover(inputCol="_words", outputCol="_kept", caseSensitive=True)
+    pairing = NGram(n=2, inputCol="_kept", outputCol="_pairs")
+    for name in ("title", "description"):
+        findings = findings.withColumn("_words", words(f"finding_{name}"))
+        findings = pairing.transform(remover.transform(findings))
+        findings = findings.withColumn(name, F.concat("_kept", "_pairs")).drop("_kept", "_pairs")
+    return findings.withColumn("in_both", F.array_intersect("title", "description")).selectExpr(
         "finding_id",
         "audit_id",
-        "size(both) > 0 AS echoed",
-        "IF(size(both) > 0, both, array_union(finding_title, finding_description)) AS terms",
+        "size(in_both) > 0 AS echoed",
+        "IF(size(in_both) > 0, in_both, array_union(title, description)) AS terms",
     )
 
 

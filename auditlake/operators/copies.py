@@ -19,16 +19,14 @@ def copies_of(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
-def merge_copies(rows: DataFrame) -> DataFrame:
-    """Group by all columns, nulls being equal, and count in ``copies`` what each row stands for."""
-    columns = [name for name in rows.columns if name != COPIES]
-    return rows.groupBy(*columns).agg(F.sum(copies_of(rows)).alias(COPIES))
-
-
-def join_copies(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that multiplies the ``copies`` of whichever sides have them."""
-    if COPIES not in right.columns:
-        return join_on(left, right, *keys, how=how)
-    joined = join_on(left, right.withColumnRenamed(COPIES, "_matches"), *keys, how=how)
-    product = copies_of(left) * F.coalesce("_matches", F.lit(1))
-    return joined.withColumn("_matches", product).drop(COPIES).withColumnRenamed("_matches", COPIES)
+def merge_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Group by the given columns, or by all, and count in ``copies`` what each row stands for."""
+    keys = columns or [name for name in rows.columns if name != COPIES]
+    return rows.groupBy(*keys).agg(F.sum(copies_of(rows)).alias(COPIES))
+
+
+def join_copies(left: DataFrame, merged: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a result of :func:`merge_copies`, which multiplies ``copies``."""
+    joined = join_on(left, merged.withColumnRenamed(COPIES, "_pairs"), *keys, how=how)
+    pairs = copies_of(left) * F.coalesce("_pairs", F.lit(1))
+    return joined.withColumn("_pairs", pairs).drop(COPIES).withColumnRenamed("_pairs", COPIES)

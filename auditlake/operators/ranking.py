@@ -32,13 +32,14 @@ def top_per_group(
     order: Sequence[ColumnOrName],
     limit: int,
     name: str,
-    keep_ties: bool = False,
+    ties: bool = False,
 ) -> DataFrame:
     """Each group's first ``limit`` rows, with their rank from 1 in the column ``name``.
 
-    Spark applies a limit of up to 1,000 in every task before the shuffle.
+    With ``ties``, equal rows share a rank and all stay. Spark applies a limit of up to 1,000 in
+    every task before the shuffle.
     """
-    rank = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
+    rank = (F.rank() if ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
     top = rows.withColumn(name, rank).where(F.col(name) <= limit)
     return top.withColumn(name, F.col(name).cast("long"))
 

@@ -19,6 +19,7 @@ FINDING_DETAILS = (
 )
 AUDIT_DETAILS = ("audit_id", "audit_name", "audit_status", "audit_rating")
 ENTITY_DETAILS = ("entity_id", "entity_name", "business_unit", "region")
+CONTEXT_COLUMNS = (*AUDIT_DETAILS, *ENTITY_DETAILS, "lead_auditor_name")
 
 
 def amber_findings(register: Register) -> DataFrame:
@@ -28,15 +29,11 @@ def amber_findings(register: Register) -> DataFrame:
     all of them: two identical findings with three links give one row with 6. Both sides are merged
     before they are joined, so the join yields exactly the report's rows.
     """
-    findings = merge_copies(filter_rag(register.findings).select(*FINDING_DETAILS, "audit_id"))
+    findings = merge_copies(filter_rag(register.findings), *FINDING_DETAILS, "audit_id")
     findings = linked_risk_count(findings, register.finding_risks)
     report = finding_context(findings, register.audits, register.entities, register.auditors)
     return report.selectExpr(
-        *FINDING_DETAILS,
-        *AUDIT_DETAILS,
-        *ENTITY_DETAILS,
-        "lead_auditor_name",
-        f"linked_risk_count * {COPIES} AS linked_risk_count",
+        *FINDING_DETAILS, *CONTEXT_COLUMNS, f"linked_risk_count * {COPIES} AS linked_risk_count"
     )
 
 
@@ -68,8 +65,8 @@ def finding_context(
     """
     context = audits.select(*AUDIT_DETAILS, "entity_id", "lead_auditor_id")
     context = merge_copies(attach_lead_auditor(context, auditors).drop("lead_auditor_id"))
-    context = join_copies(context, merge_copies(entities.select(*ENTITY_DETAILS)), "entity_id")
-    return join_copies(findings, context, "audit_id")
+    context = join_copies(context, merge_copies(entities, *ENTITY_DETAILS), "entity_id")
+    return join_copies(findings, context.select(*CONTEXT_COLUMNS, COPIES), "audit_id")
 
 
 def attach_lead_auditor(audits: DataFrame, auditors: DataFrame) -> DataFrame:

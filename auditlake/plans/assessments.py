@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from auditlake.operators.copies import join_copies, merge_copies
-from auditlake.operators.joins import union_all
+from auditlake.operators.joins import join_on, union_all
 
 RISK_COLUMNS = ("risk_id", "risk_name", "risk_category", "risk_score", "assessment_date")
 
@@ -25,48 +25,41 @@ def risk_assessments(
     return union_all(level.select("entity_id", *RISK_COLUMNS) for level in levels)
 
 
+def audit_risks_by_entity(audit_risks: DataFrame, audits: DataFrame) -> DataFrame:
+    """The assessments made in audits, each with its audit's entity."""
+    risks = audit_risks.select("audit_id", *RISK_COLUMNS)
+    return join_on(risks, audits.select("audit_id", "entity_id"), "audit_id")
+
+
+def finding_risks_by_entity(
+    finding_risks: DataFrame, findings: DataFrame, audits: DataFrame
+) -> DataFrame:
+    """The assessments of findings, each with its finding's audit and that audit's entity."""
+    risks = finding_risks.select("finding_id", *RISK_COLUMNS)
+    risks = join_on(risks, findings.select("finding_id", "audit_id"), "finding_id")
+    return join_on(risks, audits.select("audit_id", "entity_id"), "audit_id")
+
+
 def weighted_assessments(
     audits: DataFrame, findings: DataFrame, audit_risks: DataFrame, finding_risks: DataFrame
 ) -> DataFrame:
-    """The rows of :func:`risk_assessments`, with repeated findings and audits counted in ``copies``.
+    """The rows of :func:`risk_assessments`, with repeats of findings and audits in ``copies``.
 
     Aggregate over these: no join behind them can explode. ``finding_id`` is null at audit level.
     """
-    levels = [
-        audit_risks_by_entity(audit_risks, audits, weighted=True),
-        finding_risks_by_entity(finding_risks, findings, audits, weighted=True),
-    ]
-    return union_all(levels, fill_missing=True)
+    audit_level = audit_risks.selectExpr("audit_id", *RISK_COLUMNS, "1L AS copies")
+    finding_level = join_copies(
+        finding_risks.select("finding_id", *RISK_COLUMNS),
+        merge_copies(findings, "finding_id", "audit_id"),
+        "finding_id",
+    )
+    by_audit = union_all([audit_level, finding_level], fill_missing=True)
+    return join_copies(by_audit, merge_copies(audits, "audit_id", "entity_id"), "audit_id")
 
 
 def both_levels(audit_risks: DataFrame, finding_risks: DataFrame) -> DataFrame:
-    """All assessments, without tracing them to entities. ``assessment_level`` is audit or finding."""
+    """All assessments, not traced to entities. ``assessment_level`` is audit or finding."""
     return union_all(
         risks.selectExpr(f"'{level}' AS assessment_level", *RISK_COLUMNS, "risk_rating")
         for level, risks in {"audit": audit_risks, "finding": finding_risks}.items()
     )
-
-
-def audit_risks_by_entity(
-    audit_risks: DataFrame, audits: DataFrame, weighted: bool = False
-) -> DataFrame:
-    """The assessments made in audits, each with its audit's entity."""
-    entities = _links(audits, "audit_id", "entity_id", weighted)
-    return join_copies(audit_risks.select("audit_id", *RISK_COLUMNS), entities, "audit_id")
-
-
-def finding_risks_by_entity(
-    finding_risks: DataFrame, findings: DataFrame, audits: DataFrame, weighted: bool = False
-) -> DataFrame:
-    """The assessments of findings, each with its finding's audit and that audit's entity."""
-    entities = join_copies(
-        _links(findings, "finding_id", "audit_id", weighted),
-        _links(audits, "audit_id", "entity_id", weighted),
-        "audit_id",
-    )
-    return join_copies(finding_risks.select("finding_id", *RISK_COLUMNS), entities, "finding_id")
-
-
-def _links(rows: DataFrame, child: str, parent: str, weighted: bool) -> DataFrame:
-    links = rows.select(child, parent)
-    return merge_copies(links) if weighted else links

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import total
+from auditlake.operators.joins import union_all
 from auditlake.operators.ranking import with_rank
 
 DIMENSIONS = ("business_unit", "region")
@@ -86,15 +87,21 @@ def kpi_cube(report: DataFrame) -> DataFrame:
     ``all_units`` and ``all_regions`` tell a total from a group whose unit or region is null.
     """
     entities, *sums = kpi_aggregates()
-    cube = report.cube(*DIMENSIONS).agg(
-        F.expr("grouping(business_unit) = 1 AS all_units"),
-        F.expr("grouping(region) = 1 AS all_regions"),
+    figures = [
         entities,
         F.expr("count_if(risk_trend_direction = 'Improving') AS improving"),
         F.expr("count_if(risk_trend_direction = 'Deteriorating') AS deteriorating"),
         *sums,
         total("amber_findings_count").alias("amber_findings"),
+    ]
+    groups = report.groupingSets([DIMENSIONS, ["business_unit"], ["region"]], *DIMENSIONS).agg(
+        F.expr("grouping(business_unit) = 1 AS all_units"),
+        F.expr("grouping(region) = 1 AS all_regions"),
+        *figures,
     )
+    # Spark's own cube has no grand total for an empty report.
+    grand_total = report.agg(F.expr("true AS all_units"), F.expr("true AS all_regions"), *figures)
+    cube = union_all([groups, grand_total], fill_missing=True)
     flags = ["all_units", "all_regions"]
     return cube.select(*flags, *cube.drop(*flags).columns)
 

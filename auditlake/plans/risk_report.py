@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions import dates
+from auditlake.functions.columns import total
 from auditlake.functions.scores import HIGH_SCORE, ScoreSum, is_high, score_change, trend_direction
 from auditlake.operators.copies import COPIES
 from auditlake.operators.joins import join_on
@@ -20,7 +21,11 @@ RISK_REPORT = "gold_entity_risk_evolution"
 ENTITY_COLUMNS = ("entity_id", "entity_name", "business_unit", "region", "entity_type")
 
 # The earlier periods that the current one is compared with, by the label used in column names.
-LOOK_BACKS = {"3m": dates.THREE_MONTHS_AGO, "6m": dates.SIX_MONTHS_AGO, "12m": dates.TWELVE_MONTHS_AGO}
+LOOK_BACKS = {
+    "3m": dates.THREE_MONTHS_AGO,
+    "6m": dates.SIX_MONTHS_AGO,
+    "12m": dates.TWELVE_MONTHS_AGO,
+}
 CURRENT_SUM = ScoreSum("current")
 PAST_SUMS = {label: ScoreSum(f"past_{label}") for label in LOOK_BACKS}
 
@@ -28,13 +33,21 @@ PAST_SUMS = {label: ScoreSum(f"past_{label}") for label in LOOK_BACKS}
 def entity_risk_evolution(register: Register) -> DataFrame:
     """One row per entity: mean scores by period, their changes, counts, latest audit and trend.
 
-    Without assessments the risk counts are null; without findings the finding counts are 0. All
-    figures are reduced to one row per entity before they meet, so no join multiplies rows.
+    Without assessments the risk counts are null; without findings the finding counts are 0.
     """
+    tallies = risk_tallies(register.assessments, register.as_of)
     counts = finding_counts(entity_findings(register.findings, register.audits))
+    return assemble_report(register, tallies, counts)
+
+
+def assemble_report(register: Register, tallies: DataFrame, counts: DataFrame) -> DataFrame:
+    """The report on a register's entities, from their risk tallies and finding counts.
+
+    All figures are reduced to one row per entity before they meet, so no join multiplies rows.
+    """
     figures = (
         latest_audits(register.audits)
-        .join(risk_metrics(register.assessments, register.as_of), "entity_id", "left")
+        .join(risk_metrics(tallies), "entity_id", "left")
         .join(counts, "entity_id", "left")
     )
     return attach_risk_metrics(register.entities, figures).select(
@@ -56,30 +69,36 @@ def attach_risk_metrics(entities: DataFrame, metrics: DataFrame) -> DataFrame:
     return join_on(entities.select(*ENTITY_COLUMNS).distinct(), metrics, "entity_id", how="left")
 
 
-def risk_metrics(assessments: DataFrame, as_of: date, threshold: float = HIGH_SCORE) -> DataFrame:
-    """Per entity, the period means and their changes, and its distinct risks and high risks.
+def risk_tallies(assessments: DataFrame, as_of: date, threshold: float = HIGH_SCORE) -> DataFrame:
+    """Per entity and risk: the period sums, and its assessments and high scores of any date.
 
-    The risk counts cover all dates. Grouping by risk first gives them in the same pass as the
-    means, without the copy of the input that each distinct aggregate would need.
+    All of these are plain sums, so tallies can be added to and taken from each other.
     """
-    per_risk = assessments.groupBy("entity_id", "risk_id").agg(
-        *period_sums(as_of, LOOK_BACKS), F.bool_or(is_high(threshold=threshold)).alias("ever_high")
+    return assessments.groupBy("entity_id", "risk_id").agg(
+        *period_sums(as_of, LOOK_BACKS),
+        F.sum(COPIES).alias("assessments"),
+        total(COPIES, is_high(threshold=threshold)).alias("high_scores"),
     )
-    per_entity = per_risk.groupBy("entity_id").agg(
+
+
+def risk_metrics(tallies: DataFrame) -> DataFrame:
+    """Per entity: the period means and their changes, and its distinct risks and high risks."""
+    per_entity = tallies.groupBy("entity_id").agg(
         *merged_period_sums(LOOK_BACKS),
         F.expr("count(risk_id) AS total_risks"),
-        F.expr("count(risk_id) FILTER (WHERE ever_high) AS high_risk_count"),
+        F.expr("count(risk_id) FILTER (WHERE high_scores > 0) AS high_risk_count"),
     )
     figures = trend_figures(LOOK_BACKS)
-    return per_entity.withColumns(figures).select("entity_id", *figures, "total_risks", "high_risk_count")
+    per_entity = per_entity.withColumns(figures)
+    return per_entity.select("entity_id", *figures, "total_risks", "high_risk_count")
 
 
-def period_sums(as_of: date, look_backs: Iterable[str]) -> list[Column]:
+def period_sums(as_of: date | Column, look_backs: Iterable[str]) -> list[Column]:
     """Aggregates that add up weighted assessments for the current period and the look-backs."""
-    periods = {CURRENT_SUM: dates.CURRENT} | {PAST_SUMS[name]: LOOK_BACKS[name] for name in look_backs}
+    earlier = {PAST_SUMS[label]: LOOK_BACKS[label] for label in look_backs}
     return [
         column
-        for scores, period in periods.items()
+        for scores, period in {CURRENT_SUM: dates.CURRENT, **earlier}.items()
         for column in scores.add_up(COPIES, dates.in_period("assessment_date", as_of, period))
     ]
 
@@ -112,13 +131,14 @@ def entity_findings(findings: DataFrame, audits: DataFrame) -> DataFrame:
     return join_on(findings, links, "audit_id")
 
 
-def finding_counts(findings_by_entity: DataFrame) -> DataFrame:
-    """Per entity, its distinct findings: all, the Amber ones and the Open (not In Progress) ones."""
-    per_finding = findings_by_entity.groupBy("entity_id", "finding_id").agg(
+def finding_counts(findings_by_entity: DataFrame, *further_keys: str) -> DataFrame:
+    """Per entity, its distinct findings: all, the Amber ones, and the Open (not In Progress)."""
+    keys = ["entity_id", *further_keys]
+    per_finding = findings_by_entity.groupBy(*keys, "finding_id").agg(
         F.expr("bool_or(finding_rag_status = 'Amber') AS is_amber"),
         F.expr("bool_or(finding_status = 'Open') AS is_open"),
     )
-    return per_finding.groupBy("entity_id").agg(
+    return per_finding.groupBy(*keys).agg(
         F.expr("count(*) AS findings_count"),
         F.expr("count_if(is_amber) AS amber_findings_count"),
         F.expr("count_if(is_open) AS open_findings_count"),
@@ -126,9 +146,10 @@ def finding_counts(findings_by_entity: DataFrame) -> DataFrame:
 
 
 def latest_audits(audits: DataFrame) -> DataFrame:
-    """Per audited entity, the audit that ends last, whatever its status; undated ones come first.
+    """Per audited entity, the audit that ends last, whatever its status.
 
-    Ties go to the greatest audit id, then the greatest rating.
+    An audit without an end date counts as the earliest. Ties go to the greatest audit id, and then
+    to the greatest rating.
     """
     audits = audits.selectExpr(
         "entity_id",
@@ -144,6 +165,6 @@ def latest_audit(entities: DataFrame, audits: DataFrame) -> DataFrame:
     return entity_ids(entities).join(latest_audits(audits), "entity_id", "left")
 
 
-def entity_ids(entities: DataFrame) -> DataFrame:
+def entity_ids(rows: DataFrame) -> DataFrame:
     """The distinct non-null entity ids of a table."""
-    return entities.where("entity_id IS NOT NULL").select("entity_id").distinct()
+    return rows.where("entity_id IS NOT NULL").select("entity_id").distinct()

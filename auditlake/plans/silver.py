@@ -17,7 +17,7 @@ from auditlake.functions.text import canonical_code, clean_text
 from auditlake.sources.schemas import SOURCE_COLUMNS, column_kind
 
 CARRIED_LINEAGE = ("_batch_id", "_load_timestamp")
-REQUIRED_COLUMNS = ("finding_id", "audit_id", "opened_date")
+REQUIRED_IDS = ("finding_id", "audit_id")
 
 # A finding's codes, each of which is kept both normalised and, under ``<name>_raw``, as spelt.
 CODE_COLUMNS = {
@@ -41,7 +41,7 @@ def silver_findings(
     Validation follows parsing: an unreadable opening date drops the row, while an unreadable
     closing date is null and passes.
     """
-    findings = require_not_null(project("findings", bronze, carry), REQUIRED_COLUMNS)
+    findings = require_not_null(project("findings", bronze, carry), REQUIRED_IDS)
     findings = require_date_order(findings, "opened_date", "closed_date")
     return with_ageing(with_normalised_codes(findings), as_of)
 
@@ -87,5 +87,6 @@ def require_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def require_date_order(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """Keep the rows that have no end date, or one on or after their start date."""
-    return rows.where(f"`{end}` IS NULL OR `{end}` >= `{start}`")
+    """Keep the rows that have a start date, and either no end date or one that isn't earlier."""
+    # Spark parses a date again for each mention of it in a filter, so each is mentioned once.
+    return rows.where(F.coalesce(end, F.lit(date.max)) >= F.col(start))

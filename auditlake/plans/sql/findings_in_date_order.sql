@@ -1,2 +1,2 @@
 -- uses: projected_findings
-SELECT * FROM projected_findings WHERE coalesce(opened_date <= closed_date, closed_date IS NULL)
+SELECT * FROM projected_findings WHERE opened_date IS NOT NULL AND (closed_date < opened_date) IS NOT TRUE

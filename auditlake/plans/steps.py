@@ -8,7 +8,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from auditlake.functions.dates import CURRENT, in_period
 from auditlake.operators.copies import merge_copies
@@ -110,11 +109,12 @@ def severities(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The projected findings that have an id, an audit and a readable opening date."""
-    return silver.require_not_null(projected_findings(spark, folder), silver.REQUIRED_COLUMNS)
+    required = [*silver.REQUIRED_IDS, "opened_date"]
+    return silver.require_not_null(projected_findings(spark, folder), required)
 
 
 def findings_in_date_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The projected findings that aren't closed, or were closed on or after their opening."""
+    """The projected findings that have an opening date, and weren't closed before it."""
     return silver.require_date_order(projected_findings(spark, folder), "opened_date", "closed_date")
 
 
@@ -138,7 +138,7 @@ def amber_rows(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Data
 def merged_findings(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The valid findings that differ in a reported column, each with its number of copies."""
     findings = Register.from_bronze(spark, folder, as_of).findings
-    return merge_copies(findings.select(*amber_report.FINDING_DETAILS, "audit_id"))
+    return merge_copies(findings, *amber_report.FINDING_DETAILS, "audit_id")
 
 
 def findings_in_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +165,7 @@ def finding_links(spark: SparkSession, folder: str) -> DataFrame:
 def finding_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid finding with its number of linked risks."""
     register = Register.from_bronze(spark, folder)
-    findings = merge_copies(register.findings.select("finding_id"))
+    findings = merge_copies(register.findings, "finding_id")
     return amber_report.linked_risk_count(findings, register.finding_risks)
 
 
@@ -274,7 +274,8 @@ def _code(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _risk_metrics(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return risk_report.risk_metrics(Register.from_bronze(spark, folder).assessments, as_of)
+    weighted = Register.from_bronze(spark, folder).assessments
+    return risk_report.risk_metrics(risk_report.risk_tallies(weighted, as_of))
 
 
 def _risk_report(spark: SparkSession, folder: str, as_of: date) -> DataFrame:

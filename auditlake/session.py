@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh generates several hundred classes, and runs the same ones for each delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression multiplies planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

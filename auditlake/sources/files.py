@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -39,8 +40,7 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Replace a Parquet folder, and mark it once all of its rows are there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
+    rows.write.option(MARK_SUCCESS, "true").parquet(path, mode="overwrite")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

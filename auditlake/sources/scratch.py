@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.sources.files import locate, scan_parquet
+from auditlake.sources.files import MARK_SUCCESS, locate, scan_parquet
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -62,6 +62,6 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     This cuts the lineage, and tells the planner the rows' true size for the joins that follow.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return scan_parquet(spark, path, schema=rows.schema)
+    folder = scratch_folder(spark, "step")
+    rows.write.option(MARK_SUCCESS, "false").parquet(folder, mode="append")
+    return scan_parquet(spark, folder, schema=rows.schema)
