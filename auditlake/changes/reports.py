@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.changes.store import FindingsStore
-from auditlake.operators.copies import COPIES
+from auditlake.operators.copies import COPIES, merge_copies
 from auditlake.operators.joins import join_on, union_all
 from auditlake.plans import risk_report
 from auditlake.plans.amber_report import amber_findings
@@ -96,9 +96,11 @@ class AdditiveReport(FollowingReport):
         signed = self._valid(signed, COPIES).select(
             "finding_id", "audit_id", "finding_status", "finding_rag_status", COPIES
         )
-        difference = self._difference(signed).withColumn("changes", F.lit(1))
-        revised = self._add_up(self.table.read(built), difference)
-        self.table.replace(revised.where("changes > 0").drop("changes"), version=version)
+        difference = self._add_up(self._difference(signed))
+        matters = " OR ".join(f"{name} != 0" for name in difference.drop(*self.keys).columns)
+        difference = materialise(difference.where(matters))
+        stored = join_on(self.table.read(built), difference, *self.keys, how="semi", match_nulls=True)
+        self.table.replace(self._add_up(stored, difference), version=version)
 
     def _add_up(self, *parts: DataFrame) -> DataFrame:
         rows = union_all(parts, fill_missing=True)
@@ -138,7 +140,8 @@ class RiskLedger(AdditiveReport):
 
     def _difference(self, signed: DataFrame) -> DataFrame:
         signed = materialise(signed)
-        tallies = self._tallies(findings=signed, audit_risks=self.register.audit_risks.limit(0))
+        moved = merge_copies(signed, "finding_id", "audit_id").where(F.col(COPIES) != 0)
+        tallies = self._tallies(findings=moved, audit_risks=self.register.audit_risks.where("false"))
         return union_all([tallies, super()._difference(signed)], fill_missing=True)
 
     def _tallies(self, **tables: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ class RiskLedger(AdditiveReport):
 
 
 class RiskReport(FollowingReport):
-    """The entity risk report. The entities that a changed finding leaves or enters are redone."""
+    """The entity risk report. Only the entities whose sums in the ledger change are redone."""
 
     keys = ("entity_id",)
 

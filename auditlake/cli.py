@@ -91,6 +91,8 @@ def _build(args: argparse.Namespace) -> None:
     """Rebuild the silver and gold tables from bronze."""
     warehouse, as_of = _warehouse(args), reporting_date(args.as_of)
     if args.layer != "gold":
+        if batch := bronze.unfinished_batches(warehouse.spark, args.bronze).first():
+            raise SystemExit(f"Finish loading batch {batch.batch_id} of {batch.load_timestamp} first.")
         build.build_silver(args.bronze, warehouse, as_of)
     if args.layer != "silver":
         build.build_gold(warehouse, as_of)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000
+
 
 def with_clusters(
     rows: DataFrame,
@@ -16,10 +19,17 @@ def with_clusters(
     preparation: Sequence[Estimator | Transformer],
     k_means: KMeans,
 ) -> DataFrame:
-    """Add each row's ``cluster``, from 0. ``preparation`` turns the inputs into ``features``."""
+    """Add each row's ``cluster``, from 0. ``preparation`` turns the inputs into ``features``.
+
+    The same rows give the same clusters however they are stored.
+    """
     fingerprint = F.xxhash64(*inputs)
+    count, differ = rows.agg(F.count("*"), F.min(fingerprint) != F.max(fingerprint)).first()
     # Spark's k-means fails unless it has two different points.
-    if not rows.agg(F.min(fingerprint) != F.max(fingerprint)).first()[0]:
+    if not differ:
         return rows.withColumn("cluster", F.lit(0))
-    model = Pipeline(stages=[*preparation, k_means]).fit(rows)
+    # Its seed picks the starting points by their position, so the rows are given fixed positions.
+    position = F.xxhash64(*rows.columns)
+    placed = rows.repartition(ceil(count / ROWS_PER_TASK), position).sortWithinPartitions(position)
+    model = Pipeline(stages=[*preparation, k_means]).fit(placed)
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias("cluster"))

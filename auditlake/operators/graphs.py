@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joins its least smaller neighbour, the trees so formed shrink to their roots, and that repeats
     on the edges left between them: a logarithmic number of times, however long the chains.
     """
-    members = edges.selectExpr("a AS node", "b AS component").limit(0)
+    members = edges.selectExpr("a AS node", "b AS component").where("false")
     while True:
         edges = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         edges = materialise(edges.distinct())

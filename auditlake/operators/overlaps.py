@@ -58,10 +58,10 @@ def shared_holders(
         "item",
         f"pmod(xxhash64(holder), {shards}) AS shard",
         f"pmod(xxhash64(item), {tiles}) AS tile",
-        f"explode(sequence(0L, {tiles - 1})) AS partner",
     )
     pairs = (
-        placed.selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+        _with_partner_tiles(placed, tiles)
+        .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
         .groupBy("shard", "low", "high")
         .applyInArrow(multiply, "one string, other string, shared long")
         .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
@@ -71,3 +71,11 @@ def shared_holders(
     pairs = join_on(pairs, items.toDF("item_a", "holders_a"), "item_a")
     pairs = join_on(pairs, items.toDF("item_b", "holders_b"), "item_b")
     return pairs.withColumn("lift", F.expr(f"shared * {holders}D / (double(holders_a) * holders_b)"))
+
+
+def _with_partner_tiles(placed: DataFrame, tiles: int) -> DataFrame:
+    """Repeat each holding for every ``partner`` tile in which its holder has an item."""
+    if tiles == 1:
+        return placed.withColumn("partner", F.col("tile"))
+    used = placed.groupBy("holder").agg(F.collect_set("tile").alias("partner"))
+    return join_on(placed, used, "holder").withColumn("partner", F.explode("partner"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.copies import COPIES, copies_of, join_copies, merge_copies
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import join_on, union_all
 from auditlake.plans.assessments import RISK_COLUMNS
 from auditlake.plans.register import Register
 
@@ -53,7 +53,9 @@ def linked_risk_count(findings: DataFrame, finding_risks: DataFrame) -> DataFram
 def attach_finding_risks(findings: DataFrame, finding_risks: DataFrame) -> DataFrame:
     """The links behind :func:`linked_risk_count`, one per row. A finding without any keeps one row."""
     links = finding_risks.select("finding_id", "finding_risk_id", *RISK_COLUMNS)
-    return join_on(findings, links, "finding_id", how="left")
+    # Not a left join, in which Spark couldn't split the links of one busy finding between tasks.
+    unlinked = join_on(findings, links.select("finding_id").distinct(), "finding_id", how="anti")
+    return union_all([join_on(findings, links, "finding_id"), unlinked], fill_missing=True)
 
 
 def finding_context(

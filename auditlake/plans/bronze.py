@@ -41,6 +41,7 @@ def ingest(
     log_path = table_path(bronze_dir, LOAD_LOG)
     of_this_batch = F.col("batch_id") == batch.batch_id
     if read_load_log(spark, log_path).where(of_this_batch).isEmpty():
+        logger.info("Loading batch %s of %s", batch.batch_id, batch.load_timestamp)
         land_sources(spark, raw_dir, bronze_dir, batch)
         entries = [
             load_log_entry(_bronze_copy(spark, bronze_dir, source), source, batch)
@@ -91,6 +92,15 @@ def _bronze_copy(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame
     return scan_parquet(spark, table_path(bronze_dir, source), schema=schema.add(ROW_NUMBER, "long"))
 
 
+def unfinished_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The batches that have rows in bronze but aren't logged. Tables built then would mix loads."""
+    stamps = union_all(
+        _bronze_copy(spark, bronze_dir, source).select("_batch_id", "_load_timestamp") for source in SOURCES
+    )
+    batches = stamps.dropna().distinct().toDF("batch_id", "load_timestamp")
+    return batches.join(read_load_log(spark, table_path(bronze_dir, LOAD_LOG)), "batch_id", "anti")
+
+
 def control_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """What bronze holds per source and batch, to be checked against the log and the sender's totals.
 

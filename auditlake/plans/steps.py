@@ -18,7 +18,7 @@ from auditlake.plans.register import YEAR_END, Register
 from auditlake.sources.files import scan_parquet, write_parquet
 from auditlake.sources.folders import read_bronze, read_source, read_sources, table_path
 from auditlake.sources.lineage import Batch, stamp_lineage
-from auditlake.sources.load_log import LOAD_LOG, append_load_log, load_log_entry, read_load_log
+from auditlake.sources.load_log import load_log_entry
 from auditlake.sources.scratch import materialise, scratch_folder
 from auditlake.sources.warehouse import Warehouse
 
@@ -48,27 +48,12 @@ def log_entries(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Dat
     return union_all(load_log_entry(rows, source, Batch.first(as_of)) for source, rows in sources)
 
 
-def extended_log(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
-    """A copy of the folder's load log with those entries appended."""
-    path = table_path(scratch_folder(spark, "bronze"), LOAD_LOG)
-    write_parquet(read_load_log(spark, table_path(folder, LOAD_LOG)), path)
-    append_load_log(log_entries(spark, folder, as_of), path)
-    return read_load_log(spark, path)
-
-
 def stored_assessments(spark: SparkSession, folder: str) -> DataFrame:
     """The audit-level assessments by entity, stored as a named table."""
     rows = audit_level_assessments(spark, folder)
     return Warehouse.temporary(spark).materialize_table(rows, "audit_level_assessments")
 
 
-def reopened_audits(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
-    """The stored silver audits, read by name through a catalog database that didn't write them."""
-    writer = Warehouse.temporary(spark)
-    writer.materialize_table(Register.from_bronze(spark, folder, as_of).audits, "silver_audits")
-    return Warehouse(spark, writer.root, f"{writer.database}_reader").scan_table("silver_audits")
-
-
 def projected_findings(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """All findings trimmed and typed, before validation."""
     return silver.project("findings", read_bronze(spark, folder, "findings", Batch.first(as_of)))

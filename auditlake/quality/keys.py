@@ -38,7 +38,6 @@ def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
         table.select(
             F.lit(source).alias("source"),
             F.col(table.columns[0]).alias("key_value"),
-            F.lit(",".join(table.columns[1:])).alias("names"),
             F.array(*table.columns[1:]).alias("fields"),
         )
         for source, table in sources.items()
@@ -50,16 +49,19 @@ def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     width = max(len(table.columns) for table in sources.values()) - 1
     fields = [f"struct(get(fields, {index}))" for index in range(width)]
     differs = ", ".join(f"min({field}) != max({field})" for field in fields)
-    differing = "filter(split(names, ','), (name, index) -> differs[index])"
+    names = F.create_map(
+        *[F.lit(part) for source, table in sources.items() for part in (source, table.columns[1:])]
+    )
+    differing = F.filter(names[F.col("source")], lambda name, index: F.get("differs", index))
     return (
-        versions.groupBy(*keys, "names")
+        versions.groupBy(*keys)
         .agg(
             F.sum(COPIES).alias("row_count"),
             F.count("*").alias("distinct_rows"),
             F.expr(f"array({differs}) AS differs"),
         )
-        .withColumn("differing_columns", F.array_join(F.expr(differing), ","))
-        .drop("names", "differs")
+        .withColumn("differing_columns", F.array_join(differing, ","))
+        .drop("differs")
     )
 
 

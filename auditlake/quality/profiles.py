@@ -16,38 +16,42 @@ from auditlake.operators.joins import union_all
 from auditlake.sources.files import literal_table
 from auditlake.sources.schemas import column_kind, text_schema
 
-_COLUMN_KEYS = ("source", "column_name")
 _BIGINT = r"\A[+-]?\d{1,18}\z"
 
 
 def column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its nulls, blanks, padded and distinct values, longest and commonest value."""
+    columns, cells = _unpivot(sources)
     value, trimmed = F.col("value"), F.col("trimmed")
-    values = merge_copies(_cells(sources)).withColumn("trimmed", clean_text(value))
     commonest = f"min(struct(-{COPIES}, value)) FILTER (WHERE value IS NOT NULL)"
-    profile = values.groupBy(*_COLUMN_KEYS).agg(
-        total(COPIES).alias("row_count"),
-        total(COPIES, value.isNull()).alias("null_count"),
-        total(COPIES, trimmed == "").alias("blank_count"),
-        total(COPIES, ~trimmed.isin("", value)).alias("padded_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).cast("long").alias("max_length"),
-        F.expr(commonest)["value"].alias("top_value"),
-        F.expr(f"max({COPIES}) FILTER (WHERE value IS NOT NULL) AS top_count"),
+    profile = (
+        merge_copies(cells)
+        .withColumn("trimmed", clean_text(value))
+        .groupBy("column_id")
+        .agg(
+            total(COPIES).alias("row_count"),
+            total(COPIES, value.isNull()).alias("null_count"),
+            total(COPIES, trimmed == "").alias("blank_count"),
+            total(COPIES, ~trimmed.isin("", value)).alias("padded_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).cast("long").alias("max_length"),
+            F.expr(commonest)["value"].alias("top_value"),
+            F.expr(f"max({COPIES}) FILTER (WHERE value IS NOT NULL) AS top_count"),
+        )
     )
     counts = [name for name in profile.columns if name.endswith("_count")]
-    return _for_every_column(sources, profile).drop("column_position").fillna(0, counts)
+    return _for_every_column(columns, profile).drop("column_position").fillna(0, counts)
 
 
 def infer_types(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: how many filled values fit each type, and the narrowest type that fits them all."""
+    columns, cells = _unpivot(sources)
     # Text that starts with a letter fits no type. Folding it into one value keeps it out of the
     # shuffle, and what remains is tested once per distinct value.
     folded = F.expr("CASE WHEN value BETWEEN 'A' AND '{' THEN 'text' ELSE value END")
-    values = merge_copies(_cells(sources).withColumn("value", folded))
-    values = values.withColumn("value", clean_text("value"))
+    values = merge_copies(cells.withColumn("value", folded)).withColumn("value", clean_text("value"))
     value = F.col("value")
-    counts = values.groupBy(*_COLUMN_KEYS).agg(
+    counts = values.groupBy("column_id").agg(
         total(COPIES, value != "").alias("filled"),
         total(COPIES, value.rlike(_BIGINT)).alias("integer_values"),
         total(COPIES, value.rlike(PLAIN_DECIMAL)).alias("number_values"),
@@ -55,40 +59,42 @@ def infer_types(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     candidates = {"bigint": "integer_values", "double": "number_values", "date": "date_values"}
     fits = {name: F.expr(f"filled > 0 AND {count} = filled") for name, count in candidates.items()}
-    counts = _for_every_column(sources, counts).fillna(0)
+    counts = _for_every_column(columns, counts).fillna(0)
     return counts.withColumn("inferred_type", first_label(fits, "string"))
 
 
 def date_spellings(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct text in the date columns, with its rows and the date it is read as, if any."""
-    dates = {
-        source: table.select(*columns)
-        for source, table in sources.items()
-        if (columns := [name for name in table.columns if column_kind(name) == "date"])
-    }
-    return merge_copies(_cells(dates).where("value IS NOT NULL")).select(
-        *_COLUMN_KEYS,
+    columns, cells = _unpivot(
+        {
+            source: table.select(*names)
+            for source, table in sources.items()
+            if (names := [name for name in table.columns if column_kind(name) == "date"])
+        }
+    )
+    spellings = merge_copies(cells.where("value IS NOT NULL")).join(columns, "column_id")
+    return spellings.select(
+        "source",
+        "column_name",
         F.col("value").alias("raw_value"),
         safe_date("value").alias("parsed_date"),
         F.col(COPIES).alias("row_count"),
     )
 
 
-def _cells(sources: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(
-        table.unpivot(F.lit(source).alias("source"), table.columns, "column_name", "value")
-        for source, table in sources.items()
-    )
+def _unpivot(sources: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A list of the columns by ``column_id``, and every field as that id and its ``value``."""
+    columns, cells = [], []
+    for source, table in sources.items():
+        first_id = len(columns)
+        columns += [(source, name, index + 1, first_id + index) for index, name in enumerate(table.columns)]
+        fields = table.select(F.posexplode(F.array(*table.columns)))
+        cells.append(fields.selectExpr(f"{first_id} + pos AS column_id", "col AS value"))
+    schema = text_schema(["source", "column_name"]).add("column_position", "long").add("column_id", "integer")
+    return literal_table(cells[0].sparkSession, columns, schema), union_all(cells)
 
 
-def _for_every_column(sources: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
-    """Add each column's position, and rows for the columns of empty tables."""
-    columns = [
-        (source, name, position)
-        for source, table in sources.items()
-        for position, name in enumerate(table.columns, start=1)
-    ]
-    schema = text_schema(_COLUMN_KEYS).add("column_position", "long")
-    listed = literal_table(figures.sparkSession, columns, schema)
+def _for_every_column(columns: DataFrame, figures: DataFrame) -> DataFrame:
+    """Name the figures' columns, and add rows for the columns of empty tables."""
     # One row per column at most.
-    return listed.join(F.broadcast(figures), list(_COLUMN_KEYS), "left")
+    return columns.join(F.broadcast(figures), "column_id", "left").drop("column_id")

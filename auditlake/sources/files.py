@@ -16,7 +16,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,8 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return file_system.globStatus(location) or ()
 
 
 def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
@@ -40,9 +44,16 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Replace a Parquet folder, and mark it once all of its rows are there."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.option(MARK_SUCCESS, "true").parquet(path, mode="overwrite")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to go on if a folder holds anything but the files of one earlier write by Spark."""
+    if len(_glob(spark, f"{path}/[!_.]*")) > len(_glob(spark, f"{path}/part-*")):
+        raise FileExistsError(f"{path} holds files that are not part of a table, and is left alone.")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether :func:`write_parquet` finished writing this folder."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.sources.files import exists
+from auditlake.sources.files import exists, matching_paths, require_replaceable
 from auditlake.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "auditlake"
@@ -32,6 +32,7 @@ class Warehouse:
 
     def materialize_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a table in full, and return it as stored."""
+        require_replaceable(self.spark, self._path(name))
         writer = rows.write.format("parquet").option("path", self._path(name))
         writer.saveAsTable(self._full_name(name), mode="overwrite")
         return self.spark.table(self._full_name(name))
@@ -40,16 +41,24 @@ class Warehouse:
         """Replace only the partitions that ``rows`` fall in, and return the whole stored table."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(name), mode="overwrite", partitionBy=partition_by)
-        return self.spark.read.schema(rows.schema).parquet(self._path(name)).select(*rows.columns)
+        if not self._has_partitions(name):
+            return rows.where("false")
+        return self.scan_table(name).select(*rows.columns)
 
     def scan_table(self, name: str) -> DataFrame:
         """Read a table by name. One stored by an earlier session is entered in the catalog first."""
-        if not self.spark.catalog.tableExists(self._full_name(name)):
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self._full_name(name)):
             if not exists(self.spark, self._path(name)):
                 raise FileNotFoundError(f"The table {name} has not been built under {self.root}.")
-            self.spark.catalog.createTable(self._full_name(name), self._path(name), "parquet")
+            catalog.createTable(self._full_name(name), self._path(name), "parquet")
+        if self._has_partitions(name):
+            catalog.recoverPartitions(self._full_name(name))
         return self.spark.table(self._full_name(name))
 
+    def _has_partitions(self, name: str) -> bool:
+        return bool(matching_paths(self.spark, f"{self._path(name)}/*=*"))
+
     def _full_name(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 

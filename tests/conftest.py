@@ -16,6 +16,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Lets streams, which each run in a session of their own, reuse generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

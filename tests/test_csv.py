@@ -105,6 +105,26 @@ def test_a_record_of_the_wrong_length_fails_the_read(spark, tmp_path, record, la
         read_numbered(spark, tmp_path, large_file_bytes)
 
 
+def test_a_quote_that_is_never_closed_fails_before_it_fills_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "extract.csv").write_text('a,b,c\n1,2,3\n1,"2\n' + "1,2,3\n" * 100)
+    with pytest.raises(PySparkException, match="record 2 has an unclosed quote"):
+        read_numbered(spark, tmp_path, large_file_bytes=0)
+
+
+def test_row_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path, configure):
+    rows = random_rows(300)
+    for number in range(30):
+        write_extract(tmp_path / f"{number:02}.csv", COLUMNS, records("a b c", rows[number * 10 :][:10]))
+    with numbered_records(spark, str(tmp_path), CsvLayout(COLUMNS)) as numbered:
+        # What losing executors does: their blocks go, and a new scan would group the files otherwise.
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        configure({"spark.sql.files.openCostInBytes": "1"})
+        expected = [(number, *row) for number, row in enumerate(rows, start=1)]
+        assert rows_of(numbered, "_source_row_num", *COLUMNS) == expected
+
+
 def test_an_empty_file_has_the_required_columns_and_no_rows(spark, tmp_path):
     (tmp_path / "extract.csv").touch()
     assert read_layout(spark, str(tmp_path), COLUMNS) == CsvLayout(COLUMNS)

@@ -83,6 +83,8 @@ def test_a_failed_load_logs_nothing_and_resumes_where_it_stopped(spark, tmp_path
         bronze.ingest(spark, raw, folder, TUESDAY)
     unfinished = bronze.reconcile_log(spark, folder).where("batch_id = 'tuesday'")
     assert rows_of(unfinished, "status") == [(None,)] * 5
+    with pytest.raises(SystemExit, match="Finish loading batch tuesday"):
+        main(["build", "--bronze", folder, "--warehouse", str(tmp_path / "tables"), "--database", "refused"])
 
     already_landed = stored_files(table_path(folder, "audits"))
     write_extracts(tmp_path / "raw", worked_example())

@@ -87,6 +87,12 @@ def test_equal_profiles_share_a_segment_and_copies_count(spark):
     assert rows_of(entities.risk_segments(assessments)) == expected
 
 
+def test_segments_do_not_depend_on_how_the_rows_are_stored(spark, sample_folder, configure):
+    expected = rows_of(queries.entity_risk_segments(spark, sample_folder))
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert rows_of(queries.entity_risk_segments(spark, sample_folder)) == expected
+
+
 def histories(spark, folder):
     """Each entity's risks before the cut-off, and from it on."""
     before, after = defaultdict(set), defaultdict(set)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditlake.analytics import trends
 from auditlake.plans.register import Register
-from auditlake.sources.files import exists
+from auditlake.sources.files import exists, write_parquet
 from auditlake.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from auditlake.sources.tables import AppendTable, KeyedTable
 from auditlake.sources.warehouse import Warehouse
@@ -107,3 +107,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, pairs):
+    notes = tmp_path / "pairs" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("not a table")
+    with pytest.raises(FileExistsError):
+        write_parquet(pairs(("a", 1)), str(notes.parent))
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), "occupied").materialize_table(pairs(("a", 1)), "pairs")
+    assert notes.exists()

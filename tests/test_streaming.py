@@ -175,3 +175,18 @@ def test_findings_and_high_scores_match_whichever_comes_first(run):
     job = run(EarlyHighRiskLinks, findings=findings("B", "B"), finding_risks=later)
     expected = [("finding first",), ("risk first",), ("risk first",), ("same day",)]
     assert rows_of(job.matches.read(), "finding_risk_id") == expected
+
+
+def test_a_running_job_picks_up_files_as_they_come(spark, tmp_path, inbox):
+    inbox.mkdir()
+    job = RagEscalations(spark, str(inbox), str(tmp_path / "job"))
+    query = job.start("100 milliseconds")
+    try:
+        for day, colour in enumerate(["Green", "Red"], start=1):
+            rows = [update(day, day, finding_id="A", finding_rag_status=colour)]
+            write_table(tmp_path / "next.parquet", "finding_updates", rows)
+            (tmp_path / "next.parquet").rename(inbox / f"{day}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.escalations.read(), "update_id", "to_rag") == [(2, "Red")]
