@@ -55,7 +55,7 @@ def repeat_chains(cases: DataFrame, within_days: int = 365) -> DataFrame:
         *_ISSUE, "finding_id AS node", "previous_finding_id AS parent"
     )
     opened = cases.select(*_ISSUE, "finding_id", "opened_date")
-    chains = chain_roots(links, within=_ISSUE)
+    chains = chain_roots(materialise(links), within=_ISSUE)
     chains = join_on(chains, opened.toDF(*_ISSUE, "node", "opened_date"), *_ISSUE, "node")
     chains = join_on(chains, opened.toDF(*_ISSUE, "root", "root_opened_date"), *_ISSUE, "root")
     return chains.select(

@@ -19,7 +19,7 @@ from auditlake.sources.tables import KeyedTable
 
 
 class FollowingReport(ABC):
-    """A report on the store's findings and the register's other tables, which must not change.
+    """A report on the store's findings. The register's other tables and its date must not change.
 
     Each stored version carries the number of the store's version that it reflects. A refresh
     therefore catches up on whatever it has missed, also after a failure between merge and refresh.

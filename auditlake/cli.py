@@ -1,4 +1,4 @@
-"""The command line: load extracts, build tables, show the dashboard's figures, or run a query."""
+"""The command line: load extracts, build tables, show the dashboard, and run queries and streams."""
 
 from __future__ import annotations
 
@@ -12,20 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.analytics import queries as analytics
 from auditlake.changes import queries as changes
+from auditlake.changes.reports import AmberReport, FindingCounts, RiskReport
+from auditlake.changes.store import FindingsStore
 from auditlake.functions.dates import reporting_date
 from auditlake.learning import queries as learning
 from auditlake.plans import bronze, build, dashboard, steps
 from auditlake.plans import queries as plans
+from auditlake.plans.register import Register
 from auditlake.plans.risk_report import RISK_REPORT
 from auditlake.quality import queries as quality
 from auditlake.session import start_session
+from auditlake.sources.folders import read_source
 from auditlake.sources.lineage import Batch
 from auditlake.sources.warehouse import DEFAULT_DATABASE, Warehouse
+from auditlake.streaming.landing import BronzeStream, SilverFindingsStream
+from auditlake.streaming.risks import EarlyHighRiskLinks, WeeklyRiskScores
+from auditlake.streaming.updates import AmberAlerts, RagEscalations, UpdateStream
 
 QUERY_MODULES = (plans, quality, changes, analytics, learning, steps)
+STREAMS = {
+    "bronze": BronzeStream,
+    "silver-findings": SilverFindingsStream,
+    "rag-escalations": RagEscalations,
+    "weekly-risk-scores": WeeklyRiskScores,
+    "early-high-risk-links": EarlyHighRiskLinks,
+}
+LIVE_REPORTS = {"amber_report": AmberReport, "risk_report": RiskReport, "finding_counts": FindingCounts}
 
 OPTIONS = {
     "name": {"help": "the query; see the list command"},
+    "job": {"choices": list(STREAMS), "help": "the streaming job"},
     "--raw": {"required": True, "help": "folder with the six <source>.csv extracts"},
     "--bronze": {"required": True, "help": "register folder with the bronze copies and load log"},
     "--warehouse": {"required": True, "help": "folder with the silver and gold tables"},
@@ -36,6 +52,9 @@ OPTIONS = {
     "--layer": {"choices": ["silver", "gold"], "help": "rebuild this layer alone"},
     "--business-unit": {"action": "append", "default": [], "help": "may be given several times"},
     "--region": {"action": "append", "default": [], "help": "may be given several times"},
+    "--inbox": {"required": True, "help": "folder in which files arrive"},
+    "--folder": {"required": True, "help": "folder for the job's tables and checkpoint"},
+    "--interval": {"help": "keep running, and look for files this often, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
 }
 
@@ -56,6 +75,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "name" in args and args.name not in named_queries():
         parser.error(f"there is no query named {args.name}")
+    if args.command is _follow and args.as_of is None:
+        parser.error("follow needs --as-of, and the same one each time it is started")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("auditlake").setLevel(logging.INFO)
     args.command(args)
@@ -64,6 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     load = ["--raw", "--bronze", "--batch-id", "--load-timestamp"]
     tables = ["--warehouse", "--database"]
+    arrivals = ["--inbox", "--folder", "--interval"]
     commands = {
         "ingest": (_ingest, load),
         "build": (_build, ["--bronze", *tables, "--as-of", "--layer"]),
@@ -71,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
         "dashboard": (_dashboard, [*tables, "--business-unit", "--region"]),
         "query": (_query, ["name", "--bronze", "--as-of", "--output"]),
         "list": (_list, []),
+        "stream": (_stream, ["job", *arrivals]),
+        "alert": (_alert, ["--bronze", *arrivals]),
+        "follow": (_follow, ["--bronze", "--as-of", *arrivals]),
     }
     parser = argparse.ArgumentParser(prog="auditlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
@@ -131,6 +156,31 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:30} {query.__doc__}")
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that have arrived."""
+    job = STREAMS[args.job](_session(), args.inbox, args.folder)
+    job.start(args.interval).awaitTermination()
+
+
+def _alert(args: argparse.Namespace) -> None:
+    """Record an alert for each arriving update that shows an overdue Amber finding."""
+    register = Register.from_bronze(_session(), args.bronze)
+    job = AmberAlerts(_session(), args.inbox, args.folder, register)
+    job.start(args.interval).awaitTermination()
+
+
+def _follow(args: argparse.Namespace) -> None:
+    """Merge arriving updates into a copy of the findings, and keep the reports on them current."""
+    spark = _session()
+    register = Register.from_bronze(spark, args.bronze, args.as_of)
+    store = FindingsStore(spark, f"{args.folder}/findings")
+    store.start_from(read_source(spark, args.bronze, "findings"))
+    reports = [kind(spark, f"{args.folder}/{name}", store, register) for name, kind in LIVE_REPORTS.items()]
+    job = UpdateStream(spark, args.inbox, args.folder, store, reports)
+    job.refresh_reports()
+    job.start(args.interval).awaitTermination()
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or start_session()
 

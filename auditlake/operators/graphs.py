@@ -22,11 +22,11 @@ def chain_roots(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     A node has at most one parent among the links that agree in the ``within`` columns, and there
     must be no cycles. Each step doubles the distance covered, and drops the nodes that are done.
+    The links are read twice.
     """
     pending = links.selectExpr(*within, "node", "parent AS root", "1L AS depth", "false AS done")
-    pending = materialise(pending)
-    finished = [pending.where("done")]
-    while not pending.isEmpty():
+    finished: list[DataFrame] = []
+    while not (finished and pending.isEmpty()):
         onward = union_all([*finished, pending]).selectExpr(
             *within, "node AS root", "struct(root, depth, done) AS onward"
         )

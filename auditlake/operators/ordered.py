@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ SAMPLES_PER_SLICE = 16
 MAX_SLICES = 16_384
 
 _SLICE = "_slice"
-_UNCUT = 0
 
 
 @dataclass(frozen=True)
@@ -36,15 +36,20 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    # Whether a row's group has been cut, or None if no group has.
+    is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Sample the rows and slice their large groups. With no keys, all rows are one group."""
-        place = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
-        cuts, count = _sample_cuts(rows.select(place.alias("place")))
-        number = _slice_number(place, cuts, count) if count else F.lit(_UNCUT)
-        return cls(rows.withColumn(_SLICE, number), tuple(keys), tuple(order), count > 0)
+        group = f"xxhash64({', '.join(['0', *keys])})"
+        placed = rows.withColumn("_place", F.struct(F.expr(f"{group} AS _group"), *order))
+        cuts = _sample_cuts(placed)
+        is_cut, number = None, F.lit(0)
+        if cuts.groups:
+            is_cut = F.expr(f"{group} IN ({', '.join(map(str, set(cuts.groups)))})")
+            number = F.when(is_cut, _cuts_passed(cuts)).otherwise(0)
+        return cls(placed.withColumn(_SLICE, number).drop("_place"), tuple(keys), tuple(order), is_cut)
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
@@ -74,7 +79,7 @@ class OrderedGroups:
         """Add the sum of a non-null value over the group's rows up to and including this one."""
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.sliced.withColumn(name, F.sum(value).over(so_far))
-        if self.has_cuts:
+        if self.is_cut is not None:
             earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
             rows = self._carry(rows, F.sum(value), F.sum("_summary").over(earlier))
             rows = rows.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
@@ -82,7 +87,7 @@ class OrderedGroups:
 
     def _with_neighbour(self, name: str, value: Column, step: int) -> OrderedGroups:
         rows = self.sliced.withColumn(name, F.lead(value, step).over(self._within_slice()))
-        if self.has_cuts:
+        if self.is_cut is not None:
             facing_end = (F.min_by if step > 0 else F.max_by)(value, F.struct(*self.order))
             neighbour = F.lead("_summary", step).over(self._across_slices())
             rows = self._carry(rows, facing_end, neighbour)
@@ -92,7 +97,7 @@ class OrderedGroups:
     def _carry(self, rows: DataFrame, summary: Column, carried: Column) -> DataFrame:
         """Summarise each slice of the cut groups, and give its rows what the others hand on."""
         handed_on = (
-            self.sliced.where(F.col(_SLICE) != _UNCUT)
+            self.sliced.where(self.is_cut)
             .groupBy(*self.keys, _SLICE)
             .agg(summary.alias("_summary"))
             .select(*self.keys, _SLICE, carried.alias("_carried"))
@@ -108,35 +113,37 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
-def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
-    """The places at which to cut, as a sorted constant array, and how many there are.
+class _Cuts(NamedTuple):
+    """The places at which to cut, as a sorted array, and the hash of the group that each lies in.
 
-    As constants, they put a row in the same slice however often a lost task is run again.
+    The array is a constant, so a row is put in the same slice however often a lost task is rerun.
     """
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = places.sample(wanted / max(places.count(), wanted), seed=0)
 
-    def ends_a_full_slice(place: Column, index: Column) -> Column:
-        slice_start = F.get("sample", index - SAMPLES_PER_SLICE)
-        return (index % SAMPLES_PER_SLICE == 0) & (slice_start["_group"] == place["_group"])
+    places: Column
+    groups: list[int]
+
 
-    cuts = sample.agg(F.sort_array(F.collect_list("place")).alias("sample"))
-    cuts = cuts.select(F.filter("sample", ends_a_full_slice).alias("cuts"))
-    text, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
+def _sample_cuts(placed: DataFrame) -> _Cuts:
+    """Cut at evenly spaced rows of a sorted sample, wherever one group fills the space before."""
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
+    sample = placed.select("_place").sample(wanted / max(placed.count(), wanted), seed=0)
+
+    step = SAMPLES_PER_SLICE
+    ends_a_slice = f"index % {step} = 0 AND get(sample, index - {step})._group = place._group"
+    cuts = sample.agg(F.sort_array(F.collect_list("_place")).alias("sample"))
+    cuts = cuts.selectExpr(f"filter(sample, (place, index) -> {ends_a_slice}) AS cuts")
+    text, groups = cuts.selectExpr("to_json(cuts)", "cuts._group").first()
     # JSON shortens timestamps, which may move cuts past each other, so they are sorted again.
-    return F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType)), count
+    return _Cuts(F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType)), groups)
 
 
-def _slice_number(place: Column, cuts: Column, count: int) -> Column:
-    """A place's slice, by binary search; ``_UNCUT`` if neither adjacent cut is in its group."""
+def _cuts_passed(cuts: _Cuts) -> Column:
+    """The number of cuts at or before a row's place, by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        adjacent = [F.get(cuts, index)["_group"] for index in (passed - 1, passed)]
-        return F.when(place["_group"].isin(adjacent), passed + 1).otherwise(_UNCUT)
+        further = passed + step
+        return F.when(F.try_element_at(cuts.places, further) <= F.col("_place"), further).otherwise(passed)
 
-    steps = F.lit([2**power for power in reversed(range(count.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance, number)
+    steps = [2**power for power in reversed(range(len(cuts.groups).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

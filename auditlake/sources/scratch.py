@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
-Each result gets a new, uniquely named folder under ``spark.checkpoint.dir``. Those folders are the
-only things that the library ever deletes.
+Each result gets a new, uniquely named folder under ``spark.checkpoint.dir``. It is removed again
+by the run that made it.
 """
 
 from __future__ import annotations

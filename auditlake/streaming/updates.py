@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditlake.changes.history import clean_updates, known_colours, rag_escalations
 from auditlake.changes.reports import FollowingReport
 from auditlake.changes.store import UPDATE_ORDER, FindingsStore
+from auditlake.concurrency import run_together
 from auditlake.functions.dates import days_between
 from auditlake.operators.joins import join_on
 from auditlake.plans.amber_report import filter_rag
@@ -37,13 +38,16 @@ class UpdateStream(StreamingJob):
         self.store = store
         self.reports = reports
 
+    def refresh_reports(self) -> None:
+        """Bring all reports up to the store's version."""
+        run_together(self.spark, FollowingReport.refresh, self.reports)
+
     def _stream(self) -> DataFrame:
         return self._reader(UPDATE_SCHEMA).parquet(self.inbox)
 
     def _store(self, delivery: DataFrame, number: int) -> None:
         self.store.merge(materialise(delivery, self.spark))
-        for report in self.reports:
-            report.refresh()
+        self.refresh_reports()
 
 
 class AmberAlerts(StreamingJob):

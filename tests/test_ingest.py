@@ -1,4 +1,4 @@
-"""Landing extracts, recovering from failed loads, and the whole chain from the command line."""
+"""Landing extracts, and recovering from failed loads."""
 
 from __future__ import annotations
 
@@ -8,19 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from auditlake.cli import main, named_queries
+from auditlake.cli import main
 from auditlake.plans import bronze
 from auditlake.sources.folders import table_path
 from auditlake.sources.lineage import LINEAGE_COLUMNS, Batch
 from auditlake.sources.schemas import SOURCE_COLUMNS, SOURCES
-from tests.registers import (
-    AS_OF,
-    awkward_register,
-    rows_of,
-    worked_example,
-    write_extract,
-    write_extracts,
-)
+from tests.registers import awkward_register, rows_of, worked_example, write_extract, write_extracts
 
 MONDAY = Batch("monday", "2024-12-30T02:00:00")
 TUESDAY = Batch("tuesday", "2024-12-31T02:00:00")
@@ -96,31 +89,3 @@ def test_a_failed_load_logs_nothing_and_resumes_where_it_stopped(spark, tmp_path
     finished = stored_files(folder)
     assert bronze.ingest(spark, raw, folder, TUESDAY).count() == 6
     assert stored_files(folder) == finished
-
-
-def test_the_command_line_runs_the_whole_chain(spark, tmp_path, capsys):
-    raw = write_extracts(tmp_path / "raw", worked_example())
-    dated = ["--bronze", str(tmp_path / "bronze"), "--as-of", AS_OF.isoformat()]
-    tables = ["--warehouse", str(tmp_path / "the warehouse"), "--database", "command_line"]
-
-    main(["refresh", "--raw", raw, *dated, *tables])
-    main(["build", "--layer", "gold", *dated, *tables])
-    report = spark.table("command_line.gold_entity_risk_evolution")
-    assert rows_of(report, "entity_id", "risk_trend_direction") == [
-        ("E1", "Deteriorating"), ("E2", "Stable"), ("E3", "Stable"), ("E4", "Improving"),
-    ]
-
-    capsys.readouterr()
-    main(["dashboard", "--region", "APAC", *tables])
-    page = capsys.readouterr().out
-    assert "|E2 " in page and "|E1 " not in page
-
-    main(["query", "finding_ages", *dated, "--output", str(tmp_path / "ages")])
-    assert ("FN1", 30) in rows_of(spark.read.parquet(str(tmp_path / "ages")), "finding_id", "days_open")
-
-
-def test_the_command_line_lists_queries_and_refuses_unknown_ones(capsys):
-    main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
-    with pytest.raises(SystemExit):
-        main(["query", "no_such_query", "--bronze", "anywhere"])

@@ -76,7 +76,7 @@ def test_sliced_groups_give_what_one_window_gives(spark, keys):
     ]
     table = frame(spark, "key string, at timestamp_ntz, id long, value int", rows)
     ordered = OrderedGroups.of(table, keys, ["at", "id"])
-    assert ordered.has_cuts
+    assert ordered.is_cut is not None
 
     # Leaves whole slices empty, which their neighbours must reach across.
     kept = "extract(SECOND FROM at) NOT BETWEEN 0.01 AND 0.03"
