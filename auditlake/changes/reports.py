@@ -15,7 +15,7 @@ from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
 from auditlake.plans.silver import silver_findings
 from auditlake.sources.scratch import materialise, scratch_scope
-from auditlake.sources.tables import KeyedTable
+from auditlake.sources.tables import AppendTable, KeyedTable
 
 
 class FollowingReport(ABC):
@@ -25,7 +25,7 @@ class FollowingReport(ABC):
     therefore catches up on whatever it has missed, also after a failure between merge and refresh.
     """
 
-    keys: tuple[str, ...]
+    key: str
 
     def __init__(
         self, spark: SparkSession, path: str, store: FindingsStore, register: Register
@@ -33,7 +33,7 @@ class FollowingReport(ABC):
         self.spark = spark
         self.store = store
         self.register = register
-        self.table = KeyedTable(spark, path, self.keys)
+        self.table = KeyedTable(spark, path, [self.key])
 
     def read(self) -> DataFrame:
         """The report as last refreshed."""
@@ -49,8 +49,21 @@ class FollowingReport(ABC):
             elif built < version:
                 self._revise(built, version)
 
-    def _valid(self, raw_findings: DataFrame, *carry: str) -> DataFrame:
-        return silver_findings(raw_findings, self.register.as_of, carry)
+    def _valid(self, raw_findings: DataFrame) -> DataFrame:
+        return silver_findings(raw_findings, self.register.as_of, carry=())
+
+    def _added(self, version: int) -> DataFrame:
+        """All valid findings of a version, with ``copies`` 1."""
+        return self._signed(self.store.read(version), 1)
+
+    def _exchanged(self, since: int, until: int) -> DataFrame:
+        """The changed findings' valid rows: the old ones with ``copies`` -1, the new ones with 1."""
+        old = self._signed(self.store.old_rows(since, until), -1)
+        return old.union(self._signed(self.store.new_rows(since, until), 1))
+
+    def _signed(self, raw_findings: DataFrame, sign: int) -> DataFrame:
+        counted = ("finding_id", "audit_id", "finding_status", "finding_rag_status")
+        return self._valid(raw_findings).selectExpr(*counted, f"{sign} AS {COPIES}")
 
     @abstractmethod
     def _build(self, version: int) -> DataFrame:
@@ -64,7 +77,7 @@ class FollowingReport(ABC):
 class AmberReport(FollowingReport):
     """The report of Amber findings. A finding's rows depend on no other finding."""
 
-    keys = ("finding_id",)
+    key = "finding_id"
 
     def _build(self, version: int) -> DataFrame:
         findings = self._valid(self.store.read(version))
@@ -79,105 +92,87 @@ class AmberReport(FollowingReport):
         self.table.replace(amber_findings(changed), touched, version)
 
 
-class AdditiveReport(FollowingReport):
-    """Sums to which each finding contributes on its own.
+class FindingCounts(FollowingReport):
+    """Each audited entity's numbers of findings, Amber findings and Open findings.
 
     A change takes back what the finding's old rows added, and adds what its new ones do. However
     large its entity is, the entity's other findings aren't counted again.
     """
 
-    def _revise(self, built: int, version: int) -> None:
-        signed = union_all(
-            [
-                self.store.old_rows(built, version).withColumn(COPIES, F.lit(-1)),
-                self.store.new_rows(built, version).withColumn(COPIES, F.lit(1)),
-            ]
-        )
-        signed = self._valid(signed, COPIES).select(
-            "finding_id", "audit_id", "finding_status", "finding_rag_status", COPIES
-        )
-        difference = self._add_up(self._difference(signed))
-        matters = " OR ".join(f"{name} != 0" for name in difference.drop(*self.keys).columns)
-        difference = materialise(difference.where(matters))
-        stored = join_on(self.table.read(built), difference, *self.keys, how="semi", match_nulls=True)
-        self.table.replace(self._add_up(stored, difference), version=version)
-
-    def _add_up(self, *parts: DataFrame) -> DataFrame:
-        rows = union_all(parts, fill_missing=True)
-        sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*sums)
-
-    def _counts(self, findings: DataFrame, *further_keys: str) -> DataFrame:
-        by_entity = risk_report.entity_findings(findings, self.register.audits)
-        return risk_report.finding_counts(by_entity, *further_keys)
-
-    def _difference(self, signed: DataFrame) -> DataFrame:
-        """What some findings add to the sums, those whose ``copies`` is -1 being taken away."""
-        counts = self._counts(signed, COPIES)
-        names = counts.drop("entity_id", COPIES).columns
-        return counts.selectExpr("entity_id", *[f"{name} * {COPIES} AS {name}" for name in names])
-
-
-class FindingCounts(AdditiveReport):
-    """Each audited entity's numbers of findings, Amber findings and Open findings."""
-
-    keys = ("entity_id",)
-
-    def _build(self, version: int) -> DataFrame:
-        counts = self._counts(self._valid(self.store.read(version)))
-        audited = risk_report.entity_ids(self.register.audits)
-        return audited.join(counts, "entity_id", "left").fillna(0)
-
-
-class RiskLedger(AdditiveReport):
-    """The sums behind the risk report: tallies per risk, and finding counts under a null risk."""
-
-    keys = ("entity_id", "risk_id")
+    key = "entity_id"
 
     def _build(self, version: int) -> DataFrame:
-        findings = self._valid(self.store.read(version))
-        return self._add_up(self._tallies(findings=findings), self._counts(findings))
-
-    def _difference(self, signed: DataFrame) -> DataFrame:
-        signed = materialise(signed)
-        moved = merge_copies(signed, "finding_id", "audit_id").where(F.col(COPIES) != 0)
-        tallies = self._tallies(findings=moved, audit_risks=self.register.audit_risks.where("false"))
-        return union_all([tallies, super()._difference(signed)], fill_missing=True)
+        counts = _signed_counts(self._added(version), self.register.audits)
+        return risk_report.entity_ids(self.register.audits).join(counts, "entity_id", "left").fillna(0)
 
-    def _tallies(self, **tables: DataFrame) -> DataFrame:
-        assessments = self.register.replacing(**tables).assessments
-        return risk_report.risk_tallies(assessments, self.register.as_of)
+    def _revise(self, built: int, version: int) -> None:
+        difference = materialise(_signed_counts(self._exchanged(built, version), self.register.audits))
+        stored = join_on(self.table.read(built), difference, "entity_id", how="semi")
+        self.table.replace(_add_up(stored.unionByName(difference), "entity_id"), version=version)
 
 
 class RiskReport(FollowingReport):
-    """The entity risk report. Only the entities whose sums in the ledger change are redone."""
+    """The entity risk report. Only the entities that gain, lose or change a finding are redone.
 
-    keys = ("entity_id",)
+    They are redone from a ledger of sums: the risk tallies and finding counts of the first version,
+    and what each later one adds to or takes from them. So a large entity's findings and assessments
+    aren't joined again whenever one of them changes.
+    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, store: FindingsStore, register: Register
-    ) -> None:
+    key = "entity_id"
+
+    def __init__(self, spark: SparkSession, path: str, store: FindingsStore, register: Register) -> None:
         super().__init__(spark, path, store, register)
-        self.ledger = RiskLedger(spark, f"{path}/ledger", store, register)
+        self._ledger = AppendTable(spark, f"{path}/ledger")
 
     def _build(self, version: int) -> DataFrame:
-        self.ledger.refresh(version)
-        return self._assemble(self.register, self.ledger.table.read(version))
+        return self._assemble(self.register, self._ledger_up_to(version))
 
     def _revise(self, built: int, version: int) -> None:
-        self.ledger.refresh(version)
-        touched = risk_report.entity_ids(self.ledger.table.touched_keys(built, version))
+        ledger = self._ledger_up_to(version)
+        touched = risk_report.entity_ids(self._ledger.read(self._ledger.parts(built, version)))
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return join_on(rows, touched, "entity_id", how="semi")
 
         register = self.register.replacing(
-            auditable_entities=narrowed(self.register.entities),
-            audits=narrowed(self.register.audits),
+            auditable_entities=narrowed(self.register.entities), audits=narrowed(self.register.audits)
         )
-        rows = self._assemble(register, narrowed(self.ledger.table.read(version)))
-        self.table.replace(rows, version=version)
-
-    def _assemble(self, register: Register, sums: DataFrame) -> DataFrame:
-        tallies, counts = sums.where("assessments > 0"), sums.where("risk_id IS NULL")
+        self.table.replace(self._assemble(register, narrowed(ledger)), version=version)
+
+    def _ledger_up_to(self, version: int) -> DataFrame:
+        """Enter what the ledger lacks of a version, and return all entries that make it up."""
+        entered = max(self._ledger.parts(), default=None)
+        if entered is None:
+            self._enter(version, self._added(version), self.register.audit_risks)
+        elif entered < version:
+            exchanged = materialise(self._exchanged(entered, version))
+            self._enter(version, exchanged, self.register.audit_risks.where("false"))
+        return self._ledger.read(self._ledger.parts(until=version))
+
+    def _enter(self, version: int, signed: DataFrame, audit_risks: DataFrame) -> None:
+        # A finding that stays under its audit cancels itself out, and its assessments needn't be read.
+        filed = merge_copies(signed, "finding_id", "audit_id").where(F.col(COPIES) != 0)
+        assessments = self.register.replacing(findings=filed, audit_risks=audit_risks).assessments
+        entries = [
+            risk_report.risk_tallies(assessments, self.register.as_of),
+            _signed_counts(signed, self.register.audits),
+        ]
+        self._ledger.append(version, union_all(entries, fill_missing=True))
+
+    def _assemble(self, register: Register, entries: DataFrame) -> DataFrame:
+        tallies = _add_up(entries, "entity_id", "risk_id").where("assessments > 0")
+        counts = _add_up(entries.where("findings_count IS NOT NULL").drop("risk_id"), "entity_id")
         return risk_report.assemble_report(register, tallies, counts)
+
+
+def _signed_counts(signed: DataFrame, audits: DataFrame) -> DataFrame:
+    """Finding counts by entity, negative for the findings whose ``copies`` is -1."""
+    counts = risk_report.finding_counts(risk_report.entity_findings(signed, audits), COPIES)
+    names = [name for name in counts.columns if name not in ("entity_id", COPIES)]
+    return counts.selectExpr("entity_id", *[f"{name} * {COPIES} AS {name}" for name in names])
+
+
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)

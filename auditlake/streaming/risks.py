@@ -90,7 +90,7 @@ class EarlyHighRiskLinks(_SourcesJob):
         new = self.seen.read([number])
         # A pair is found with the later of its two rows, and so only once.
         found = [_early_links(findings=new, risks=self.seen.read())]
-        if earlier := [part for part in self.seen.parts() if part < number]:
+        if earlier := self.seen.parts(until=number - 1):
             found.append(_early_links(findings=self.seen.read(earlier), risks=new))
         self.matches.append(number, union_all(found))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from auditlake.changes.store import FindingsStore
 from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import entity_findings, entity_risk_evolution, finding_counts
+from auditlake.plans.silver import silver_findings
 from auditlake.sources.folders import read_source, read_updates
 from auditlake.sources.schemas import FINDING_COLUMNS
 from tests.registers import awkward_register, rows_of, update, worked_example, write_register
@@ -86,3 +88,16 @@ def test_a_refiled_finding_takes_its_assessments_along(spark, tmp_path):
     shown = ("entity_id", "risk_score_avg_current", "total_risks", "open_findings_count")
     assert rows_of(report.table.old_rows(0, 1), *shown) == [("E1", 7.0, 2, 1), ("E2", None, None, 0)]
     assert rows_of(report.table.new_rows(0, 1), *shown) == [("E1", None, None, 0), ("E2", 7.0, 2, 1)]
+
+
+def test_a_refresh_that_failed_halfway_is_made_up_for(spark, tmp_path, store, awkward_folder, monkeypatch):
+    register = Register.from_bronze(spark, awkward_folder, QUARTER_END)
+    report = RiskReport(spark, str(tmp_path), store, register)
+    report.refresh(0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(report.table, "replace", Mock(side_effect=OSError))
+        report.refresh(1)
+    report.refresh(2)
+
+    findings = silver_findings(store.read(2), QUARTER_END, carry=())
+    assert rows_of(report.read()) == rows_of(entity_risk_evolution(register.replacing(findings=findings)))
