@@ -22,8 +22,9 @@ def scorecard(auditors: DataFrame, audits: DataFrame, findings: DataFrame) -> Da
             "unsatisfactory_audits"
         ),
     )
+    raised = findings.select("finding_id", "audit_id", "finding_rag_status", "is_overdue").distinct()
     finding_counts = (
-        join_on(findings, led.select("audit_id", "auditor_id").distinct(), "audit_id")
+        join_on(raised, led.select("audit_id", "auditor_id").distinct(), "audit_id")
         .groupBy("auditor_id", "finding_id")
         .agg(
             F.expr("bool_or(finding_rag_status = 'Amber') AS is_amber"),
@@ -89,9 +90,10 @@ def management_rollup(auditors: DataFrame, audits: DataFrame, findings: DataFram
     )
 
     names = auditors.selectExpr("auditor_id AS lead_auditor_id", "auditor_name AS name").distinct()
-    led = join_on(audits.where("audit_id IS NOT NULL"), names.where("name != ''"), "lead_auditor_id")
-    led = led.select("name", "audit_id").distinct()
-    overdue = join_on(findings.where("is_overdue"), led, "audit_id")
+    led = audits.where("audit_id IS NOT NULL").select("audit_id", "lead_auditor_id").distinct()
+    led = join_on(led, names.where("name != ''"), "lead_auditor_id").select("name", "audit_id").distinct()
+    overdue = findings.where("is_overdue").select("finding_id", "audit_id").distinct()
+    overdue = join_on(overdue, led, "audit_id")
     work = led.selectExpr("name", "'audit' AS kind", "audit_id AS item").union(
         overdue.selectExpr("name", "'finding'", "finding_id").distinct()
     )

@@ -15,10 +15,13 @@ from auditlake.operators.ranking import top_per_group
 
 
 def overdue_by_unit(findings: DataFrame, audits: DataFrame, entities: DataFrame) -> DataFrame:
-    """Each overdue finding once for every distinct business unit that its audit leads to."""
+    """Each distinct overdue finding, once for every business unit that its audit leads to."""
     units = entities.select("entity_id", "business_unit").distinct()
-    units = join_on(audits.select("audit_id", "entity_id"), units, "entity_id")
-    return join_on(findings.where("is_overdue"), units.drop("entity_id").distinct(), "audit_id")
+    units = join_on(audits.select("audit_id", "entity_id").distinct(), units, "entity_id")
+    overdue = findings.where("is_overdue").select(
+        "finding_id", "audit_id", "finding_severity", "finding_rag_status", "owner", "due_date"
+    )
+    return join_on(overdue.distinct(), units.drop("entity_id").distinct(), "audit_id")
 
 
 def overdue_ageing(overdue: DataFrame, as_of: date) -> DataFrame:

@@ -128,7 +128,7 @@ def change_report(raw_findings: DataFrame, raw_updates: DataFrame) -> DataFrame:
         return current.select("finding_id", F.struct(*COMPARED_COLUMNS).alias(name))
 
     updated = raw_updates.select("finding_id").distinct()
-    old = state(join_on(raw_findings, updated, "finding_id", how="semi"), "old")
+    old = join_on(state(raw_findings, "old"), updated, "finding_id", how="semi")
     new = state(newest_updates(raw_updates), "new")
     kind = first_label({"added": F.isnull("old"), "removed": F.isnull("new")}, "changed")
     differing = {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in COMPARED_COLUMNS}

@@ -62,8 +62,7 @@ class FollowingReport(ABC):
         return old.union(self._signed(self.store.new_rows(since, until), 1))
 
     def _signed(self, raw_findings: DataFrame, sign: int) -> DataFrame:
-        counted = ("finding_id", "audit_id", "finding_status", "finding_rag_status")
-        return self._valid(raw_findings).selectExpr(*counted, f"{sign} AS {COPIES}")
+        return self._valid(raw_findings).selectExpr(*risk_report.COUNTED_COLUMNS, f"{sign} AS {COPIES}")
 
     @abstractmethod
     def _build(self, version: int) -> DataFrame:
@@ -168,7 +167,7 @@ class RiskReport(FollowingReport):
 
 def _signed_counts(signed: DataFrame, audits: DataFrame) -> DataFrame:
     """Finding counts by entity, negative for the findings whose ``copies`` is -1."""
-    counts = risk_report.finding_counts(risk_report.entity_findings(signed, audits), COPIES)
+    counts = risk_report.finding_counts(risk_report.entity_findings(signed.distinct(), audits), COPIES)
     names = [name for name in counts.columns if name not in ("entity_id", COPIES)]
     return counts.selectExpr("entity_id", *[f"{name} * {COPIES} AS {name}" for name in names])
 

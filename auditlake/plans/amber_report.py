@@ -65,7 +65,7 @@ def finding_context(
 
     A finding without a known audit and entity drops out.
     """
-    context = audits.select(*AUDIT_DETAILS, "entity_id", "lead_auditor_id")
+    context = merge_copies(audits, *AUDIT_DETAILS, "entity_id", "lead_auditor_id")
     context = merge_copies(attach_lead_auditor(context, auditors).drop("lead_auditor_id"))
     context = join_copies(context, merge_copies(entities, *ENTITY_DETAILS), "entity_id")
     return join_copies(findings, context.select(*CONTEXT_COLUMNS, COPIES), "audit_id")

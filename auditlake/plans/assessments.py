@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from auditlake.operators.copies import join_copies, merge_copies
+from auditlake.operators.copies import COPIES, join_copies, merge_copies
 from auditlake.operators.joins import join_on, union_all
 
 RISK_COLUMNS = ("risk_id", "risk_name", "risk_category", "risk_score", "assessment_date")
@@ -43,14 +43,19 @@ def finding_risks_by_entity(
 def weighted_assessments(
     audits: DataFrame, findings: DataFrame, audit_risks: DataFrame, finding_risks: DataFrame
 ) -> DataFrame:
-    """The rows of :func:`risk_assessments`, with repeats of findings and audits in ``copies``.
+    """The rows of :func:`risk_assessments`, without the risk's name and with repeats in ``copies``.
 
-    Aggregate over these: no join behind them can explode. ``finding_id`` is null at audit level.
+    Aggregate over these. Every input's repeats are merged first, so they neither pile up in one task
+    nor make a join explode. Findings that have ``copies`` count as merged. ``finding_id`` is null
+    at audit level.
     """
-    audit_level = audit_risks.selectExpr("audit_id", *RISK_COLUMNS, "1L AS copies")
+    measured = [name for name in RISK_COLUMNS if name != "risk_name"]
+    if COPIES not in findings.columns:
+        findings = merge_copies(findings, "finding_id", "audit_id")
+    audit_level = merge_copies(audit_risks, "audit_id", *measured)
     finding_level = join_copies(
-        finding_risks.select("finding_id", *RISK_COLUMNS),
-        merge_copies(findings, "finding_id", "audit_id"),
+        merge_copies(finding_risks, "finding_id", *measured),
+        findings.select("finding_id", "audit_id", COPIES),
         "finding_id",
     )
     by_audit = union_all([audit_level, finding_level], fill_missing=True)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from auditlake.functions import dates
 from auditlake.functions.columns import total
 from auditlake.functions.scores import HIGH_SCORE, ScoreSum, is_high, score_change, trend_direction
-from auditlake.operators.copies import COPIES
+from auditlake.operators.copies import COPIES, merge_copies
 from auditlake.operators.joins import join_on
 from auditlake.operators.ranking import greatest_row
 from auditlake.plans.register import Register
 
 RISK_REPORT = "gold_entity_risk_evolution"
 ENTITY_COLUMNS = ("entity_id", "entity_name", "business_unit", "region", "entity_type")
+# All that the report needs to know of a finding.
+COUNTED_COLUMNS = ("finding_id", "audit_id", "finding_status", "finding_rag_status")
 
 # The earlier periods that the current one is compared with, by the label used in column names.
 LOOK_BACKS = {
@@ -35,8 +37,10 @@ def entity_risk_evolution(register: Register) -> DataFrame:
 
     Without assessments the risk counts are null; without findings the finding counts are 0.
     """
-    tallies = risk_tallies(register.assessments, register.as_of)
-    counts = finding_counts(entity_findings(register.findings, register.audits))
+    findings = merge_copies(register.findings, *COUNTED_COLUMNS)
+    tallies = risk_tallies(register.replacing(findings=findings).assessments, register.as_of)
+    # The filter drops nothing. It makes both uses need the same columns, so Spark shares their scan.
+    counts = finding_counts(entity_findings(findings.where(f"{COPIES} > 0"), register.audits))
     return assemble_report(register, tallies, counts)
 
 

@@ -205,7 +205,7 @@ def entity_metrics(spark: SparkSession, folder: str, as_of: date = YEAR_END) ->
 def entity_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid finding under each entity of its audit."""
     register = Register.from_bronze(spark, folder)
-    findings = register.findings.select("finding_id", "audit_id", "finding_status", "finding_rag_status")
+    findings = register.findings.select(*risk_report.COUNTED_COLUMNS)
     return risk_report.entity_findings(findings, register.audits)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.codes import UNKNOWN
 from auditlake.functions.columns import all_labels, first_label
 from auditlake.functions.dates import safe_date
+from auditlake.operators.copies import COPIES, merge_copies
 from auditlake.operators.joins import join_on
 from auditlake.plans.risk_report import entity_ids
 from auditlake.plans.silver import CODE_COLUMNS, project, with_normalised_codes
@@ -53,12 +54,13 @@ def reconciliation(raw_findings: DataFrame, audits: DataFrame, entities: DataFra
     """How many received rows and findings end at each stage on the way to the Amber report."""
     known = entity_ids(entities).withColumn("known", F.lit(True))
     audit_states = (
-        join_on(audits.select("audit_id", "entity_id"), known, "entity_id", how="left")
+        join_on(audits.select("audit_id", "entity_id").distinct(), known, "entity_id", how="left")
         .groupBy("audit_id")
         .agg(F.expr("count(known) > 0 AS has_entity"))
     )
     findings = raw_findings.withColumn("reasons", rejection_reasons())
     findings = with_normalised_codes(project("findings", findings, carry=["reasons"]))
+    findings = merge_copies(findings, "finding_id", "audit_id", "finding_rag_status", "reasons")
     losses = {
         "rejected": F.expr("reasons != ''"),
         "no_audit": F.expr("has_entity IS NULL"),
@@ -68,7 +70,7 @@ def reconciliation(raw_findings: DataFrame, audits: DataFrame, entities: DataFra
     counts = (
         join_on(findings, audit_states, "audit_id", how="left")
         .groupBy(first_label(losses, "reported").alias("outcome"))
-        .agg(F.count("*").alias("row_count"), F.count_distinct("finding_id").alias("findings"))
+        .agg(F.sum(COPIES).alias("row_count"), F.count_distinct("finding_id").alias("findings"))
     )
     outcomes = [[outcome] for outcome in (*losses, "reported")]
     listed = literal_table(findings.sparkSession, outcomes, text_schema(["outcome"]))
@@ -86,12 +88,14 @@ def consistency_checks(findings: DataFrame, audits: DataFrame, as_of: date) -> D
         "closed_in_future": F.col("closed_date") > as_of,
         "opened_before_audit": F.expr("opened_date < audit_start"),
     }
+    dates = ("opened_date", "due_date", "closed_date")
+    findings = merge_copies(findings, "finding_id", "audit_id", "finding_status", *dates)
     starts = audits.groupBy("audit_id").agg(F.min("actual_start_date").alias("audit_start"))
     broken = F.array(*[F.when(breaks, name) for name, breaks in rules.items()])
     return (
         join_on(findings, starts, "audit_id", how="left")
-        .select("finding_id", F.explode(broken).alias("rule_name"))
+        .select("finding_id", COPIES, F.explode(broken).alias("rule_name"))
         .where("rule_name IS NOT NULL")
         .groupBy("finding_id", "rule_name")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum(COPIES).alias("row_count"))
     )

@@ -31,7 +31,8 @@ WATCHED_KEYS = {
 def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that occur more than once, and the columns on which their rows disagree.
 
-    Repeated keys are found from the key column alone, and only their rows are compared in full.
+    Repeated keys are found from the key column alone. If they are few enough to broadcast, only their
+    rows are shuffled in full.
     """
     keys = ("source", "key_value")
     rows = union_all(
@@ -43,7 +44,7 @@ def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
         for source, table in sources.items()
     )
     repeated = materialise(rows.groupBy(*keys).count().where("count > 1").select(*keys))
-    versions = merge_copies(join_on(rows, repeated, *keys, how="semi"))
+    versions = join_on(merge_copies(rows), repeated, *keys, how="semi")
 
     # Wrapping a field in a struct makes null a value that min and max take notice of.
     width = max(len(table.columns) for table in sources.values()) - 1

@@ -71,7 +71,7 @@ def duplicate_entity_groups(entities: DataFrame) -> DataFrame:
     names, so a name that thousands share adds as many links and not their square.
     """
     names = entities.select("entity_id", name_key("entity_name").alias("name"))
-    names = names.where("entity_id IS NOT NULL AND name != ''")
+    names = names.where("entity_id IS NOT NULL AND name != ''").distinct()
     hubs = names.groupBy("name").agg(F.min("entity_id").alias("b"))
     links = join_on(names, hubs, "name").selectExpr("entity_id AS a", "b")
 

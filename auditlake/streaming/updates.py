@@ -101,5 +101,5 @@ class RagEscalations(StreamingJob):
     def _store(self, delivery: DataFrame, number: int) -> None:
         self.colours.append(number, delivery)
         touched = self.colours.read([number]).select("finding_id").distinct()
-        histories = materialise(join_on(self.colours.read(), touched, "finding_id", how="semi"))
+        histories = materialise(join_on(self.colours.read().distinct(), touched, "finding_id", how="semi"))
         self.escalations.replace(rag_escalations(histories), touched)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ LARGE_TABLES = {
 }
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -55,6 +56,13 @@ def test_gold_plans_have_no_step_that_one_task_must_hold(spark, worked_folder, c
         assert step not in plan
 
 
+def test_the_risk_report_cleans_the_findings_only_once(spark, worked_folder):
+    report = entity_risk_evolution(Register.from_bronze(spark, worked_folder))
+    report.collect()
+    final_plan = plan_of(report, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[finding_id#\d+,audit_id", final_plan)) == 1
+
+
 def test_dashboard_filters_reach_the_stored_report(spark, worked_folder):
     rows = plans.risk_dashboard(spark, worked_folder, business_units=["Risk"], regions=())
     assert "EqualTo(business_unit,Risk)" in plan_of(rows)
