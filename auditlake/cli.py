@@ -79,7 +79,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("follow needs --as-of, and the same one each time it is started")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("auditlake").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,8 +128,9 @@ def _build(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    """Ingest and build, and show the headline figures."""
-    build.full_refresh(args.raw, args.bronze, _warehouse(args), args.as_of, _batch(args)).show()
+    """Ingest and build, and show the headline figures of the largest units and regions."""
+    figures = build.full_refresh(args.raw, args.bronze, _warehouse(args), args.as_of, _batch(args))
+    figures.orderBy("entities_monitored", ascending=False).show()
 
 
 def _dashboard(args: argparse.Namespace) -> None:

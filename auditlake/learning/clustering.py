@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 100_000
 
 
 def with_clusters(

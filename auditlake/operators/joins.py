@@ -17,8 +17,9 @@ def join_on(
     Spark splits a skewed partition only if both inputs come straight from a shuffle and no later
     step relies on the join's partitioning. A plain join to a side that was just grouped by the key
     reuses that side's partitioning, and the hot key then goes through one task. Null-safe equality
-    partitions by expressions of its own, so both sides get a fresh shuffle. A side that Spark
-    finds to be under its broadcast threshold is broadcast as usual.
+    partitions by expressions of its own, so both sides get a fresh shuffle, unless they come
+    straight from another such join on the same keys. A side that Spark finds to be under its
+    broadcast threshold is broadcast as usual.
 
     Null keys match nothing unless ``match_nulls`` is set. The left columns come first, in order.
     """

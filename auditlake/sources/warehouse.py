@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.sources.files import exists, matching_paths, require_replaceable
+from auditlake.sources.files import absolute, exists, matching_paths, require_replaceable
 from auditlake.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "auditlake"
@@ -20,8 +21,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would take a relative path to lie under its own folder.
+        self.root = absolute(spark, root)
         self.database = database
+        self._registering = Lock()
         location = self.root.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
@@ -48,12 +51,13 @@ class Warehouse:
     def scan_table(self, name: str) -> DataFrame:
         """Read a table by name. One stored by an earlier session is entered in the catalog first."""
         catalog = self.spark.catalog
-        if not catalog.tableExists(self._full_name(name)):
-            if not exists(self.spark, self._path(name)):
-                raise FileNotFoundError(f"The table {name} has not been built under {self.root}.")
-            catalog.createTable(self._full_name(name), self._path(name), "parquet")
-        if self._has_partitions(name):
-            catalog.recoverPartitions(self._full_name(name))
+        with self._registering:
+            if not catalog.tableExists(self._full_name(name)):
+                if not exists(self.spark, self._path(name)):
+                    raise FileNotFoundError(f"The table {name} has not been built under {self.root}.")
+                catalog.createTable(self._full_name(name), self._path(name), "parquet")
+            if self._has_partitions(name):
+                catalog.recoverPartitions(self._full_name(name))
         return self.spark.table(self._full_name(name))
 
     def _has_partitions(self, name: str) -> bool:

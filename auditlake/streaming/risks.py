@@ -22,8 +22,8 @@ _RISK_SIDE = ("finding_id", "finding_risk_id", "risk_id", "risk_score", "assessm
 
 
 class _SourcesJob(StreamingJob):
-    def _arrivals(self, source: str) -> DataFrame:
-        return self._reader(text_schema(SOURCE_COLUMNS[source])).parquet(f"{self.inbox}/{source}")
+    def _source(self, source: str) -> DataFrame:
+        return self._arrivals(text_schema(SOURCE_COLUMNS[source]), source)
 
 
 class WeeklyRiskScores(_SourcesJob):
@@ -41,7 +41,7 @@ class WeeklyRiskScores(_SourcesJob):
 
     def _stream(self) -> DataFrame:
         sources = ("audit_risks", "finding_risks")
-        risks = both_levels(*(project(source, self._arrivals(source), carry=()) for source in sources))
+        risks = both_levels(*(project(source, self._source(source), carry=()) for source in sources))
         scores = ScoreSum("scores")
         return (
             risks.where("assessment_date IS NOT NULL")
@@ -77,8 +77,8 @@ class EarlyHighRiskLinks(_SourcesJob):
 
     def _stream(self) -> DataFrame:
         # No matched column depends on the day that findings are aged to.
-        findings = silver_findings(self._arrivals("findings"), date.max, carry=())
-        risks = project("finding_risks", self._arrivals("finding_risks"), carry=()).where(is_high())
+        findings = silver_findings(self._source("findings"), date.max, carry=())
+        risks = project("finding_risks", self._source("finding_risks"), carry=()).where(is_high())
         sides = [
             findings.selectExpr("true AS is_finding", *_FINDING_SIDE),
             risks.selectExpr("false AS is_finding", *_RISK_SIDE),

@@ -43,7 +43,7 @@ class UpdateStream(StreamingJob):
         run_together(self.spark, FollowingReport.refresh, self.reports)
 
     def _stream(self) -> DataFrame:
-        return self._reader(UPDATE_SCHEMA).parquet(self.inbox)
+        return self._arrivals(UPDATE_SCHEMA)
 
     def _store(self, delivery: DataFrame, number: int) -> None:
         self.store.merge(materialise(delivery, self.spark))
@@ -64,7 +64,7 @@ class AmberAlerts(StreamingJob):
 
     def _stream(self) -> DataFrame:
         day = F.to_date("changed_at")
-        updates = silver_findings(self._reader(UPDATE_SCHEMA).parquet(self.inbox), day, UPDATE_ORDER)
+        updates = silver_findings(self._arrivals(UPDATE_SCHEMA), day, UPDATE_ORDER)
         return (
             filter_rag(updates)
             .where("is_overdue")
@@ -96,7 +96,7 @@ class RagEscalations(StreamingJob):
         self.escalations = KeyedTable(spark, f"{folder}/escalations", ["finding_id"])
 
     def _stream(self) -> DataFrame:
-        return known_colours(clean_updates(self._reader(UPDATE_SCHEMA).parquet(self.inbox)))
+        return known_colours(clean_updates(self._arrivals(UPDATE_SCHEMA)))
 
     def _store(self, delivery: DataFrame, number: int) -> None:
         self.colours.append(number, delivery)

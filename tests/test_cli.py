@@ -15,8 +15,10 @@ def test_the_command_line_runs_the_whole_chain(spark, tmp_path, capsys):
     tables = ["--warehouse", str(tmp_path / "the warehouse"), "--database", "command_line"]
 
     main(["refresh", "--raw", raw, *dated, *tables])
+    # A database that doesn't know the silver tables yet, as in a later session.
+    tables[-1] = "next_session"
     main(["build", "--layer", "gold", *dated, *tables])
-    report = spark.table("command_line.gold_entity_risk_evolution")
+    report = spark.table("next_session.gold_entity_risk_evolution")
     assert rows_of(report, "entity_id", "risk_trend_direction") == [
         ("E1", "Deteriorating"), ("E2", "Stable"), ("E3", "Stable"), ("E4", "Improving"),
     ]

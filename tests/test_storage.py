@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -37,6 +38,11 @@ def test_a_named_table_is_replaced_in_full_and_found_by_a_new_catalog(spark, tmp
         later.scan_table("absent")
 
 
+def test_a_relative_warehouse_path_starts_from_the_working_directory(spark, tmp_path, pairs):
+    Warehouse(spark, os.path.relpath(tmp_path), "relative").materialize_table(pairs(("a", 1)), "pairs")
+    assert (tmp_path / "pairs").is_dir()
+
+
 def test_rerunning_one_date_of_the_trend_history_replaces_only_that_date(spark, worked_folder):
     register, warehouse = Register.from_bronze(spark, worked_folder), Warehouse.temporary(spark)
     dates = trends.month_ends(date(2025, 1, 15), 3)

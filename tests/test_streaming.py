@@ -149,7 +149,7 @@ def test_an_assessment_that_is_months_late_revises_its_week(run):
         return records("assessment_date risk_category risk_score", rows)
 
     on_time = risks(("2024-01-07", None, "4"), ("2024-12-30", "Credit", "n/a"), ("n/a", None, "5"))
-    run(WeeklyRiskScores, audit_risks=on_time, finding_risks=[])
+    run(WeeklyRiskScores, audit_risks=on_time)
     job = run(WeeklyRiskScores, finding_risks=risks(("2024-01-01", None, "8.5")) * 2)
     assert rows_of(job.weeks.read()) == [
         (date(2024, 1, 1), None, 3, 3, 2, 7.0, 8.5),
@@ -178,7 +178,6 @@ def test_findings_and_high_scores_match_whichever_comes_first(run):
 
 
 def test_a_running_job_picks_up_files_as_they_come(spark, tmp_path, inbox):
-    inbox.mkdir()
     job = RagEscalations(spark, str(inbox), str(tmp_path / "job"))
     query = job.start("100 milliseconds")
     try:
