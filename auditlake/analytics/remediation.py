@@ -17,8 +17,7 @@ RETEST_ONE_IN = {"Critical": 1, "High": 4, "Medium": 20, "Low": 20, "Unknown": 2
 
 
 def remediation_times(findings: DataFrame, as_of: date) -> DataFrame:
-    """By severity and quarter of closing: the mean, median and 90th percentile of days, and the
-    share closed on time.
+    """By severity and quarter of closing: the mean and percentiles of days, and the share on time.
 
     The percentiles are exact. They come from a count per number of days, which the calendar bounds.
     """

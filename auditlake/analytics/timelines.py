@@ -22,8 +22,7 @@ _ENTITY_RISK = ("entity_id", "risk_id")
 
 
 def rolling_score(assessments: DataFrame, days: int = CURRENT.oldest) -> DataFrame:
-    """For each entity's assessment days: the number, mean and maximum of scores over that day and
-    the ``days`` before it."""
+    """The number, mean and maximum of an entity's scores over each assessment day and ``days`` before."""
     day, period = ScoreSum("day"), ScoreSum("period")
     trailing = Window.partitionBy("entity_id").orderBy("day_number").rangeBetween(-days, 0)
     return (

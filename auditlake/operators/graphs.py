@@ -120,6 +120,7 @@ def bipartite_page_rank(
     sender, receiver = sides
     ranks = nodes.where(F.col("side") == sender)
     ranks = ranks.withColumns({"earlier": F.lit(start), "later": F.lit(start)})
+    # After n passes, the sender holds its ranks of iteration n in "later" and of n - 1 in "earlier".
     for done in range(iterations + 1):
         if done == iterations or (done and done % PASSES_PER_WRITE == 0):
             ranks = materialise(ranks)

@@ -23,7 +23,7 @@ from auditlake.sources.schemas import text_schema
 from tests.registers import frame, records, rows_of, write_extract
 
 COLUMNS = ("a", "b", "c")
-ALPHABET = 'a ",;\n\r\t\\#\0é '
+ALPHABET = 'a ",;\n\r\t\\#\0é\u2028'
 BOTH_READERS = pytest.mark.parametrize(
     "large_file_bytes", [csv_files.LARGE_FILE_BYTES, 0], ids=["by file", "by line"]
 )
@@ -92,7 +92,7 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(
 @BOTH_READERS
 def test_compression_a_byte_order_mark_and_blank_lines(spark, tmp_path, large_file_bytes):
     path = tmp_path / "extract.csv.gz"
-    path.write_bytes(gzip.compress('﻿c,"b",a\n1,2,3\n\n4,"\n\n",6'.encode()))
+    path.write_bytes(gzip.compress('\ufeffc,"b",a\n1,2,3\n\n4,"\n\n",6'.encode()))
     expected = [(1, "3", "2", "1"), (2, "6", "\n\n", "4")]
     assert read_numbered(spark, path, large_file_bytes) == expected
 

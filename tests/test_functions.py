@@ -29,9 +29,9 @@ def test_space_separators_are_the_whole_unicode_category():
 def test_trimming_removes_space_separators_only(spark):
     expected = {
         "  a b ": "a b",
-        "  é 　": "é",
+        "\u00a0 é\u2003\u3000": "é",
         "\t a \n": "\t a \n",
-        " 　 ": "",
+        " \u3000 ": "",
         "": "",
         None: None,
     }
@@ -44,11 +44,11 @@ def test_name_keys_ignore_case_and_punctuation_but_not_accents(spark):
 
 
 def test_dates_need_a_real_year_month_and_day(spark):
-    readable = ["2024-03-05", "2024/03/05", "2024-3-5", "　 2024-03-05 "]
+    readable = ["2024-03-05", "2024/03/05", "2024-3-5", "\u3000 2024-03-05\u00a0"]
     readable += ["2024-03-05 23:59", "2024-03-05T23:59:59-11:00", "2024-03-05 99:99\nor so"]
     unreadable = ["2024-02-30", "2023-02-29", "2024-03", "2024", "05/03/2024", "0000-01-01", "n/a"]
     unreadable += ["2024-03-05 approx", "2024-03-05T", "2024-03-05\n", "\t2024-03-05", "", None]
-    unreadable += ["12024-03-05", "+2024-03-05", "2024-03-005", "２０２４-03-05"]
+    unreadable += ["12024-03-05", "+2024-03-05", "2024-03-005", "\uff12\uff10\uff12\uff14-03-05"]
     expected = dict.fromkeys(readable, date(2024, 3, 5)) | dict.fromkeys(unreadable)
     expected |= {"0001-01-01": date.min, "9999-12-31": date.max}
     assert applied(spark, dates.safe_date("value"), expected) == expected
@@ -67,7 +67,7 @@ def test_dates_may_already_be_typed(spark, kind, value):
 
 
 def test_scores_must_be_plain_decimals(spark):
-    expected = {"7.5": 7.5, " +7 ": 7.0, "-12": -12.0}
+    expected = {"7.5": 7.5, " +7\u00a0": 7.0, "-12": -12.0}
     expected |= dict.fromkeys(["7,5", "NaN", "Infinity", "1e1", "7.", ".5", "7d", "7\t", "", None])
     assert applied(spark, scores.safe_score("value"), expected) == expected
 
