@@ -22,9 +22,19 @@ CUT_OFF = date(2024, 7, 1)
 EARLY, LATE = date(2024, 6, 30), CUT_OFF
 
 
-def test_late_closures_are_ranked_well_and_at_the_right_rate(spark, sample_folder):
+@pytest.fixture(scope="module")
+def current_findings(spark, sample_folder):
+    return latest_versions(Register.from_bronze(spark, sample_folder).findings).collect()
+
+
+def test_late_closures_are_ranked_well_and_at_the_right_rate(spark, sample_folder, current_findings):
     scored = queries.late_closure_prediction(spark, sample_folder).toPandas()
     assert scored.finding_id.is_unique and scored.late_probability.between(0, 1).all()
+    assert dict(zip(scored.finding_id, scored.was_late)) == {
+        row.finding_id: (row.closed_date or date.max) > row.due_date if row.due_date < AS_OF else None
+        for row in current_findings
+        if row.due_date and row.due_date >= CUT_OFF
+    }
 
     known = scored.dropna()
     late = known.was_late.astype(bool)
@@ -49,9 +59,14 @@ def test_a_prediction_ignores_how_the_finding_turned_out(spark, awkward_folder):
     assert probabilities(blinded) == pytest.approx(seen)
 
 
-def test_suggested_severities_mostly_agree_with_recorded_ones(spark, sample_folder):
+def test_suggested_severities_mostly_agree_with_recorded_ones(spark, sample_folder, current_findings):
     scored = queries.severity_suggestion(spark, sample_folder).toPandas()
     assert scored.finding_id.is_unique and scored.confidence.between(0.25, 1).all()
+    assert dict(zip(scored.finding_id, scored.finding_severity)) == {
+        row.finding_id: row.finding_severity
+        for row in current_findings
+        if row.opened_date >= CUT_OFF or row.finding_severity == "Unknown"
+    }
     known = scored[scored.finding_severity != "Unknown"]
     assert (known.suggested_severity == known.finding_severity).mean() >= 0.7
 
@@ -74,6 +89,13 @@ def test_severity_is_learnt_from_early_wording_alone(spark):
 def test_segments_are_tight_and_numbered_by_score(spark, sample_folder):
     rows = queries.entity_risk_segments(spark, sample_folder).toPandas()
     profiles = rows[list(entities.PROFILE)]
+    assessments = risk_assessments(spark, sample_folder).where("risk_score BETWEEN 1 AND 10").toPandas()
+    expected = assessments.groupby("entity_id").risk_score.agg(
+        ["mean", lambda scores: scores.max() - scores.min(), lambda scores: (scores >= 8).mean()]
+    )
+    assert len(rows) == len(expected)
+    assert profiles.to_numpy() == pytest.approx(expected.loc[rows.entity_id].to_numpy())
+
     profiles = (profiles - profiles.mean()) / profiles.std()
     distances = profiles - profiles.groupby(rows.segment).transform("mean")
     assert (distances**2).sum().sum() <= 0.4 * (profiles**2).sum().sum()
