@@ -54,9 +54,12 @@ def configure(spark):
 
     def apply(settings):
         for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
+            previous.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in previous.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
