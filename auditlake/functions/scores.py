@@ -41,8 +41,14 @@ def is_on_scale(score: ColumnOrName = "risk_score") -> Column:
 
 
 def score_units(score: ColumnOrName = "risk_score") -> Column:
-    """A score in whole millionths. One in the trillions has none, and is left out of means."""
-    return F.rint(as_column(score) * UNITS_PER_POINT).try_cast("long").cast("decimal(20,0)")
+    """A score in whole millionths. One of more than 24 digits can't be added up exactly, and raises an error."""
+    score = as_column(score)
+    return F.coalesce(
+        # Much the faster way, for every score that it can hold.
+        F.rint(score * UNITS_PER_POINT).try_cast("long").cast("decimal(30,0)"),
+        (score.try_cast("decimal(30,6)") * UNITS_PER_POINT).cast("decimal(30,0)"),
+        F.when(score.isNotNull(), F.raise_error("A risk score is too large to be added up.")),
+    )
 
 
 @dataclass(frozen=True)
@@ -89,8 +95,10 @@ def score_change(current: ScoreSum, past: ScoreSum) -> Column:
     past_count = F.col(past.count).cast("decimal(20,0)")
     difference = F.col(current.units) * past_count - F.col(past.units) * current_count
     hundredth = current_count * past_count * (UNITS_PER_POINT // 100)
-    hundredths = F.call_function("div", F.abs(difference) * 2 + hundredth, hundredth * 2)
-    return hundredths * F.signum(difference).cast("long") / 100
+    raised, step = F.abs(difference) * 2 + hundredth, hundredth * 2
+    hundredths = ((raised - raised % step) / step).cast("double")
+    # Adding zero turns -0.0 into 0.0.
+    return hundredths * F.signum(difference) / 100 + 0.0
 
 
 def trend_direction(change: ColumnOrName, threshold: float = TREND_THRESHOLD) -> Column:

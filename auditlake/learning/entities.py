@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import total
@@ -60,10 +60,10 @@ def score_forecast(
     scores = ScoreSum("scores")
     n, y = f"CAST({scores.count} AS decimal(20,0))", scores.units
     in_history = in_period("assessment_date", as_of, Period(TWELVE_MONTHS_AGO.oldest, 0))
-    slope = F.expr(f"double({n} * xy - x * {y}) / double({n} * xx - x * x) / {UNITS_PER_POINT}")
+    slope = _centred_sum("xy", "x", y, n) / _centred_sum("xx", "x", "x", n) / UNITS_PER_POINT
     fitted = scores.mean() - slope * F.expr(f"double(x) / {scores.count}")
     return (
-        assessments.where(F.isnotnull("entity_id") & F.isnotnull(score_units()) & in_history)
+        assessments.where(F.isnotnull("entity_id") & F.isnotnull("risk_score") & in_history)
         .groupBy("entity_id", F.datediff("assessment_date", F.lit(as_of)).alias("day"))
         .agg(*scores.add_up(COPIES))
         .groupBy("entity_id")
@@ -82,3 +82,15 @@ def score_forecast(
             (fitted + slope * horizon_days).alias("forecast_score"),
         )
     )
+
+
+def _centred_sum(products: str, a: str, b: str, n: str) -> Column:
+    """``products - a * b / n`` for exact sums over n rows, without forming a product that could overflow.
+
+    Both variables are shifted, exactly, by their means rounded to whole numbers. Only the small rest is
+    left to floating point.
+    """
+    shift_a, shift_b = (f"CAST(rint(double({summed}) / {n}) AS decimal(30,0))" for summed in (a, b))
+    rest_a, rest_b = f"({a} - {shift_a} * {n})", f"({b} - {shift_b} * {n})"
+    shifted = f"{products} - {shift_a} * {b} - {rest_a} * {shift_b}"
+    return F.expr(f"double({shifted}) - double({rest_a}) * double({rest_b}) / {n}")

@@ -21,19 +21,24 @@ AUDIT_FEATURES = ("audit_rating", "audit_type")
 ENTITY_FEATURES = ("business_unit",)
 # None of these gives away how a finding turned out.
 FEATURES = ("finding_severity", *AUDIT_FEATURES, *ENTITY_FEATURES, "weeks_allowed", "log_weeks_allowed")
-MAX_WEEKS_ALLOWED = 52
 
 
 def predict_late_closure(
-    current_findings: DataFrame, audits: DataFrame, entities: DataFrame, cut_off: date, as_of: date
+    current_findings: DataFrame,
+    audits: DataFrame,
+    entities: DataFrame,
+    cut_off: date,
+    as_of: date,
+    max_weeks_allowed: int = 52,
 ) -> DataFrame:
     """Learn from the findings due before ``cut_off`` how likely each later one is to be closed late.
 
     ``was_late`` is the outcome of those that were due before ``as_of``. The model is a logistic
     regression. Findings with equal features and outcome are merged into one weighted row, so its
-    iterations run over a table that doesn't grow with the number of findings.
+    iterations run over a table that doesn't grow with the number of findings. A deadline further off than
+    ``max_weeks_allowed`` counts as that many weeks, so that placeholder dates don't dominate the fit.
     """
-    examples = materialise(_examples(current_findings, audits, entities))
+    examples = materialise(_examples(current_findings, audits, entities, max_weeks_allowed))
     is_past = F.col("due_date") < cut_off
     training = examples.where(is_past).selectExpr(*FEATURES, "double(is_late) AS label")
     return _score(materialise(merge_copies(training)), examples.where(~is_past)).select(
@@ -43,12 +48,12 @@ def predict_late_closure(
     )
 
 
-def _examples(findings: DataFrame, audits: DataFrame, entities: DataFrame) -> DataFrame:
+def _examples(findings: DataFrame, audits: DataFrame, entities: DataFrame, max_weeks: int) -> DataFrame:
     """Each finding with a due date, once, with its features and whether it is late."""
     audits = greatest_row(audits.select("audit_id", "entity_id", *AUDIT_FEATURES), ["audit_id"], [])
     entities = greatest_row(entities.select("entity_id", *ENTITY_FEATURES), ["entity_id"], [])
     context = join_on(audits, entities, "entity_id", how="left")
-    weeks = F.expr(f"least(greatest(datediff(due_date, opened_date) div 7, 0), {MAX_WEEKS_ALLOWED})")
+    weeks = F.expr(f"least(greatest(datediff(due_date, opened_date) div 7, 0), {max_weeks:d})")
     return (
         join_on(findings.where("due_date IS NOT NULL"), context, "audit_id", how="left")
         .withColumns({"weeks_allowed": weeks, "log_weeks_allowed": F.log1p(weeks)})

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,15 @@ from auditlake.functions.codes import SEVERITY_SPELLINGS, UNKNOWN
 from auditlake.functions.text import words
 from auditlake.sources.scratch import materialise
 
-# Bounds the model, which is sent to every executor, whatever the size of the texts.
-VOCABULARY_SIZE = 2**16
 DEFAULT_SEVERITY = "Medium"
 
 
-def suggest_severity(current_findings: DataFrame, cut_off: date) -> DataFrame:
+def suggest_severity(current_findings: DataFrame, cut_off: date, word_features: int = 2**15) -> DataFrame:
     """Learn from the findings of known severity opened before ``cut_off``, and score all the others.
 
     The model is a multinomial logistic regression on which words the title and description hold.
-    ``confidence`` is its probability for the ``suggested_severity``.
+    ``confidence`` is its probability for the ``suggested_severity``. Every word counts: words are hashed
+    into ``word_features`` features, which bounds the model whatever the size of the vocabulary.
     """
     text = F.concat_ws(" ", "finding_title", "finding_description")
     is_example = (F.col("opened_date") < cut_off) & (F.col("finding_severity") != UNKNOWN)
@@ -36,11 +35,11 @@ def suggest_severity(current_findings: DataFrame, cut_off: date) -> DataFrame:
             is_example.alias("is_example"),
         )
     )
-    scored = _score(findings.where("is_example"), findings.where("NOT is_example"))
+    scored = _score(findings.where("is_example"), findings.where("NOT is_example"), word_features)
     return scored.select("finding_id", "finding_severity", "suggested_severity", "confidence")
 
 
-def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
+def _score(training: DataFrame, rows: DataFrame, word_features: int) -> DataFrame:
     training = training.where("size(words) > 0")
     counts = dict(training.groupBy("finding_severity").count().collect())
     if len(counts) < 2:
@@ -52,7 +51,7 @@ def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
     labels = sorted(counts)
     labelled = StringIndexerModel.from_labels(labels, "finding_severity", "label").transform(training)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_features, binary=True),
         LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-3),
     ]
     scored = Pipeline(stages=stages).fit(labelled).transform(rows)

@@ -16,19 +16,23 @@ from auditlake.operators.ranking import top_per_group
 from auditlake.plans.silver import require_not_null
 from auditlake.sources.scratch import materialise
 
-# Risks are hashed into this many features, which bounds an entity's vector and the model.
-RISK_FEATURES = 2**16
 _EVERYONE = -1
 
 
 def suggest_risks(
-    assessments: DataFrame, cut_off: date, limit: int = 5, peer_groups: int = 32, seed: int = 0
+    assessments: DataFrame,
+    cut_off: date,
+    limit: int = 5,
+    peer_groups: int = 32,
+    seed: int = 0,
+    risk_features: int = 2**16,
 ) -> DataFrame:
     """For each entity assessed before ``cut_off``, the ``limit`` likeliest risks that it lacked then.
 
     Entities are clustered into peer groups by the risks they had. An entity gets the risks that are
     commonest among its peers, and when those run out, the commonest among everyone.
-    ``assessed_later`` says whether the suggestion came true from the cut-off on.
+    ``assessed_later`` says whether the suggestion came true from the cut-off on. For clustering, risks
+    are hashed into ``risk_features`` features, which bounds an entity's vector and the model.
     """
     is_past = F.col("assessment_date") < cut_off
     holdings = materialise(
@@ -37,7 +41,7 @@ def suggest_risks(
         .agg(F.bool_or(is_past).alias("in_history"), F.bool_or(~is_past).alias("assessed_later"))
     )
     history = holdings.where("in_history")
-    members = _peer_groups(history, peer_groups, seed)
+    members = _peer_groups(history, peer_groups, seed, risk_features)
     members = members.withColumn("peers", F.explode(F.array("peers", F.lit(_EVERYONE))))
 
     popularity = join_on(history, members, "entity_id").groupBy("peers", "risk_id")
@@ -62,9 +66,9 @@ def suggest_risks(
     )
 
 
-def _peer_groups(history: DataFrame, groups: int, seed: int) -> DataFrame:
+def _peer_groups(history: DataFrame, groups: int, seed: int, risk_features: int) -> DataFrame:
     """Each entity's number of ``risks`` and its group of ``peers``, rare risks weighing the most."""
-    features = F.sort_array(F.collect_set(F.pmod(F.xxhash64("risk_id"), RISK_FEATURES)))
+    features = F.sort_array(F.collect_set(F.pmod(F.xxhash64("risk_id"), risk_features)))
     profiles = history.groupBy("entity_id").agg(
         F.count("*").alias("risks"), features.cast("array<string>").alias("held")
     )
