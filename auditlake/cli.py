@@ -18,7 +18,7 @@ from auditlake.functions.dates import reporting_date
 from auditlake.learning import queries as learning
 from auditlake.plans import bronze, build, dashboard, steps
 from auditlake.plans import queries as plans
-from auditlake.plans.register import Register
+from auditlake.plans.register import MixedDatesError, Register
 from auditlake.plans.risk_report import RISK_REPORT
 from auditlake.quality import queries as quality
 from auditlake.session import start_session
@@ -39,6 +39,7 @@ STREAMS = {
 }
 LIVE_REPORTS = {"amber_report": AmberReport, "risk_report": RiskReport, "finding_counts": FindingCounts}
 
+_SELECT_NULL = {"action": "append_const", "const": None, "help": "select the entities that have none"}
 OPTIONS = {
     "name": {"help": "the query; see the list command"},
     "job": {"choices": list(STREAMS), "help": "the streaming job"},
@@ -46,12 +47,14 @@ OPTIONS = {
     "--bronze": {"required": True, "help": "register folder with the bronze copies and load log"},
     "--warehouse": {"required": True, "help": "folder with the silver and gold tables"},
     "--database": {"default": DEFAULT_DATABASE, "help": "catalog database of those tables"},
-    "--as-of": {"type": date.fromisoformat, "help": "reporting date (default: today in UTC)"},
+    "--as-of": {"type": date.fromisoformat, "help": "reporting date (default: today in UTC, or silver's)"},
     "--batch-id": {"help": "id of the batch (default: a new one)"},
     "--load-timestamp": {"help": "time of the batch; give both to resume a load that failed"},
     "--layer": {"choices": ["silver", "gold"], "help": "rebuild this layer alone"},
     "--business-unit": {"action": "append", "default": [], "help": "may be given several times"},
     "--region": {"action": "append", "default": [], "help": "may be given several times"},
+    "--no-business-unit": {**_SELECT_NULL, "dest": "business_unit"},
+    "--no-region": {**_SELECT_NULL, "dest": "region"},
     "--inbox": {"required": True, "help": "folder in which files arrive"},
     "--folder": {"required": True, "help": "folder for the job's tables and checkpoint"},
     "--interval": {"help": "keep running, and look for files this often, such as '5 minutes'"},
@@ -81,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("auditlake").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, MixedDatesError, bronze.UnfinishedLoadError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -93,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         "ingest": (_ingest, load),
         "build": (_build, ["--bronze", *tables, "--as-of", "--layer"]),
         "refresh": (_refresh, [*load, *tables, "--as-of"]),
-        "dashboard": (_dashboard, [*tables, "--business-unit", "--region"]),
+        "dashboard": (_dashboard, [*tables, "--business-unit", "--no-business-unit", "--region", "--no-region"]),
         "query": (_query, ["name", "--bronze", "--as-of", "--output"]),
         "list": (_list, []),
         "stream": (_stream, ["job", *arrivals]),
@@ -117,13 +120,11 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _build(args: argparse.Namespace) -> None:
     """Rebuild the silver and gold tables from bronze."""
-    warehouse, as_of = _warehouse(args), reporting_date(args.as_of)
+    warehouse = _warehouse(args)
     if args.layer != "gold":
-        if batch := bronze.unfinished_batches(warehouse.spark, args.bronze).first():
-            raise SystemExit(f"Finish loading batch {batch.batch_id} of {batch.load_timestamp} first.")
-        build.build_silver(args.bronze, warehouse, as_of)
+        build.build_silver(args.bronze, warehouse, reporting_date(args.as_of))
     if args.layer != "silver":
-        build.build_gold(warehouse, as_of)
+        build.build_gold(warehouse, args.as_of)
         build.table_summary(warehouse).show(truncate=False)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from auditlake.functions.columns import first_label
 from auditlake.functions.records import field_count, is_well_formed, parse_record
 from auditlake.operators.joins import union_all
 from auditlake.operators.ordered import OrderedGroups
-from auditlake.sources.csv_files import numbered_records, read_layout
+from auditlake.sources.csv_files import numbered_records
 from auditlake.sources.files import exists, is_complete, scan_parquet, write_parquet
 from auditlake.sources.folders import table_path
 from auditlake.sources.lineage import ROW_NUMBER, Batch, stamp_lineage
@@ -29,6 +29,10 @@ from auditlake.sources.schemas import (
 logger = logging.getLogger(__name__)
 
 
+class UnfinishedLoadError(RuntimeError):
+    """Bronze holds rows of a batch that was never logged."""
+
+
 def ingest(
     spark: SparkSession, raw_dir: str, bronze_dir: str, batch: Batch | None = None
 ) -> DataFrame:
@@ -61,23 +65,22 @@ def land_sources(
 ) -> None:
     """Replace the bronze copies of the sources that don't hold this batch yet.
 
-    Nothing is written unless every extract is there and has the source's columns.
+    Nothing is written unless every extract is there, has the source's columns and closes its quotes.
     """
     paths = {source: f"{raw_dir}/{source}.csv" for source in sources}
     if missing := [path for path in paths.values() if not exists(spark, path)]:
         raise FileNotFoundError(f"Missing extracts: {', '.join(missing)}")
-    layouts = run_together(
-        spark, lambda source: read_layout(spark, paths[source], SOURCE_COLUMNS[source]), sources
+    extracts = run_together(
+        spark,
+        lambda source: numbered_records(spark, [paths[source]], SOURCE_COLUMNS[source]),
+        [source for source in sources if not _holds_batch(spark, bronze_dir, source, batch)],
     )
 
     def land(source: str) -> None:
-        if _holds_batch(spark, bronze_dir, source, batch):
-            return
-        with numbered_records(spark, paths[source], layouts[source]) as rows:
-            write_parquet(stamp_lineage(rows, source, batch), table_path(bronze_dir, source))
+        write_parquet(stamp_lineage(extracts[source], source, batch), table_path(bronze_dir, source))
         logger.info("Landed %s in batch %s", source, batch.batch_id)
 
-    run_together(spark, land, sources)
+    run_together(spark, land, extracts)
 
 
 def _holds_batch(spark: SparkSession, bronze_dir: str, source: str, batch: Batch) -> bool:
@@ -92,13 +95,14 @@ def _bronze_copy(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame
     return scan_parquet(spark, table_path(bronze_dir, source), schema=schema.add(ROW_NUMBER, "long"))
 
 
-def unfinished_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The batches that have rows in bronze but aren't logged. Tables built then would mix loads."""
-    stamps = union_all(
-        _bronze_copy(spark, bronze_dir, source).select("_batch_id", "_load_timestamp") for source in SOURCES
-    )
-    batches = stamps.dropna().distinct().toDF("batch_id", "load_timestamp")
-    return batches.join(read_load_log(spark, table_path(bronze_dir, LOAD_LOG)), "batch_id", "anti")
+def require_finished(spark: SparkSession, bronze_dir: str, copies: Iterable[DataFrame]) -> None:
+    """Refuse to go on if bronze copies hold a batch that isn't logged. Tables built then would mix loads."""
+    stamps = [copy.select("_batch_id", "_load_timestamp") for copy in copies if "_batch_id" in copy.columns]
+    if not stamps:
+        return
+    batches = union_all(stamps).dropna().distinct().toDF("batch_id", "load_timestamp")
+    if batch := batches.join(read_load_log(spark, table_path(bronze_dir, LOAD_LOG)), "batch_id", "anti").first():
+        raise UnfinishedLoadError(f"Finish loading batch {batch.batch_id} of {batch.load_timestamp} first.")
 
 
 def control_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:

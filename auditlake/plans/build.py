@@ -12,10 +12,13 @@ from auditlake.concurrency import run_together
 from auditlake.functions.dates import reporting_date
 from auditlake.operators.joins import join_on, union_all
 from auditlake.plans.amber_report import AMBER_REPORT, amber_findings
-from auditlake.plans.bronze import ingest
+from auditlake.plans.bronze import ingest, require_finished
 from auditlake.plans.dashboard import DIMENSIONS, kpi_aggregates
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import RISK_REPORT, entity_risk_evolution
+from auditlake.plans.silver import silver_table
+from auditlake.sources.files import scan_parquet
+from auditlake.sources.folders import table_path, with_batch
 from auditlake.sources.lineage import Batch
 from auditlake.sources.schemas import SOURCES
 from auditlake.sources.warehouse import Warehouse
@@ -46,23 +49,32 @@ def full_refresh(
 def build_silver(
     bronze_dir: str, warehouse: Warehouse, as_of: date, sources: Sequence[str] = SOURCES
 ) -> dict[str, DataFrame]:
-    """Replace silver tables from the bronze copies, and return them as stored, by source."""
-    register = Register.from_bronze(warehouse.spark, bronze_dir, as_of, typed=True)
+    """Replace silver tables from the bronze copies, and return them as stored, by source.
+
+    The copies may hold dates and scores as such or as text. Copies from an unfinished load are refused.
+    """
+    spark = warehouse.spark
+    copies = run_together(spark, lambda source: scan_parquet(spark, table_path(bronze_dir, source)), sources)
+    require_finished(spark, bronze_dir, copies.values())
 
     def build(source: str) -> DataFrame:
-        return warehouse.materialize_table(register.table(source), f"silver_{source}")
+        rows = silver_table(source, with_batch(copies[source], Batch.first(as_of)), as_of)
+        return warehouse.materialize_table(rows, f"silver_{source}", as_of)
 
-    return run_together(warehouse.spark, build, sources)
+    return run_together(spark, build, sources)
 
 
 def build_gold(
-    warehouse: Warehouse, as_of: date, reports: Sequence[str] = tuple(GOLD_REPORTS)
+    warehouse: Warehouse, as_of: date | None = None, reports: Sequence[str] = tuple(GOLD_REPORTS)
 ) -> dict[str, DataFrame]:
-    """Replace gold reports from the stored silver tables, and return them as stored, by name."""
+    """Replace gold reports from the stored silver tables, and return them as stored, by name.
+
+    They are dated as silver is. An ``as_of`` that differs from that is refused.
+    """
     register = Register.from_warehouse(warehouse, as_of)
 
     def build(name: str) -> DataFrame:
-        return warehouse.materialize_table(GOLD_REPORTS[name](register), name)
+        return warehouse.materialize_table(GOLD_REPORTS[name](register), name, register.as_of)
 
     return run_together(warehouse.spark, build, reports)
 

@@ -18,6 +18,10 @@ from auditlake.sources.warehouse import Warehouse
 YEAR_END = date(2024, 12, 31)
 
 
+class MixedDatesError(ValueError):
+    """A report was asked for on another date than its input was aged to."""
+
+
 class Register:
     """Silver tables aged to ``as_of``. ``table`` gives one by source, and is called on first use."""
 
@@ -26,21 +30,22 @@ class Register:
         self.as_of = as_of
 
     @classmethod
-    def from_bronze(
-        cls, spark: SparkSession, folder: str, as_of: date = YEAR_END, typed: bool = False
-    ) -> Register:
+    def from_bronze(cls, spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Register:
         """Clean a register folder on the fly, so that a query pays only for the columns it uses."""
 
         def table(source: str) -> DataFrame:
-            bronze = read_bronze(spark, folder, source, Batch.first(as_of), typed)
+            bronze = read_bronze(spark, folder, source, Batch.first(as_of))
             return silver_table(source, bronze, as_of)
 
         return cls(table, as_of)
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse, as_of: date) -> Register:
-        """Read the stored silver tables, which should have been built for the same ``as_of``."""
-        return cls(lambda source: warehouse.scan_table(f"silver_{source}"), as_of)
+    def from_warehouse(cls, warehouse: Warehouse, as_of: date | None = None) -> Register:
+        """Read the stored silver tables, for the date that their findings were aged to and no other."""
+        aged_to = warehouse.built_for("silver_findings")
+        if aged_to is None or as_of not in (None, aged_to):
+            raise MixedDatesError(f"Silver was built for {aged_to or 'an unknown date'}. Rebuild it first.")
+        return cls(lambda source: warehouse.scan_table(f"silver_{source}"), aged_to)
 
     def replacing(self, **tables: DataFrame) -> Register:
         """The same register with other rows for the sources named."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 SUCCESS_MARKER = "_SUCCESS"
+#: The folder, beside a table's own, that its replaced copies are moved to.
+REPLACED = "_replaced"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,6 +47,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
+def escape_glob(path: str) -> str:
+    """The glob pattern that matches one path alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()
@@ -54,15 +63,46 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
     return reader.parquet(*paths)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Replace a Parquet folder, and mark it once all of its rows are there."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.option(MARK_SUCCESS, "true").parquet(path, mode="overwrite")
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write or replace a Parquet folder, and mark it once all of its rows are there.
+
+    An earlier copy stays in place until the new one is complete, and is then moved to ``_replaced``.
+    ``partition_by`` names an integer column.
+    """
+    spark, path = rows.sparkSession, absolute(rows.sparkSession, path)
+    if not exists(spark, path):
+        _write_new(rows, path, partition_by)
+        return
+    require_only(spark, path, f"{partition_by}=*" if partition_by else "part-*")
+    (parent, _, name), attempt = path.rpartition("/"), uuid4().hex
+    staged = f"{parent}/_writing-{attempt}"
+    try:
+        _write_new(rows, staged, partition_by)
+    except BaseException:
+        file_system, location = locate(spark, staged)
+        file_system.delete(location, True)
+        raise
+    make_folder(spark, f"{parent}/{REPLACED}")
+    _move(spark, path, f"{parent}/{REPLACED}/{name}-{attempt}")
+    _move(spark, staged, path)
+
+
+def _write_new(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    if partition_by:
+        # Without rows there would be no partition, and no file to tell the columns.
+        rows.drop(partition_by).limit(0).write.parquet(f"{path}/{partition_by}=0")
+    rows.write.option(MARK_SUCCESS, "true").parquet(path, mode="append", partitionBy=partition_by)
+
+
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to go on if a folder holds anything but the files of one earlier write by Spark."""
-    if len(_glob(spark, f"{path}/[!_.]*")) > len(_glob(spark, f"{path}/part-*")):
+def require_only(spark: SparkSession, path: str, pattern: str) -> None:
+    """Refuse to go on if a folder holds anything visible that doesn't match a table's own glob pattern."""
+    if len(_glob(spark, f"{path}/[!_.]*")) > len(_glob(spark, f"{path}/{pattern}")):
         raise FileExistsError(f"{path} holds files that are not part of a table, and is left alone.")
 
 

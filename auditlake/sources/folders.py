@@ -32,17 +32,15 @@ def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {source: read_source(spark, folder, source) for source in SOURCES}
 
 
-def read_bronze(
-    spark: SparkSession, folder: str, source: str, fallback: Batch, typed: bool = False
-) -> DataFrame:
-    """A source with its batch id and load time; those of ``fallback`` if it was stored without.
-
-    Set ``typed`` if another tool may have stored dates or scores as such and not as text. That
-    costs a look at the files' schema.
-    """
+def read_bronze(spark: SparkSession, folder: str, source: str, fallback: Batch) -> DataFrame:
+    """A source as text, with its batch id and load time; those of ``fallback`` if it was stored without."""
+    schema = text_schema([*SOURCE_COLUMNS[source], "_batch_id", "_load_timestamp"])
+    return with_batch(scan_parquet(spark, table_path(folder, source), schema=schema), fallback)
+
+
+def with_batch(rows: DataFrame, fallback: Batch) -> DataFrame:
+    """Give the rows that have no batch id and load time those of ``fallback``."""
     stamps = {"_batch_id": fallback.batch_id, "_load_timestamp": fallback.load_timestamp}
-    schema = None if typed else text_schema([*SOURCE_COLUMNS[source], *stamps])
-    rows = scan_parquet(spark, table_path(folder, source), schema=schema)
     return rows.withColumns(
         {
             name: F.coalesce(name, F.lit(value)) if name in rows.columns else F.lit(value)

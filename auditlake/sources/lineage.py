@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from auditlake.sources.files import literal_table
 
 ROW_NUMBER = "_source_row_num"
 LINEAGE_COLUMNS = ("_source_file", "_load_timestamp", "_batch_id", ROW_NUMBER)
 SPLIT_COLUMNS = ("_path", "_split_start")
 READ_ORDER = "_read_order"
-MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,45 +42,28 @@ def stamp_lineage(rows: DataFrame, source: str, batch: Batch) -> DataFrame:
     return stamped.select(*[f"`{name}`" for name in rows.columns if name not in lineage], *lineage)
 
 
-def with_file_split(scan: DataFrame) -> DataFrame:
-    """Add the file and the split of it that each row is read from. Apply it directly to a scan."""
-    return scan.selectExpr(
-        "*", "_metadata.file_path AS _path", "_metadata.file_block_start AS _split_start"
-    )
-
-
-@contextmanager
-def in_read_order(rows: DataFrame) -> Iterator[DataFrame]:
-    """Add a counter that rises by one along each split, and holds for all passes inside the block.
+def in_read_order(scan: DataFrame) -> DataFrame:
+    """Add to a file scan each row's file and split, and a counter that rises by one along each task.
 
-    Caching fixes which splits share a task, which Spark would otherwise decide anew for each pass
-    from the number of executors alive. A lost block is read again from the same splits.
+    Spark would decide anew for every pass, from the executors then alive, how files are split and which
+    splits share a task. The scan is therefore planned once, here. Nothing is stored: every pass, and
+    every rerun of a lost task, reads the same splits again and counts alike.
     """
-    counted = rows.withColumn(READ_ORDER, F.monotonically_increasing_id()).persist()
-    try:
-        yield counted
-    finally:
-        counted.unpersist()
+    spark = scan.sparkSession
+    rows = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_block_start AS _split_start")
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(planned, spark).withColumn(READ_ORDER, _counter())
 
 
-def number_source_rows(rows: DataFrame, *within: str) -> DataFrame:
-    """Number rows 1..N in file order, files going by name, separately for each ``within`` group.
+def count_before(condition: Column) -> Column:
+    """How many earlier rows of the task meet a condition. The rows must all come from :func:`in_read_order`.
 
-    The rows must come through :func:`with_file_split` and :func:`in_read_order`. They are not
-    shuffled: one offset per split turns its counter into the row number.
+    A counter advances only where it is evaluated, so each branch counts the rows that take it. Unlike a
+    window, this needs no shuffle.
     """
-    keys = [*within, *SPLIT_COLUMNS]
-    splits = rows.groupBy(*keys).agg(F.min(READ_ORDER), F.count("*"))
-    numbered: Counter[tuple] = Counter()
-    offsets = []
-    for *split, first, count in sorted(splits.collect()):
-        group = tuple(split[: len(within)])
-        offsets.append((*split, numbered[group] + 1 - first))
-        numbered[group] += count
-
-    schema = StructType([*splits.schema[: len(keys)], StructField("_offset", LongType())])
-    table = literal_table(rows.sparkSession, offsets, schema)
-    if len(offsets) <= MAX_BROADCAST_SPLITS:
-        table = F.broadcast(table)
-    kept = [f"`{name}`" for name in rows.columns if name not in (*SPLIT_COLUMNS, READ_ORDER)]
-    return rows.join(table, keys).selectExpr(*kept, f"{READ_ORDER} + _offset AS {ROW_NUMBER}")
+    return F.when(condition, _counter()).otherwise(F.col(READ_ORDER) - _counter())
+
+
+def _counter() -> Column:
+    # The upper bits are the task's number.
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

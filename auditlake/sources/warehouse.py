@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from auditlake.sources.files import absolute, exists, matching_paths, require_replaceable
+from auditlake.sources.files import SUCCESS_MARKER, absolute, matching_paths, require_only, write_parquet
 from auditlake.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "auditlake"
@@ -16,7 +20,9 @@ DEFAULT_DATABASE = "auditlake"
 class Warehouse:
     """A database of the session's catalog whose tables lie in folders under ``root``.
 
-    Give each root a database of its own.
+    Every rebuild of a table goes to a new ``version-<number>`` folder, and the name moves there only once
+    that is complete. Earlier versions are kept. Each root needs a database of its own: a name that is
+    taken by a table from elsewhere is neither read nor replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
@@ -25,20 +31,22 @@ class Warehouse:
         self.root = absolute(spark, root)
         self.database = database
         self._registering = Lock()
-        location = self.root.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"{DEFAULT_DATABASE}_{uuid4().hex}")
 
-    def materialize_table(self, rows: DataFrame, name: str) -> DataFrame:
-        """Replace a table in full, and return it as stored."""
-        require_replaceable(self.spark, self._path(name))
-        writer = rows.write.format("parquet").option("path", self._path(name))
-        writer.saveAsTable(self._full_name(name), mode="overwrite")
-        return self.spark.table(self._full_name(name))
+    def materialize_table(self, rows: DataFrame, name: str, as_of: date | None = None) -> DataFrame:
+        """Replace a table in full, noting the date that it was built for, and return it as stored."""
+        require_only(self.spark, self._path(name), "{version,part}-*")
+        self._published_folder(name)
+        attempts = matching_paths(self.spark, f"{self._path(name)}/version-*")
+        number = max((int(path.rpartition("/")[2].split("-")[1]) for path in attempts), default=0) + 1
+        folder = f"{self._path(name)}/version-{number:08d}{f'-for-{as_of}' if as_of else ''}"
+        write_parquet(rows, folder)
+        return self._publish(name, folder, rows.schema)
 
     def replace_partitions(self, rows: DataFrame, name: str, partition_by: str) -> DataFrame:
         """Replace only the partitions that ``rows`` fall in, and return the whole stored table."""
@@ -49,16 +57,46 @@ class Warehouse:
         return self.scan_table(name).select(*rows.columns)
 
     def scan_table(self, name: str) -> DataFrame:
-        """Read a table by name. One stored by an earlier session is entered in the catalog first."""
-        catalog = self.spark.catalog
+        """Read a table by name. A version stored by another session is entered in the catalog first."""
+        return self._publish(name, self._current_folder(name))
+
+    def built_for(self, name: str) -> date | None:
+        """The date that a table's current version was built for, if one was noted."""
+        day = self._current_folder(name).removeprefix(self._path(name)).partition("-for-")[2]
+        return date.fromisoformat(day) if day else None
+
+    def _current_folder(self, name: str) -> str:
+        if markers := matching_paths(self.spark, f"{self._path(name)}/version-*/{SUCCESS_MARKER}"):
+            return max(markers).rpartition("/")[0]
+        if matching_paths(self.spark, f"{self._path(name)}/{{*=*,part-*}}"):
+            return self._path(name)
+        raise FileNotFoundError(f"The table {name} has not been built under {self.root}.")
+
+    def _published_folder(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(self._full_name(name)):
+            return None
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self._full_name(name)} AS JSON").collect()
+        location = json.loads(described[0]).get("location", "/")
+        for folder in (absolute(self.spark, location), absolute(self.spark, unquote(location))):
+            if f"{folder}/".startswith(f"{self._path(name)}/"):
+                return folder
+        raise FileExistsError(f"{self.database}.{name} lies outside {self.root}. Use another database.")
+
+    def _publish(self, name: str, folder: str, schema: StructType | None = None) -> DataFrame:
+        table = self._full_name(name)
         with self._registering:
-            if not catalog.tableExists(self._full_name(name)):
-                if not exists(self.spark, self._path(name)):
-                    raise FileNotFoundError(f"The table {name} has not been built under {self.root}.")
-                catalog.createTable(self._full_name(name), self._path(name), "parquet")
+            if (published := self._published_folder(name)) != folder:
+                schema = schema or self.spark.read.parquet(folder).schema
+                if published and self.spark.table(table).schema.simpleString() == schema.simpleString():
+                    self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder)}")
+                else:
+                    # The table is external, so this leaves its files alone.
+                    self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                    partitioned = self._has_partitions(name)
+                    self.spark.catalog.createTable(table, folder, "parquet", None if partitioned else schema)
             if self._has_partitions(name):
-                catalog.recoverPartitions(self._full_name(name))
-        return self.spark.table(self._full_name(name))
+                self.spark.catalog.recoverPartitions(table)
+        return self.spark.table(table)
 
     def _has_partitions(self, name: str) -> bool:
         return bool(matching_paths(self.spark, f"{self._path(name)}/*=*"))
@@ -68,3 +106,7 @@ class Warehouse:
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -27,6 +27,8 @@ def test_the_command_line_runs_the_whole_chain(spark, tmp_path, capsys):
     main(["dashboard", "--region", "APAC", *tables])
     page = capsys.readouterr().out
     assert "|E2 " in page and "|E1 " not in page
+    main(["dashboard", "--no-region", *tables])
+    assert "|E2 " not in capsys.readouterr().out
 
     main(["query", "finding_ages", *dated, "--output", str(tmp_path / "ages")])
     assert ("FN1", 30) in rows_of(spark.read.parquet(str(tmp_path / "ages")), "finding_id", "days_open")

@@ -18,15 +18,21 @@ from pyspark.errors import PySparkException
 from auditlake.functions.records import field_count, is_well_formed, parse_record
 from auditlake.plans.bronze import malformed_records
 from auditlake.sources import csv_files
-from auditlake.sources.csv_files import CsvLayout, numbered_records, read_layout
+from auditlake.sources.csv_files import numbered_records
 from auditlake.sources.schemas import text_schema
 from tests.registers import frame, records, rows_of, write_extract
 
 COLUMNS = ("a", "b", "c")
 ALPHABET = 'a ",;\n\r\t\\#\0é\u2028'
-BOTH_READERS = pytest.mark.parametrize(
-    "large_file_bytes", [csv_files.LARGE_FILE_BYTES, 0], ids=["by file", "by line"]
-)
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}
+FAULTS = {
+    "too short": ("1,2", "record 2 is malformed"),
+    "too long": ("1,2,3,4", "record 2 is malformed"),
+    "text after a closing quote": ('1,"x"y,3', "record 2 is malformed"),
+    "stray quote": ('1,5" disk,3', "has an unclosed quote"),
+    "two stray quotes": ('1,5" disk,3\n1,3" disk,3', "record 2 is malformed"),
+    "unclosed last field": ('1,2,"3', "has an unclosed quote"),
+}
 
 
 def random_rows(count):
@@ -37,10 +43,8 @@ def random_rows(count):
     ]
 
 
-def read_numbered(spark, path, large_file_bytes):
-    layout = read_layout(spark, str(path), COLUMNS)
-    with numbered_records(spark, str(path), layout, large_file_bytes) as rows:
-        return rows_of(rows, "_source_row_num", *COLUMNS)
+def read_numbered(spark, path):
+    return rows_of(numbered_records(spark, [str(path)], COLUMNS), "_source_row_num", *COLUMNS)
 
 
 @settings(max_examples=15, deadline=None, database=None)
@@ -75,60 +79,66 @@ def test_a_malformed_record_gets_its_first_fault(spark):
     assert rows_of(malformed_records(frame(spark, "record_text string", texts))) == sorted(expected)
 
 
-@BOTH_READERS
+@pytest.mark.parametrize("codegen", ["true", "false"])
 @pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\r\n", "delimiter": ";"}])
-def test_rows_are_numbered_in_file_order_across_files_and_splits(
-    spark, tmp_path, configure, dialect, large_file_bytes
-):
+def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path, configure, dialect, codegen):
+    configure({"spark.sql.codegen.wholeStage": codegen})
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     rows = random_rows(1200)
     rows[700] = ("spans several splits\n" * 400, None, None)
     for name, part in {"1": rows[:20], "2": [], "3": rows[20:1190], "4": rows[1190:]}.items():
         write_extract(tmp_path / f"{name}.csv", COLUMNS, records("a b c", part), **dialect)
     expected = [(number, *row) for number, row in enumerate(rows, start=1)]
-    assert read_numbered(spark, tmp_path, large_file_bytes) == expected
+    assert read_numbered(spark, tmp_path) == expected
 
 
-@BOTH_READERS
-def test_compression_a_byte_order_mark_and_blank_lines(spark, tmp_path, large_file_bytes):
+def test_compression_a_byte_order_mark_and_blank_lines(spark, tmp_path):
     path = tmp_path / "extract.csv.gz"
     path.write_bytes(gzip.compress('\ufeffc,"b",a\n1,2,3\n\n4,"\n\n",6'.encode()))
     expected = [(1, "3", "2", "1"), (2, "6", "\n\n", "4")]
-    assert read_numbered(spark, path, large_file_bytes) == expected
+    assert read_numbered(spark, path) == expected
 
 
-@BOTH_READERS
-@pytest.mark.parametrize("record", ["1,2", "1,2,3,4"])
-def test_a_record_of_the_wrong_length_fails_the_read(spark, tmp_path, record, large_file_bytes):
-    (tmp_path / "extract.csv").write_text(f"a,b,c\n1,2,3\n{record}\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="(?i)malformed"):
-        read_numbered(spark, tmp_path, large_file_bytes)
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
+@pytest.mark.parametrize("fault", FAULTS)
+def test_a_fault_fails_the_read_alike_however_the_file_is_split(spark, tmp_path, configure, fault, splits):
+    configure(splits)
+    record, message = FAULTS[fault]
+    (tmp_path / "extract.csv").write_text(f"a,b,c\n1,2,3\n{record}\n" + "1,2,3\n" * 20)
+    with pytest.raises((PySparkException, Py4JJavaError), match=message):
+        csv_files.scan_csv(spark, str(tmp_path), text_schema(COLUMNS)).collect()
 
 
-def test_a_quote_that_is_never_closed_fails_before_it_fills_a_task(spark, tmp_path, monkeypatch):
+def test_line_endings_may_be_mixed_and_each_file_has_its_own_layout(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'a,b,c\n1,2,3\r\n\r\n4,5,"6\r\n"\r\n7,8,9\n')
+    (tmp_path / "2.csv").write_bytes(b"c;b;a;more\r\nx,;y;z;\r\n")
+    expected = [(1, "1", "2", "3"), (2, "4", "5", "6\r\n"), (3, "7", "8", "9"), (4, "z", "y", "x,")]
+    assert read_numbered(spark, tmp_path) == expected
+
+
+def test_stray_quotes_far_apart_fail_before_they_fill_a_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "extract.csv").write_text('a,b,c\n1,2,3\n1,"2\n' + "1,2,3\n" * 100)
+    (tmp_path / "extract.csv").write_text('a,b,c\n1,2,3\n1,"2\n' + "1,2,3\n" * 100 + '1,2",3')
     with pytest.raises(PySparkException, match="record 2 has an unclosed quote"):
-        read_numbered(spark, tmp_path, large_file_bytes=0)
+        read_numbered(spark, tmp_path)
 
 
-def test_row_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path, configure):
+def test_row_numbers_hold_when_tasks_are_rerun_on_another_cluster_size(spark, tmp_path, configure):
     rows = random_rows(300)
     for number in range(30):
         write_extract(tmp_path / f"{number:02}.csv", COLUMNS, records("a b c", rows[number * 10 :][:10]))
-    with numbered_records(spark, str(tmp_path), CsvLayout(COLUMNS)) as numbered:
-        # What losing executors does: their blocks go, and a new scan would group the files otherwise.
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        configure({"spark.sql.files.openCostInBytes": "1"})
-        expected = [(number, *row) for number, row in enumerate(rows, start=1)]
-        assert rows_of(numbered, "_source_row_num", *COLUMNS) == expected
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    numbered = numbered_records(spark, [str(tmp_path)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    # What losing executors does: a new scan would group the files otherwise.
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    expected = [(number, *row) for number, row in enumerate(rows, start=1)]
+    assert rows_of(numbered, "_source_row_num", *COLUMNS) == expected
 
 
 def test_an_empty_file_has_the_required_columns_and_no_rows(spark, tmp_path):
     (tmp_path / "extract.csv").touch()
-    assert read_layout(spark, str(tmp_path), COLUMNS) == CsvLayout(COLUMNS)
-    assert read_numbered(spark, tmp_path, csv_files.LARGE_FILE_BYTES) == []
+    assert read_numbered(spark, tmp_path) == []
 
 
 def test_written_extracts_read_back_unchanged(spark, tmp_path):

@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from auditlake.cli import main
-from auditlake.plans import bronze
+from auditlake.plans import bronze, build
 from auditlake.sources.folders import table_path
 from auditlake.sources.lineage import LINEAGE_COLUMNS, Batch
 from auditlake.sources.schemas import SOURCE_COLUMNS, SOURCES
-from tests.registers import awkward_register, rows_of, worked_example, write_extract, write_extracts
+from auditlake.sources.warehouse import Warehouse
+from tests.registers import AS_OF, awkward_register, rows_of, worked_example, write_extract, write_extracts
 
 MONDAY = Batch("monday", "2024-12-30T02:00:00")
 TUESDAY = Batch("tuesday", "2024-12-31T02:00:00")
@@ -76,6 +77,9 @@ def test_a_failed_load_logs_nothing_and_resumes_where_it_stopped(spark, tmp_path
         bronze.ingest(spark, raw, folder, TUESDAY)
     unfinished = bronze.reconcile_log(spark, folder).where("batch_id = 'tuesday'")
     assert rows_of(unfinished, "status") == [(None,)] * 5
+    assert rows_of(spark.read.parquet(table_path(folder, "findings")).select("_batch_id").distinct()) == [("monday",)]
+    with pytest.raises(bronze.UnfinishedLoadError):
+        build.build_silver(folder, Warehouse.temporary(spark), AS_OF)
     with pytest.raises(SystemExit, match="Finish loading batch tuesday"):
         main(["build", "--bronze", folder, "--warehouse", str(tmp_path / "tables"), "--database", "refused"])
 
@@ -89,3 +93,13 @@ def test_a_failed_load_logs_nothing_and_resumes_where_it_stopped(spark, tmp_path
     finished = stored_files(folder)
     assert bronze.ingest(spark, raw, folder, TUESDAY).count() == 6
     assert stored_files(folder) == finished
+
+
+def test_an_unclosed_quote_stops_the_load_before_any_write(spark, tmp_path):
+    raw = write_extracts(tmp_path / "raw", worked_example())
+    with open(f"{raw}/auditors.csv", "a") as extract:
+        # Made up to break the load.
+        extract.write('U2,,,,,"Active\n' + "U3,,,,,Active\n" * 999)
+    with pytest.raises((PySparkException, Py4JJavaError), match="auditors.csv has an unclosed quote"):
+        bronze.ingest(spark, raw, str(tmp_path / "bronze"))
+    assert not (tmp_path / "bronze").exists()

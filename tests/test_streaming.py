@@ -7,6 +7,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from auditlake.changes.reports import FindingCounts
 from auditlake.changes.store import FindingsStore
@@ -63,7 +64,10 @@ def test_bronze_gets_every_row_once_and_can_be_built_on(spark, run, inbox, awkwa
     assert len(deliveries[1]) < len(SOURCES)
     for number, delivery in enumerate(deliveries):
         for source, rows in delivery.items():
-            write_extract(inbox / source / f"{number}.csv", SOURCE_COLUMNS[source], rows)
+            columns, dialect = SOURCE_COLUMNS[source], {}
+            if number:
+                columns, dialect = columns[::-1], {"lineterminator": "\r\n", "delimiter": ";"}
+            write_extract(inbox / source / f"extract [{number}].csv", columns, rows, **dialect)
         job = run(BronzeStream)
 
     log = bronze.reconcile_log(spark, job.folder)
@@ -75,6 +79,16 @@ def test_bronze_gets_every_row_once_and_can_be_built_on(spark, run, inbox, awkwa
     assert rows_of(streamed.drop(*CARRIED_LINEAGE)) == rows_of(direct.drop(*CARRIED_LINEAGE))
 
 
+def test_an_unclosed_quote_stops_the_bronze_stream_unlogged(spark, inbox, tmp_path):
+    write_extract(inbox / "auditors" / "0.csv", SOURCE_COLUMNS["auditors"], [])
+    with open(inbox / "auditors" / "0.csv", "a") as extract:
+        # Made up to break the load.
+        extract.write('U2,,,,,"Active\nU3,,,,,Active\n')
+    with pytest.raises(StreamingQueryException, match="has an unclosed quote"):
+        BronzeStream(spark, str(inbox), str(tmp_path / "job")).catch_up()
+    assert not (tmp_path / "job" / "load_log.parquet").exists()
+
+
 def test_every_record_ends_once_in_silver_or_in_quarantine(spark, run, awkward_folder):
     texts = awkward_register()["finding_csv_records"]
     run(SilverFindingsStream, AS_OF, finding_csv_records=texts[1::2])
