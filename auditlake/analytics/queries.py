@@ -19,7 +19,7 @@ from auditlake.analytics import (
 )
 from auditlake.plans.register import YEAR_END, Register
 from auditlake.plans.risk_report import entity_risk_evolution
-from auditlake.quality.master_data import latest_versions
+from auditlake.quality.master_data import latest_values
 from auditlake.sources.warehouse import Warehouse
 
 
@@ -60,7 +60,8 @@ def closed_finding_retest_sample(
     spark: SparkSession, folder: str, as_of: date = YEAR_END
 ) -> DataFrame:
     """A reproducible sample of the year's closed findings, whose fixes auditors will retest."""
-    findings = latest_versions(Register.from_bronze(spark, folder, as_of).findings)
+    findings = Register.from_bronze(spark, folder, as_of).findings
+    findings = latest_values(findings, "audit_id", "finding_status", "finding_severity", "closed_date")
     return remediation.retest_sample(findings, as_of.year)
 
 
@@ -191,5 +192,5 @@ def _overdue_by_unit(spark: SparkSession, folder: str, as_of: date) -> DataFrame
 
 def _finding_cases(spark: SparkSession, folder: str) -> DataFrame:
     register = Register.from_bronze(spark, folder)
-    findings = latest_versions(register.findings)
+    findings = latest_values(register.findings, "audit_id", "opened_date", "closed_date")
     return repeats.finding_cases(findings, register.audits, register.finding_risks)

@@ -11,28 +11,27 @@ from auditlake.functions.columns import total
 from auditlake.functions.dates import CURRENT, TWELVE_MONTHS_AGO, in_period
 from auditlake.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ScoreSum, is_high, is_on_scale
 from auditlake.operators.copies import COPIES, merge_copies
+from auditlake.operators.joins import join_on
+from auditlake.operators.ranking import medians
+from auditlake.sources.scratch import materialise
 
 # Scores are banded by their whole part, and the top of the scale joins the band below it.
 SCORE_BANDS = range(LOWEST_SCORE, HIGHEST_SCORE)
 
 
 def rating_calibration(risks: DataFrame) -> DataFrame:
-    """The scores that go with each verbal rating, at each level.
-
-    The median is exact. It comes from a count per distinct score, which the scale keeps small.
-    """
+    """The scores that go with each verbal rating, at each level. The median is exact."""
     keys = ("assessment_level", "risk_rating")
     scores = ScoreSum("scores")
+    counts = materialise(merge_copies(risks.where("risk_score IS NOT NULL"), *keys, "risk_score"))
+    figures = counts.groupBy(*keys).agg(
+        F.sum(COPIES).alias("assessments"),
+        *scores.add_up(COPIES),
+        (total(COPIES, is_high()) / F.sum(COPIES)).alias("high_share"),
+        total(COPIES, ~is_on_scale()).alias("out_of_range"),
+    )
     return (
-        merge_copies(risks.where("risk_score IS NOT NULL"), *keys, "risk_score")
-        .groupBy(*keys)
-        .agg(
-            F.sum(COPIES).alias("assessments"),
-            *scores.add_up(COPIES),
-            F.percentile("risk_score", 0.5, F.col(COPIES)).alias("median_score"),
-            (total(COPIES, is_high()) / F.sum(COPIES)).alias("high_share"),
-            total(COPIES, ~is_on_scale()).alias("out_of_range"),
-        )
+        join_on(figures, medians(counts, keys, "risk_score", "median_score"), *keys, match_nulls=True)
         .withColumn("mean_score", scores.mean())
         .select(*keys, "assessments", "mean_score", "median_score", "high_share", "out_of_range")
     )

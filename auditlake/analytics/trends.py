@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.dates import CURRENT, THREE_MONTHS_AGO, Period, in_period
 from auditlake.functions.scores import is_high, trend_direction
-from auditlake.operators.copies import COPIES, merge_copies
+from auditlake.operators.copies import COPIES
 from auditlake.operators.joins import join_on
-from auditlake.operators.ranking import top_per_group
+from auditlake.operators.ranking import medians, top_per_group
 from auditlake.plans.risk_report import entity_ids, merged_period_sums, period_sums, trend_figures
 from auditlake.sources.scratch import materialise
 from auditlake.sources.warehouse import Warehouse
@@ -73,7 +73,8 @@ def trend_history(
     each_date = F.explode(F.lit(needed))
     reporting_date = F.col("reporting_date")
     sums = (
-        assessments.withColumn("reporting_date", each_date)
+        assessments.where(F.col("assessment_date").between(needed[0] - timedelta(THREE_MONTHS_AGO.oldest), needed[-1]))
+        .withColumn("reporting_date", each_date)
         .where(in_period("assessment_date", reporting_date, Period(THREE_MONTHS_AGO.oldest, 0)))
         .groupBy("entity_id", "reporting_date")
         .agg(*period_sums(reporting_date, _QUARTER))
@@ -128,21 +129,15 @@ def peer_outliers(report: DataFrame, deviations: int = 3) -> DataFrame:
     changes = report.where("risk_score_change_3m IS NOT NULL").select(*_CHANGE_COLUMNS).distinct()
     changes = materialise(changes).withColumn("change", F.expr("rint(risk_score_change_3m * 100)"))
 
-    # However many entities a unit has, it has only a few thousand different changes.
-    counts = merge_copies(changes, "business_unit", "change")
-    medians = counts.groupBy("business_unit").agg(F.expr(f"percentile(change, 0.5, {COPIES}) AS median"))
-    peers = (
-        join_on(counts, medians, "business_unit", match_nulls=True)
-        .groupBy("business_unit", "median")
-        .agg(
-            F.sum(COPIES).alias("peers"),
-            F.expr(f"percentile(abs(change - median), 0.5, {COPIES}) AS mad"),
-        )
-    )
-    return join_on(changes, peers, "business_unit", match_nulls=True).selectExpr(
+    unit = ["business_unit"]
+    centred = join_on(changes, medians(changes, unit, "change", "median"), *unit, match_nulls=True)
+    centred = materialise(centred.withColumn("deviation", F.expr("abs(change - median)")))
+    sizes = changes.groupBy(*unit).agg(F.count("*").alias("peers"))
+    peers = materialise(join_on(sizes, medians(centred, unit, "deviation", "mad"), *unit, match_nulls=True))
+    return join_on(centred, peers, *unit, match_nulls=True).selectExpr(
         *_CHANGE_COLUMNS,
         "peers",
         "median / 100 AS peer_median",
         "mad / 100 AS peer_mad",
-        f"abs(change - median) > {deviations:d} * mad AS is_outlier",
+        f"deviation > {deviations:d} * mad AS is_outlier",
     )

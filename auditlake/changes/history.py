@@ -11,10 +11,11 @@ from auditlake.changes.store import UPDATE_ORDER, newest_updates
 from auditlake.functions.codes import RAG_SPELLINGS
 from auditlake.functions.columns import all_labels, first_label
 from auditlake.functions.dates import days_between
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import join_on, likely_matches
 from auditlake.operators.ordered import OrderedGroups
 from auditlake.plans.silver import project, silver_findings, with_normalised_codes
-from auditlake.quality.master_data import latest_versions
+from auditlake.quality.master_data import latest_values
+from auditlake.sources.scratch import materialise
 
 # The values whose changes make a new version, and those that a change report compares.
 TRACKED_COLUMNS = ("finding_status", "finding_severity", "finding_rag_status", "due_date")
@@ -121,15 +122,13 @@ def change_report(raw_findings: DataFrame, raw_updates: DataFrame) -> DataFrame:
 
     Only the updated findings are compared, each by its latest valid row.
     """
-
-    def state(raw: DataFrame, name: str) -> DataFrame:
-        # No compared column depends on the day that findings are aged to.
-        current = latest_versions(silver_findings(raw, date.max, carry=()))
-        return current.select("finding_id", F.struct(*COMPARED_COLUMNS).alias(name))
-
-    updated = raw_updates.select("finding_id").distinct()
-    old = join_on(state(raw_findings, "old"), updated, "finding_id", how="semi")
-    new = state(newest_updates(raw_updates), "new")
+    updated = materialise(raw_updates.select("finding_id").distinct())
+    # No compared column depends on the day that findings are aged to.
+    before = silver_findings(likely_matches(raw_findings, updated, "finding_id"), date.max, carry=())
+    before = join_on(latest_values(before, *COMPARED_COLUMNS), updated, "finding_id", how="semi")
+    after = silver_findings(newest_updates(raw_updates), date.max, carry=())
+    old = before.select("finding_id", F.struct(*COMPARED_COLUMNS).alias("old"))
+    new = after.select("finding_id", F.struct(*COMPARED_COLUMNS).alias("new"))
     kind = first_label({"added": F.isnull("old"), "removed": F.isnull("new")}, "changed")
     differing = {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in COMPARED_COLUMNS}
     return (

@@ -15,7 +15,7 @@ from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
 from auditlake.plans.silver import silver_findings
 from auditlake.sources.scratch import materialise, scratch_scope
-from auditlake.sources.tables import AppendTable, KeyedTable
+from auditlake.sources.tables import KeyedLog, KeyedTable
 
 
 class FollowingReport(ABC):
@@ -106,7 +106,7 @@ class FindingCounts(FollowingReport):
 
     def _revise(self, built: int, version: int) -> None:
         difference = materialise(_signed_counts(self._exchanged(built, version), self.register.audits))
-        stored = join_on(self.table.read(built), difference, "entity_id", how="semi")
+        stored = join_on(self.table.read(built, near=difference), difference, "entity_id", how="semi")
         self.table.replace(_add_up(stored.unionByName(difference), "entity_id"), version=version)
 
 
@@ -122,13 +122,14 @@ class RiskReport(FollowingReport):
 
     def __init__(self, spark: SparkSession, path: str, store: FindingsStore, register: Register) -> None:
         super().__init__(spark, path, store, register)
-        self._ledger = AppendTable(spark, f"{path}/ledger")
+        self._ledger = KeyedLog(spark, f"{path}/ledger", [self.key])
 
     def _build(self, version: int) -> DataFrame:
-        return self._assemble(self.register, self._ledger_up_to(version))
+        self._enter_up_to(version)
+        return self._assemble(self.register, self._ledger.history(version))
 
     def _revise(self, built: int, version: int) -> None:
-        ledger = self._ledger_up_to(version)
+        self._enter_up_to(version)
         touched = risk_report.entity_ids(self._ledger.read(self._ledger.parts(built, version)))
 
         def narrowed(rows: DataFrame) -> DataFrame:
@@ -137,17 +138,17 @@ class RiskReport(FollowingReport):
         register = self.register.replacing(
             auditable_entities=narrowed(self.register.entities), audits=narrowed(self.register.audits)
         )
-        self.table.replace(self._assemble(register, narrowed(ledger)), version=version)
+        entries = materialise(narrowed(self._ledger.history(version, near=touched)))
+        self.table.replace(self._assemble(register, entries), version=version)
 
-    def _ledger_up_to(self, version: int) -> DataFrame:
-        """Enter what the ledger lacks of a version, and return all entries that make it up."""
+    def _enter_up_to(self, version: int) -> None:
+        """Enter what the ledger lacks of a version."""
         entered = max(self._ledger.parts(), default=None)
         if entered is None:
             self._enter(version, self._added(version), self.register.audit_risks)
         elif entered < version:
             exchanged = materialise(self._exchanged(entered, version))
             self._enter(version, exchanged, self.register.audit_risks.where("false"))
-        return self._ledger.read(self._ledger.parts(until=version))
 
     def _enter(self, version: int, signed: DataFrame, audit_risks: DataFrame) -> None:
         # A finding that stays under its audit cancels itself out, and its assessments needn't be read.
@@ -162,7 +163,7 @@ class RiskReport(FollowingReport):
     def _assemble(self, register: Register, entries: DataFrame) -> DataFrame:
         tallies = _add_up(entries, "entity_id", "risk_id").where("assessments > 0")
         counts = _add_up(entries.where("findings_count IS NOT NULL").drop("risk_id"), "entity_id")
-        return risk_report.assemble_report(register, tallies, counts)
+        return risk_report.assemble_report(register, risk_report.risk_metrics(tallies), counts)
 
 
 def _signed_counts(signed: DataFrame, audits: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class FindingsStore(KeyedTable):
     def merge(self, delivery: DataFrame) -> None:
         """Apply the updates that are newer than what is stored. Late and repeated ones do nothing."""
         order = f"struct({', '.join(UPDATE_ORDER)})"
-        stored = self.read().where("update_id IS NOT NULL").selectExpr("finding_id", f"{order} AS stored")
+        stored = self.read(near=delivery).where("update_id IS NOT NULL")
+        stored = stored.selectExpr("finding_id", f"{order} AS stored")
         offered = newest_updates(delivery).join(stored, "finding_id", "left")
         self.replace(offered.where(f"stored IS NULL OR {order} > stored").drop("stored"))

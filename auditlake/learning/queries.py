@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.learning import entities, lateness, severity, suggestions, themes
 from auditlake.plans.register import YEAR_END, Register
-from auditlake.quality.master_data import latest_versions
+from auditlake.quality.master_data import latest_values, latest_versions
 
 # The half year up to the reporting date is kept out of training, so that results can be judged on it.
 HOLD_OUT = timedelta(days=183)
@@ -17,9 +17,10 @@ HOLD_OUT = timedelta(days=183)
 def late_closure_prediction(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The probability that each recently or not yet due finding misses its due date."""
     register = Register.from_bronze(spark, folder, as_of)
-    return lateness.predict_late_closure(
-        latest_versions(register.findings), register.audits, register.entities, as_of - HOLD_OUT, as_of
+    findings = latest_values(
+        register.findings, "audit_id", "finding_severity", "opened_date", "due_date", "closed_date"
     )
+    return lateness.predict_late_closure(findings, register.audits, register.entities, as_of - HOLD_OUT, as_of)
 
 
 def severity_suggestion(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:

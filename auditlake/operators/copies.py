@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from auditlake.operators.joins import join_on
 
 COPIES = "copies"
+#: The copies of one row that a task writes out at a time.
+CHUNK = 10_000
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -30,3 +32,13 @@ def join_copies(left: DataFrame, merged: DataFrame, *keys: str, how: str = "inne
     joined = join_on(left, merged.withColumnRenamed(COPIES, "_pairs"), *keys, how=how)
     pairs = copies_of(left) * F.coalesce("_pairs", F.lit(1))
     return joined.withColumn("_pairs", pairs).drop(COPIES).withColumnRenamed("_pairs", COPIES)
+
+
+def expand_copies(merged: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. Whole chunks of a much repeated row are dealt over all tasks."""
+    chunks = merged.where(F.col(COPIES) >= CHUNK)
+    chunks = chunks.withColumn(COPIES, F.expr(f"explode(sequence(1, {COPIES} DIV {CHUNK}))"))
+    tasks = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = chunks.repartition(tasks, *chunks.columns).withColumn(COPIES, F.lit(CHUNK))
+    bounded = merged.withColumn(COPIES, F.col(COPIES) % CHUNK).union(dealt)
+    return bounded.withColumn(COPIES, F.expr(f"explode(array_repeat(0, int({COPIES})))")).drop(COPIES)

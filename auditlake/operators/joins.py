@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The 64-bit cells in a filter of keys, at most: 8 MiB.
+MAX_FILTER_CELLS = 2**20
+
 
 def join_on(
     left: DataFrame, right: DataFrame, *keys: str, how: str = "inner", match_nulls: bool = False
@@ -33,6 +36,27 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All rows whose keys are among the ``wanted`` ones, and few others, found without shuffling any.
+
+    Put it before a selective join of wide rows. The keys' hashes are marked in a bitmap of bounded size,
+    which beyond some millions of keys lets ever more rows through. ``wanted`` is read twice.
+    """
+    cells = min(wanted.count() // 2 + 1, MAX_FILTER_CELLS)
+    hashed = F.xxhash64(*keys)
+    cell, bit = F.pmod(F.shiftright(hashed, 6), F.lit(cells)), hashed.bitwiseAND(63).cast("int")
+    marks = wanted.select(cell, F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = (
+        rows.sparkSession.range(cells, numPartitions=1)
+        .selectExpr("id AS cell", "0L AS bits")
+        .union(marks)
+        .groupBy("cell")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"])
+    )
+    return rows.where(F.getbit(F.get(bitmap.scalar(), cell.cast("int")), bit) == 1)
+
+
 def join_as_of(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, history_day: str
 ) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import ColumnOrName
+from auditlake.operators.copies import COPIES, merge_copies
 from auditlake.operators.joins import join_on
 from auditlake.operators.ordered import OrderedGroups
+from auditlake.sources.scratch import materialise
 
 
 def greatest_row(
@@ -53,3 +55,19 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     ties = OrderedGroups.of(ties, [], ["_last", value]).with_running_total("_upto", "_tied").rows()
     ranks = ties.select(value, F.expr("_upto - _tied + 1").alias(name))
     return join_on(rows, ranks, value, how="left", match_nulls=True)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's exact median of a non-null value, counting the rows' ``copies`` if they have any.
+
+    The middle values are found by running counts, so no task holds all of a group's values.
+    """
+    counts = materialise(merge_copies(rows, *keys, value))
+    ordered = OrderedGroups.of(counts, keys, [value]).with_running_total("_upto", COPIES).rows()
+    sizes = counts.groupBy(*keys).agg(F.sum(COPIES).alias("_size"))
+    return (
+        join_on(ordered, sizes, *keys, match_nulls=True)
+        .where(f"2 * _upto >= _size AND 2 * (_upto - {COPIES}) <= _size")
+        .groupBy(*keys)
+        .agg(F.avg(value).alias(name))
+    )

@@ -46,7 +46,7 @@ def linked_risk_count(findings: DataFrame, finding_risks: DataFrame) -> DataFram
     """Add the number of links with an id, over all of a row's copies. A risk may count twice."""
     links = finding_risks.groupBy("finding_id").agg(F.count("finding_risk_id").alias("links"))
     count = F.coalesce("links", F.lit(0)) * copies_of(findings)
-    counted = join_on(findings, links, "finding_id", how="left")
+    counted = findings.join(links, "finding_id", "left")
     return counted.withColumn("linked_risk_count", count).drop("links", COPIES)
 
 
@@ -65,7 +65,7 @@ def finding_context(
 
     A finding without a known audit and entity drops out.
     """
-    context = merge_copies(audits, *AUDIT_DETAILS, "entity_id", "lead_auditor_id")
+    context = audits.select(*AUDIT_DETAILS, "entity_id", "lead_auditor_id")
     context = merge_copies(attach_lead_auditor(context, auditors).drop("lead_auditor_id"))
     context = join_copies(context, merge_copies(entities, *ENTITY_DETAILS), "entity_id")
     return join_copies(findings, context.select(*CONTEXT_COLUMNS, COPIES), "audit_id")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from auditlake.operators.copies import COPIES, join_copies, merge_copies
+from auditlake.operators.copies import COPIES, expand_copies, join_copies, merge_copies
 from auditlake.operators.joins import join_on, union_all
 
 RISK_COLUMNS = ("risk_id", "risk_name", "risk_category", "risk_score", "assessment_date")
+MEASURED_COLUMNS = tuple(name for name in RISK_COLUMNS if name != "risk_name")
 
 
 def risk_assessments(
@@ -18,11 +21,8 @@ def risk_assessments(
     Orphans and the risks of rejected findings drop out. A repeated assessment, finding or audit
     multiplies the rows.
     """
-    levels = [
-        audit_risks_by_entity(audit_risks, audits),
-        finding_risks_by_entity(finding_risks, findings, audits),
-    ]
-    return union_all(level.select("entity_id", *RISK_COLUMNS) for level in levels)
+    by_audit = assessments_by_audit(findings, audit_risks, finding_risks, RISK_COLUMNS)
+    return expand_copies(with_entities(by_audit, audits).select("entity_id", *RISK_COLUMNS, COPIES))
 
 
 def audit_risks_by_entity(audit_risks: DataFrame, audits: DataFrame) -> DataFrame:
@@ -49,17 +49,26 @@ def weighted_assessments(
     nor make a join explode. Findings that have ``copies`` count as merged. ``finding_id`` is null
     at audit level.
     """
-    measured = [name for name in RISK_COLUMNS if name != "risk_name"]
+    return with_entities(assessments_by_audit(findings, audit_risks, finding_risks), audits)
+
+
+def assessments_by_audit(
+    findings: DataFrame, audit_risks: DataFrame, finding_risks: DataFrame, columns: Sequence[str] = MEASURED_COLUMNS
+) -> DataFrame:
+    """Some columns of the assessments of both levels, with their ``audit_id`` and ``copies``."""
     if COPIES not in findings.columns:
         findings = merge_copies(findings, "finding_id", "audit_id")
-    audit_level = merge_copies(audit_risks, "audit_id", *measured)
     finding_level = join_copies(
-        merge_copies(finding_risks, "finding_id", *measured),
+        merge_copies(finding_risks, "finding_id", *columns),
         findings.select("finding_id", "audit_id", COPIES),
         "finding_id",
     )
-    by_audit = union_all([audit_level, finding_level], fill_missing=True)
-    return join_copies(by_audit, merge_copies(audits, "audit_id", "entity_id"), "audit_id")
+    return union_all([merge_copies(audit_risks, "audit_id", *columns), finding_level], fill_missing=True)
+
+
+def with_entities(rows: DataFrame, audits: DataFrame) -> DataFrame:
+    """Each row under every entity of its audit, its ``copies`` multiplied by the audit's."""
+    return join_copies(rows, merge_copies(audits, "audit_id", "entity_id"), "audit_id")
 
 
 def both_levels(audit_risks: DataFrame, finding_risks: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from auditlake.functions import dates
 from auditlake.functions.columns import total
 from auditlake.functions.scores import HIGH_SCORE, ScoreSum, is_high, score_change, trend_direction
 from auditlake.operators.copies import COPIES, merge_copies
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import join_on, union_all
 from auditlake.operators.ranking import greatest_row
+from auditlake.plans.assessments import assessments_by_audit, with_entities
 from auditlake.plans.register import Register
 
 RISK_REPORT = "gold_entity_risk_evolution"
@@ -38,22 +39,31 @@ def entity_risk_evolution(register: Register) -> DataFrame:
     Without assessments the risk counts are null; without findings the finding counts are 0.
     """
     findings = merge_copies(register.findings, *COUNTED_COLUMNS)
-    tallies = risk_tallies(register.replacing(findings=findings).assessments, register.as_of)
-    # The filter drops nothing. It makes both uses need the same columns, so Spark shares their scan.
-    counts = finding_counts(entity_findings(findings.where(f"{COPIES} > 0"), register.audits))
-    return assemble_report(register, tallies, counts)
+    scored = ("risk_id", "risk_score", "assessment_date")
+    assessments = assessments_by_audit(findings, register.audit_risks, register.finding_risks, scored)
+    # Assessments and findings go through the join and the sums together. A row has a risk or a finding.
+    facts = with_entities(union_all([assessments.drop("finding_id"), findings], fill_missing=True), register.audits)
+    items = facts.groupBy("entity_id", "risk_id", "finding_id").agg(
+        *period_sums(register.as_of, LOOK_BACKS), F.bool_or(is_high()).alias("is_high"), *_finding_flags()
+    )
+    is_assessed = F.bool_or(F.isnull("finding_id"))
+    figures = items.groupBy("entity_id").agg(
+        *merged_period_sums(LOOK_BACKS),
+        F.when(is_assessed, F.count("risk_id")).alias("total_risks"),
+        F.when(is_assessed, F.expr("count(risk_id) FILTER (WHERE is_high)")).alias("high_risk_count"),
+        *_flag_counts(),
+    )
+    return assemble_report(register, figures.withColumns(trend_figures(LOOK_BACKS)))
 
 
-def assemble_report(register: Register, tallies: DataFrame, counts: DataFrame) -> DataFrame:
-    """The report on a register's entities, from their risk tallies and finding counts.
+def assemble_report(register: Register, *per_entity: DataFrame) -> DataFrame:
+    """The report on a register's entities, from tables of their risk metrics and finding counts.
 
     All figures are reduced to one row per entity before they meet, so no join multiplies rows.
     """
-    figures = (
-        latest_audits(register.audits)
-        .join(risk_metrics(tallies), "entity_id", "left")
-        .join(counts, "entity_id", "left")
-    )
+    figures = latest_audits(register.audits)
+    for table in per_entity:
+        figures = figures.join(table, "entity_id", "left")
     return attach_risk_metrics(register.entities, figures).select(
         *ENTITY_COLUMNS,
         *trend_figures(LOOK_BACKS),
@@ -70,7 +80,7 @@ def assemble_report(register: Register, tallies: DataFrame, counts: DataFrame) -
 
 def attach_risk_metrics(entities: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every distinct entity, inactive ones too, with its figures or with nulls."""
-    return join_on(entities.select(*ENTITY_COLUMNS).distinct(), metrics, "entity_id", how="left")
+    return entities.select(*ENTITY_COLUMNS).distinct().join(metrics, "entity_id", "left")
 
 
 def risk_tallies(assessments: DataFrame, as_of: date, threshold: float = HIGH_SCORE) -> DataFrame:
@@ -138,15 +148,19 @@ def entity_findings(findings: DataFrame, audits: DataFrame) -> DataFrame:
 def finding_counts(findings_by_entity: DataFrame, *further_keys: str) -> DataFrame:
     """Per entity, its distinct findings: all, the Amber ones, and the Open (not In Progress)."""
     keys = ["entity_id", *further_keys]
-    per_finding = findings_by_entity.groupBy(*keys, "finding_id").agg(
+    per_finding = findings_by_entity.groupBy(*keys, "finding_id").agg(*_finding_flags())
+    return per_finding.groupBy(*keys).agg(F.count("*").alias("findings_count"), *_flag_counts())
+
+
+def _finding_flags() -> list[Column]:
+    return [
         F.expr("bool_or(finding_rag_status = 'Amber') AS is_amber"),
         F.expr("bool_or(finding_status = 'Open') AS is_open"),
-    )
-    return per_finding.groupBy(*keys).agg(
-        F.expr("count(*) AS findings_count"),
-        F.expr("count_if(is_amber) AS amber_findings_count"),
-        F.expr("count_if(is_open) AS open_findings_count"),
-    )
+    ]
+
+
+def _flag_counts() -> list[Column]:
+    return [F.expr("count_if(is_amber) AS amber_findings_count"), F.expr("count_if(is_open) AS open_findings_count")]
 
 
 def latest_audits(audits: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.text import name_key
 from auditlake.operators.graphs import connected_components
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import join_on, likely_matches
 from auditlake.operators.ranking import greatest_row
 from auditlake.plans.risk_report import entity_ids
+from auditlake.sources.scratch import materialise
 
 
 def latest_versions(findings: DataFrame) -> DataFrame:
@@ -21,6 +22,23 @@ def latest_versions(findings: DataFrame) -> DataFrame:
     return greatest_row(findings, ["finding_id"], ["updated_date"], F.count("*").alias("source_rows"))
 
 
+def latest_values(findings: DataFrame, *columns: str) -> DataFrame:
+    """``finding_id`` and some other columns of :func:`latest_versions`, without shuffling the rest.
+
+    Whole rows are compared only for the findings whose latest versions disagree in these columns.
+    """
+    values = F.struct(*columns).alias("values")
+    age = F.coalesce(-F.unix_date("updated_date"), F.lit(2**31 - 1))
+    extremes = materialise(
+        findings.groupBy("finding_id")
+        .agg(F.max(F.struct("updated_date", values)).alias("greatest"), F.min(F.struct(age, values)).alias("least"))
+        .selectExpr("finding_id", "greatest.values.*", "greatest.values = least.values AS _agreed")
+    )
+    disputed = extremes.where("NOT _agreed").select("finding_id")
+    versions = join_on(likely_matches(findings, disputed, "finding_id"), disputed, "finding_id", how="semi")
+    return extremes.where("_agreed").drop("_agreed").union(latest_versions(versions).select("finding_id", *columns))
+
+
 def risk_catalogue(risks: DataFrame) -> DataFrame:
     """The risk dimension that the sources lack: each risk's commonest name and category.
 

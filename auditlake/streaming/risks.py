@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.dates import week_start
 from auditlake.functions.scores import ScoreSum, is_high
+from auditlake.operators.copies import COPIES, expand_copies, join_copies, merge_copies
 from auditlake.operators.joins import join_on, union_all
 from auditlake.plans.assessments import both_levels
 from auditlake.plans.silver import project, silver_findings
 from auditlake.sources.schemas import SOURCE_COLUMNS, text_schema
-from auditlake.sources.tables import AppendTable, KeyedTable
+from auditlake.sources.scratch import materialise
+from auditlake.sources.tables import AppendTable, KeyedLog, KeyedTable
 from auditlake.streaming.base import StreamingJob
 
 EARLY_DAYS = 30
@@ -72,7 +74,7 @@ class EarlyHighRiskLinks(_SourcesJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
-        self.seen = AppendTable(spark, f"{folder}/seen")
+        self.seen = KeyedLog(spark, f"{folder}/seen", ["finding_id"])
         self.matches = AppendTable(spark, f"{folder}/matches")
 
     def _stream(self) -> DataFrame:
@@ -88,15 +90,33 @@ class EarlyHighRiskLinks(_SourcesJob):
     def _store(self, delivery: DataFrame, number: int) -> None:
         self.seen.append(number, delivery)
         new = self.seen.read([number])
-        # A pair is found with the later of its two rows, and so only once.
-        found = [_early_links(findings=new, risks=self.seen.read())]
-        if earlier := self.seen.parts(until=number - 1):
-            found.append(_early_links(findings=self.seen.read(earlier), risks=new))
-        self.matches.append(number, union_all(found))
-
-
-def _early_links(findings: DataFrame, risks: DataFrame) -> DataFrame:
-    findings = findings.where("is_finding").select(*_FINDING_SIDE)
-    risks = risks.where("NOT is_finding").select(*_RISK_SIDE)
-    is_early = F.datediff("assessment_date", "opened_date").between(0, EARLY_DAYS)
-    return join_on(findings, risks, "finding_id").where(is_early)
+        rows = new.withColumn("is_new", F.lit(True))
+        if self.seen.parts(until=number - 1):
+            touched = new.select("finding_id").distinct()
+            earlier = join_on(self.seen.history(number - 1, near=new), touched, "finding_id", how="semi")
+            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        self.matches.append(number, early_links(materialise(merge_copies(rows))))
+
+
+def early_links(rows: DataFrame) -> DataFrame:
+    """Among merged findings and high scores, the early links of which at least one side ``is_new``.
+
+    A finding's distinct days are matched first, within buckets as long as the time allowed. Rows then meet
+    on equal days only, so the work follows the rows and the links, however busy one finding is.
+    """
+    findings = rows.where("is_finding").select(*_FINDING_SIDE, "is_new", COPIES)
+    risks = rows.where("NOT is_finding").selectExpr(*_RISK_SIDE, "is_new AS is_new_risk", COPIES)
+    opening, assessing = ("finding_id", "opened_date", "is_new"), ("finding_id", "assessment_date", "is_new_risk")
+
+    def bucket(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (EARLY_DAYS + 1))
+
+    reach = F.explode(F.array(bucket("opened_date"), bucket("opened_date") + 1))
+    days = join_on(
+        findings.select(*opening).distinct().withColumn("bucket", reach),
+        risks.select(*assessing).distinct().withColumn("bucket", bucket("assessment_date")),
+        "finding_id",
+        "bucket",
+    ).where(f"(is_new OR is_new_risk) AND datediff(assessment_date, opened_date) BETWEEN 0 AND {EARLY_DAYS}")
+    links = join_copies(join_on(findings, days, *opening), risks, *assessing)
+    return expand_copies(links.select(*_FINDING_SIDE, *_RISK_SIDE[1:], COPIES))

@@ -19,7 +19,7 @@ from auditlake.plans.risk_report import entity_findings, entity_ids
 from auditlake.plans.silver import silver_findings
 from auditlake.sources.schemas import UPDATE_SCHEMA
 from auditlake.sources.scratch import materialise
-from auditlake.sources.tables import AppendTable, KeyedTable
+from auditlake.sources.tables import KeyedLog, KeyedTable
 from auditlake.streaming.base import StreamingJob
 
 
@@ -54,13 +54,13 @@ class AmberAlerts(StreamingJob):
     """Add to ``alerts`` each update that shows an Amber finding overdue on the day it was made.
 
     An update alerts every registered entity of its audit, and does so once however late it is
-    delivered again. For that, the ids of the alerting updates alone are kept as state.
+    delivered again. For that, it is looked up among the stored alerts, and the stream keeps no state.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, register: Register) -> None:
         super().__init__(spark, inbox, folder)
         self.register = register
-        self.alerts = AppendTable(spark, f"{folder}/alerts")
+        self.alerts = KeyedLog(spark, f"{folder}/alerts", ["update_id"])
 
     def _stream(self) -> DataFrame:
         day = F.to_date("changed_at")
@@ -70,13 +70,15 @@ class AmberAlerts(StreamingJob):
             .where("is_overdue")
             .withColumn("days_overdue", days_between("due_date", day))
             .select("update_id", "audit_id", "finding_id", "changed_at", "finding_severity", "days_overdue")
-            .dropDuplicates(["update_id"])
         )
 
     def _store(self, delivery: DataFrame, number: int) -> None:
         known = entity_ids(self.register.entities)
         audits = join_on(self.register.audits, known, "entity_id", how="semi")
-        alerts = entity_findings(materialise(delivery, self.spark), audits).select(
+        updates = materialise(delivery.dropDuplicates(["update_id"]), self.spark)
+        if self.alerts.parts(until=number - 1):
+            updates = updates.join(self.alerts.history(number - 1, near=updates), "update_id", "anti")
+        alerts = entity_findings(updates, audits).select(
             "update_id", "entity_id", "finding_id", "changed_at", "finding_severity", "days_overdue"
         )
         self.alerts.append(number, alerts)
@@ -92,7 +94,7 @@ class RagEscalations(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
-        self.colours = AppendTable(spark, f"{folder}/colours")
+        self.colours = KeyedLog(spark, f"{folder}/colours", ["finding_id"])
         self.escalations = KeyedTable(spark, f"{folder}/escalations", ["finding_id"])
 
     def _stream(self) -> DataFrame:
@@ -101,5 +103,5 @@ class RagEscalations(StreamingJob):
     def _store(self, delivery: DataFrame, number: int) -> None:
         self.colours.append(number, delivery)
         touched = self.colours.read([number]).select("finding_id").distinct()
-        histories = materialise(join_on(self.colours.read().distinct(), touched, "finding_id", how="semi"))
+        histories = materialise(join_on(self.colours.history(near=touched), touched, "finding_id", how="semi"))
         self.escalations.replace(rag_escalations(histories), touched)

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.analytics import queries as analytics
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import join_on, likely_matches
 from auditlake.plans import queries as plans
 from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import entity_risk_evolution
+from auditlake.quality.master_data import latest_values, latest_versions
+from auditlake.streaming.risks import early_links
 from tests.registers import rows_of, worked_example, write_register
 
 # Makes small tables look large: nothing is broadcast, and a few kilobytes count as skew.
@@ -56,6 +58,40 @@ def test_gold_plans_have_no_step_that_one_task_must_hold(spark, worked_folder, c
         assert step not in plan
 
 
+@pytest.mark.parametrize("report, shuffles", [(amber_findings, 12), (entity_risk_evolution, 14)])
+def test_gold_plans_keep_their_shuffles_few(spark, worked_folder, configure, report, shuffles):
+    configure(LARGE_TABLES)
+    assert plan_of(report(Register.from_bronze(spark, worked_folder)), "simple").count("Exchange") <= shuffles
+
+
+def test_latest_values_shuffle_descriptions_only_for_disputed_findings(spark, awkward_folder):
+    findings, columns = Register.from_bronze(spark, awkward_folder).findings, ("audit_id", "closed_date")
+    latest = latest_values(findings, *columns)
+    assert rows_of(latest) == rows_of(latest_versions(findings), "finding_id", *columns)
+    assert "getbit" in plan_of(latest)
+
+
+def test_a_key_filter_loses_no_match_and_passes_few_others(spark):
+    passed = likely_matches(spark.range(100_000), spark.range(0, 100_000, 50), "id")
+    assert passed.where("id % 50 = 0").count() == 2000 and passed.count() < 6000
+
+
+def test_a_busy_finding_is_not_paired_with_all_of_its_scores(spark):
+    rows = spark.range(400_000).selectExpr(
+        "id % 2 = 0 AS is_finding",
+        "'FN1' AS finding_id",
+        "string(id) AS finding_severity",
+        "IF(id = 0, DATE '2020-01-01', DATE '2024-01-10') AS opened_date",
+        "string(id) AS finding_risk_id",
+        "'R1' AS risk_id",
+        "9D AS risk_score",
+        "IF(id = 1, DATE '2020-01-31', DATE '2024-01-09') AS assessment_date",
+        "true AS is_new",
+        "150L AS copies",
+    )
+    assert rows_of(early_links(rows).groupBy("finding_risk_id").count()) == [("1", 150 * 150)]
+
+
 def test_the_risk_report_cleans_the_findings_only_once(spark, worked_folder):
     report = entity_risk_evolution(Register.from_bronze(spark, worked_folder))
     report.collect()

@@ -13,10 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from auditlake.analytics import trends
-from auditlake.plans.register import Register
+from auditlake.plans import build
+from auditlake.plans.register import MixedDatesError, Register
+from auditlake.plans.risk_report import RISK_REPORT
 from auditlake.sources.files import exists, write_parquet
 from auditlake.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from auditlake.sources.tables import AppendTable, KeyedTable
+from auditlake.sources.tables import AppendTable, KeyedLog, KeyedTable
 from auditlake.sources.warehouse import Warehouse
 from tests.registers import AS_OF, frame, rows_of
 
@@ -38,6 +40,56 @@ def test_a_named_table_is_replaced_in_full_and_found_by_a_new_catalog(spark, tmp
         later.scan_table("absent")
 
 
+def test_a_failed_rebuild_leaves_the_published_table_readable(spark, tmp_path, pairs):
+    warehouse = Warehouse(spark, str(tmp_path), "rebuilt")
+    warehouse.materialize_table(pairs(("a", 1)), "pairs")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        warehouse.materialize_table(spark.range(8).coalesce(1).selectExpr("1 / id AS ratio"), "pairs")
+    assert rows_of(spark.table("rebuilt.pairs")) == rows_of(warehouse.scan_table("pairs")) == [("a", 1)]
+    assert rows_of(warehouse.materialize_table(spark.range(1), "pairs")) == [(0,)]
+
+
+def test_two_roots_can_neither_read_nor_replace_each_others_tables(spark, tmp_path, pairs):
+    one, other = (Warehouse(spark, str(tmp_path / root), "shared_name") for root in ("one", "other"))
+    one.materialize_table(pairs(("a", 1)), "pairs")
+    with pytest.raises(FileExistsError, match="another database"):
+        other.materialize_table(pairs(("b", 2)), "pairs")
+    Warehouse(spark, other.root, "own_name").materialize_table(pairs(("b", 2)), "pairs")
+    with pytest.raises(FileExistsError, match="another database"):
+        other.scan_table("pairs")
+    assert rows_of(one.scan_table("pairs")) == [("a", 1)]
+
+
+def test_gold_alone_is_rebuilt_for_the_date_of_silver(spark, worked_folder):
+    warehouse = Warehouse.temporary(spark)
+    build.build_silver(worked_folder, warehouse, AS_OF)
+    with pytest.raises(MixedDatesError):
+        build.build_gold(warehouse, date(2025, 6, 30))
+    report = build.build_gold(warehouse, reports=[RISK_REPORT])[RISK_REPORT]
+    assert set(rows_of(report, "reporting_date")) == {(AS_OF,)}
+
+
+def test_a_lookup_of_one_key_opens_a_small_share_of_a_snapshot(spark, tmp_path, pairs, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.snapshot(pairs(*[(str(number), number) for number in range(2000)]))
+    configure({"spark.sql.shuffle.partitions": "8"})
+    nearby = KeyedTable(spark, str(tmp_path), ["key"]).read(near=pairs(("7", 0)))
+    assert ("7", 7) in rows_of(nearby)
+    assert [rows.select(F.input_file_name()).distinct().count() for rows in (nearby, table.read())] == [1, 32]
+
+
+def test_a_log_of_fifty_parts_is_read_from_a_few_folders(spark, tmp_path, pairs):
+    log = KeyedLog(spark, str(tmp_path), ["key"])
+    for number in range(50):
+        log.append(2 * number, pairs((str(number % 3), number)))
+    assert rows_of(log.history(), "value") == [(number,) for number in range(50)]
+    assert rows_of(log.history(until=41), "value") == [(number,) for number in range(21)]
+    nearby = log.history(near=pairs(("1", 0)))
+    assert rows_of(nearby.where("key = '1'"), "value") == [(number,) for number in range(1, 50, 3)]
+    assert nearby.select(F.input_file_name()).distinct().count() <= 5
+
+
 def test_a_relative_warehouse_path_starts_from_the_working_directory(spark, tmp_path, pairs):
     Warehouse(spark, os.path.relpath(tmp_path), "relative").materialize_table(pairs(("a", 1)), "pairs")
     assert (tmp_path / "pairs").is_dir()
