@@ -97,7 +97,8 @@ def _bronze_copy(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame
 
 def require_finished(spark: SparkSession, bronze_dir: str, copies: Iterable[DataFrame]) -> None:
     """Refuse to go on if bronze copies hold a batch that isn't logged. Tables built then would mix loads."""
-    stamps = [copy.select("_batch_id", "_load_timestamp") for copy in copies if "_batch_id" in copy.columns]
+    stamp = ("_batch_id", "_load_timestamp")
+    stamps = [copy.select(*stamp) for copy in copies if set(stamp) <= set(copy.columns)]
     if not stamps:
         return
     batches = union_all(stamps).dropna().distinct().toDF("batch_id", "load_timestamp")
