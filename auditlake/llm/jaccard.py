@@ -34,7 +34,7 @@ from auditlake.llm.expressions import whole_text
 from auditlake.llm.hashing import LOWER_CASE, hash_pattern, hash_words, mix
 from auditlake.llm.tables import KEY, LAST_ID, doc_id, document_key, shuffle_partitions, stage, whole_row
 from auditlake.operators.graphs import connected_components
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import join_on, likely_matches
 
 LANE_TEXTS = 400
 #: The shingles in a lane, and in the index of one task.
@@ -157,7 +157,7 @@ def _texts_that_may_link(keyed: DataFrame, sketches: DataFrame, threshold: Fract
         .where("open")
         .drop("open", "own")
     )
-    texts = join_on(keyed.drop("doc_id"), suspects, *KEY).dropDuplicates(["variant", "digest"])
+    texts = likely_matches(keyed.drop("doc_id"), suspects, *KEY).dropDuplicates(list(KEY)).join(suspects, list(KEY))
     return stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
