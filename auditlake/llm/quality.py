@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import first_label
-from auditlake.llm.expressions import array_sum, computed_once, find_all, let, overlapping, record, whole_text
+from auditlake.llm.expressions import array_sum, computed_once, find_all, let, record, whole_text
 from auditlake.llm.tables import doc_id, stage, whole_row
 
 SAMPLE_ROWS = 400
@@ -34,24 +34,39 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(words: Column, size: int = 3) -> Column:
-    """The number of words in windows that occur twice or more. Sorting puts equal windows side by side."""
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key another element has too. Sorting must put equal keys side by side."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def beside_equal(ordered: Column) -> Column:
         def has_twin(item: Column, i: Column) -> Column:
-            return (item.window == F.get(ordered, i - 1).window) | (item.window == F.get(ordered, i + 1).window)
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), beside_equal)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+
+def _repeated_words(words: Column, size: int = 3) -> Column:
+    """The number of words in windows that occur twice or more.
+
+    Windows are first sorted as longs, a hash above their start. Only those that tie are compared by word.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(size)]
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(size)))
         return array_sum(fresh, lambda count: count)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, i: record(window=window, start=i)))
-        return F.when(_surplus(windows) > 0, let(let(ordered, repeated_starts), covered)).otherwise(0)
-
-    return let(overlapping(words, size), count)
+    starts = F.sequence(F.lit(0), F.size(words) - size)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    tied = F.transform(
+        _with_twins(hashed, lambda item: F.shiftright(item, 32)), lambda item: item.bitwiseAND(2**32 - 1).cast("int")
+    )
+    spelt = F.transform(tied, lambda start: record(window=F.concat_ws(" ", *window(start)), start=start))
+    repeated = F.sort_array(_with_twins(spelt, lambda item: item.window).start)
+    return F.when(F.size(words) > size, let(repeated, covered)).otherwise(0)
 
 
 #: What rules can ask about a document, each as a function of its text and its array of words.
