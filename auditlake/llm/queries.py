@@ -77,10 +77,10 @@ def export_tokens(documents: DataFrame, output: str | None = None, tokenizer_fil
     output = output or scratch_folder(spark, "tokens")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_files(documents, output, tokenizer_file, END_ID)
-    return read_token_files(spark, output, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, output, _with_crc32, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_crc32(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, bounds = flat_values(batch["ids"]).astype("<u4"), bounds_of(batch["ids"].value_lengths())
         checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)]
