@@ -70,7 +70,7 @@ class ScoreSum:
     def add_up(self, weight: ColumnOrName, where: Column | None = None) -> list[Column]:
         """The aggregates that fill both columns from rows that each stand for ``weight`` scores."""
         units, weight = score_units(), as_column(weight)
-        counts = F.isnotnull(units) if where is None else where & F.isnotnull(units)
+        counts = F.isnotnull("risk_score") if where is None else where & F.isnotnull("risk_score")
         return [
             F.sum(F.when(counts, units * weight)).alias(self.units),
             F.sum(F.when(counts, weight)).alias(self.count),
