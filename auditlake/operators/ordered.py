@@ -71,6 +71,24 @@ class OrderedGroups:
         """Add a struct of the next row's columns, null on a group's last row."""
         return self._with_neighbour(name, F.struct(*columns), 1)
 
+    def with_recent(self, name: str, count: int, *columns: ColumnOrName) -> OrderedGroups:
+        """Add an array with a struct of the columns for each of up to ``count`` previous rows, oldest first."""
+
+        def last(values: Column) -> Column:
+            return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+
+        value = F.struct(*columns)
+        rows = self.sliced.withColumn(name, F.collect_list(value).over(self._within_slice().rowsBetween(-count, -1)))
+        if self.is_cut is not None:
+            backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
+            tails = self.sliced.where(self.is_cut).withColumn("_from_end", F.row_number().over(backwards))
+            tail = F.sort_array(F.collect_list(F.struct("_from_end", value.alias("value"))), asc=False)["value"]
+            # No slice is empty, so that many slices hold enough rows.
+            earlier = F.flatten(F.collect_list("_summary").over(self._across_slices().rowsBetween(-count, -1)))
+            rows = replace(self, sliced=tails.where(F.col("_from_end") <= count))._carry(rows, tail, last(earlier))
+            rows = rows.withColumn(name, F.coalesce(last(F.concat("_carried", name)), name))
+        return replace(self, sliced=rows.drop("_carried"))
+
     def with_position(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 1."""
         return self.with_running_total(name, F.lit(1))

@@ -1,37 +1,73 @@
-"""Loads that were logged as a success but look wrong."""
+"""Logged loads that look wrong beside the recent history of their site and source."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.columns import all_labels
-from auditlake.functions.dates import days_between, safe_date
+from auditlake.operators.joins import union_all
+from auditlake.operators.ordered import OrderedGroups
 
+FLAGS = ("is_late", "is_repeated", "is_empty", "is_unusual_size")
+_MICROS_PER_SECOND = 1e6
+# A time as the load writes it. A plain cast would also take a date alone, padding or an offset.
+_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 
-def load_anomalies(log: DataFrame, history: int = 7, factor: float = 1.5) -> DataFrame:
-    """The log entries that came after a missed day, as a second run, or with an unusual size.
 
-    ``usual_rows`` is the median of the source's last ``history`` loads, the upper one for an even
-    number, so one bad delivery doesn't make the next look bad too. A size is unusual if it is zero
-    or differs from that by more than ``factor`` times. The log has one row per load and source
-    whatever the size of the data, so a source's history fits in one window.
+def load_anomalies(log: DataFrame, history: int = 15, least: int = 5) -> DataFrame:
+    """The loads that were late, repeated, empty or of an unusual size. Repeated log rows count once.
+
+    The loads of a ``site_id`` (null being one) and ``source`` go by time, then by batch id. What is
+    usual is the median over the last ``history`` of them, so one bad delivery doesn't make the next
+    look bad too; with fewer than ``least`` values, nothing is usual yet. A gap or size is flagged if it
+    is below half or above one and a half times the usual one. A load whose time can't be read is
+    nobody's history, and can only be flagged as empty.
+
+    The loads of a busy site are cut into slices, so that they needn't fit in one task.
     """
-    loads = Window.partitionBy("source").orderBy("load_timestamp", "batch_id")
-    day = safe_date("load_timestamp")
-    recent = F.sort_array(F.collect_list("rows_received").over(loads.rowsBetween(-history, -1)))
-    received, usual, gap = F.col("rows_received"), F.col("usual_rows"), F.col("days_since_load")
-    anomalies = {
-        "missed_days": gap > 1,
-        "second_run": gap == 0,
-        "empty": received == 0,
-        "shrunk": (received > 0) & (received * factor < usual),
-        "swollen": received > usual * factor,
-    }
-    return (
-        log.withColumns({"days_since_load": days_between(F.lag(day).over(loads), day), "recent": recent})
-        .withColumn("usual_rows", F.expr("get(recent, int(size(recent) / 2))"))
-        .withColumn("anomalies", all_labels(anomalies))
-        .where("anomalies != ''")
-        .drop("status", "recent")
+    written = F.col("load_timestamp")
+    time = F.when(written.rlike(_TIME_SHAPE), F.concat(written, F.lit("Z")).try_cast("timestamp"))
+    loads = log.select(
+        "site_id", "batch_id", "source", "load_timestamp", "rows_received", "status", F.unix_micros(time).alias("time")
+    )
+    order = ["time", "batch_id", "rows_received", "load_timestamp", "status"]
+    series = OrderedGroups.of(loads.where("time IS NOT NULL"), ["site_id", "source"], order).distinct()
+    # One more load than the history, since the oldest one's gap starts at the load before it.
+    timed = series.with_recent("recent", history + 1, "time", "rows_received").rows()
+    timed = timed.withColumn("times", F.reverse("recent.time"))
+    gaps = F.expr("transform(slice(times, 2, size(times)), (earlier, i) -> times[i] - earlier)")
+    sizes = F.slice(F.reverse("recent.rows_received"), 1, history)
+    timed = timed.select(
+        *loads.columns,
+        (F.col("time") - F.get("times", 0)).alias("gap"),
+        F.inline(F.array(F.struct(F.sort_array(gaps).alias("gaps"), F.sort_array(sizes).alias("sizes")))),
+    )
+    untimed = loads.where("time IS NULL AND rows_received = 0").distinct()
+
+    gap, size = _exact(F.col("gap")), _exact(F.col("rows_received"))
+    twice_gap, twice_size = _twice_median("gaps", least), _twice_median("sizes", least)
+    flags = (
+        4 * gap > 3 * twice_gap,
+        4 * gap < twice_gap,
+        size == 0,
+        (size != 0) & ((4 * size < twice_size) | (4 * size > 3 * twice_size)),
     )
+    judged = union_all([timed, untimed], fill_missing=True).select(
+        *loads.drop("status", "time").columns,
+        (F.col("gap") / _MICROS_PER_SECOND).alias("gap_seconds"),
+        (twice_gap.cast("double") / (2 * _MICROS_PER_SECOND)).alias("usual_gap_seconds"),
+        (twice_size.cast("double") / 2).alias("usual_rows"),
+        *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in zip(FLAGS, flags)],
+    )
+    return judged.where(" OR ".join(FLAGS))
+
+
+def _twice_median(ordered: str, least: int) -> Column:
+    """Twice the median of a sorted array, which is a whole number and so compares exactly."""
+    count = F.size(ordered)
+    lower, upper = (_exact(F.get(ordered, F.shiftright(place, 1))) for place in (count - 1, count))
+    return F.when(count >= least, lower + upper)
+
+
+def _exact(number: Column) -> Column:
+    return number.cast("decimal(20,0)")

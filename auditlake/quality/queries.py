@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.plans.register import YEAR_END, Register
 from auditlake.quality import findings, keys, loads, master_data, profiles
-from auditlake.sources.folders import read_source, read_sources, table_path
-from auditlake.sources.load_log import LOAD_LOG, read_load_log
+from auditlake.sources.folders import read_source, read_sources
+from auditlake.sources.load_log import read_all_load_logs
 from auditlake.sources.warehouse import Warehouse
 
 
@@ -86,5 +86,5 @@ def duplicate_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The logged loads that were late, repeated, empty or of an unusual size."""
-    return loads.load_anomalies(read_load_log(spark, table_path(folder, LOAD_LOG)))
+    """The logged loads of all sites that were late, repeated, empty or of an unusual size."""
+    return loads.load_anomalies(read_all_load_logs(spark, folder))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.sources.files import exists, literal_table, scan_parquet
+from auditlake.sources.folders import table_path
 from auditlake.sources.lineage import Batch
-from auditlake.sources.schemas import LOAD_LOG_SCHEMA
+from auditlake.sources.schemas import LOAD_LOG_SCHEMA, SITE_LOAD_LOG_SCHEMA
 
 LOAD_LOG = "load_log"
+SITE_LOAD_LOG = "site_load_log"
 
 
 def load_log_entry(rows: DataFrame, source: str, batch: Batch) -> DataFrame:
@@ -33,3 +35,12 @@ def read_load_log(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
         return literal_table(spark, [], LOAD_LOG_SCHEMA)
     return scan_parquet(spark, path, schema=LOAD_LOG_SCHEMA).select(*LOAD_LOG_SCHEMA.names)
+
+
+def read_all_load_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """A register folder's own log, with a null ``site_id``, and any logs gathered from other sites."""
+    own = read_load_log(spark, table_path(folder, LOAD_LOG)).selectExpr("bigint(NULL) AS site_id", "*")
+    gathered = table_path(folder, SITE_LOAD_LOG)
+    if not exists(spark, gathered):
+        return own
+    return own.unionByName(scan_parquet(spark, gathered, schema=SITE_LOAD_LOG_SCHEMA).select(*own.columns))

@@ -68,3 +68,6 @@ LOAD_LOG_SCHEMA = StructType(
         StructField("status", StringType()),
     ]
 )
+
+# The load logs gathered from other sites that run the same load.
+SITE_LOAD_LOG_SCHEMA = StructType([StructField("site_id", LongType()), *LOAD_LOG_SCHEMA])

@@ -23,6 +23,7 @@ SCHEMAS = {
     "finding_updates": schemas.UPDATE_SCHEMA,
     "finding_csv_records": schemas.RECORD_SCHEMA,
     "load_log": schemas.LOAD_LOG_SCHEMA,
+    "site_load_log": schemas.SITE_LOAD_LOG_SCHEMA,
 }
 
 Tables = dict[str, list[dict]]
@@ -229,6 +230,11 @@ def awkward_register(seed: int = 0) -> Tables:
             for number, (day, size) in enumerate(loads)
         ],
     )
+    tables["site_load_log"] = [
+        load | {"site_id": site, "load_timestamp": load["load_timestamp"] + draw.choice(endings)}
+        for site, endings in {None: [""], 1: ["", ".5", ".000001"], 2: ["", "", "", "Z", " ", ".1234567"]}.items()
+        for load in tables["load_log"]
+    ] * 2
     return tables
 
 

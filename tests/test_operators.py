@@ -177,3 +177,12 @@ def test_shared_holders_do_not_depend_on_the_blocks(spark, blocks):
     actual = shared_holders(frame(spark, "holder string, item string", rows), 3, **blocks)
     expected = sorted((*pair, count) for pair, count in pairs.items() if count >= 3)
     assert rows_of(actual, "item_a", "item_b", "shared") == expected
+
+
+@pytest.mark.parametrize("count", [1, 50])
+def test_recent_rows_reach_back_over_several_slices(spark, count):
+    rows = frame(spark, "key string, n int", [(None if n % 10 else f"small-{n % 70}", n) for n in range(500)])
+    groups = OrderedGroups.of(rows, ["key"], ["n"])
+    assert groups.is_cut is not None
+    plain = F.collect_list(F.struct("n")).over(Window.partitionBy("key").orderBy("n").rowsBetween(-count, -1))
+    assert rows_of(groups.with_recent("recent", count, "n").rows()) == rows_of(rows.withColumn("recent", plain))
