@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.analytics import (
+    attribution,
     auditors,
     audits,
     networks,
@@ -127,6 +128,11 @@ def risk_trend_backfill(spark: SparkSession, folder: str, as_of: date = YEAR_END
     return trends.store_trend_history(history, Warehouse.temporary(spark))
 
 
+def risk_change_drivers(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+    """Each entity's three-month change in score, split among its new, reassessed and dropped risks."""
+    return attribution.change_by_risk(Register.from_bronze(spark, folder, as_of).assessments, as_of)
+
+
 def top_deteriorating_entities(
     spark: SparkSession, folder: str, as_of: date = YEAR_END
 ) -> DataFrame:
