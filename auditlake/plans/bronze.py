@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.concurrency import run_together
-from auditlake.functions.columns import first_label
+from auditlake.functions.columns import first_label, total
 from auditlake.functions.records import field_count, is_well_formed, parse_record
 from auditlake.operators.joins import union_all
 from auditlake.operators.ordered import OrderedGroups
-from auditlake.sources.csv_files import numbered_records
-from auditlake.sources.files import exists, is_complete, scan_parquet, write_parquet
+from auditlake.sources.csv_files import CsvLayout, detected_layouts, numbered_records
+from auditlake.sources.files import exists, is_complete, literal_table, scan_parquet, write_parquet
 from auditlake.sources.folders import table_path
-from auditlake.sources.lineage import ROW_NUMBER, Batch, stamp_lineage
+from auditlake.sources.lineage import ROW_NUMBER, Batch, number_parquet_rows, stamp_lineage
 from auditlake.sources.load_log import LOAD_LOG, append_load_log, load_log_entry, read_load_log
 from auditlake.sources.schemas import (
     FINDING_COLUMNS,
@@ -33,10 +33,26 @@ class UnfinishedLoadError(RuntimeError):
     """Bronze holds rows of a batch that was never logged."""
 
 
+def _csv_extract(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    return numbered_records(spark, [path], required)
+
+
+def _parquet_extract(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    scan = scan_parquet(spark, path)
+    if missing := [name for name in required if name not in scan.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+    texts = [F.col(f"`{name}`").cast("string") for name in scan.columns if name != ROW_NUMBER]
+    return number_parquet_rows(scan).select(*texts, ROW_NUMBER)
+
+
+#: The formats that extracts may come in, each with the function that reads one as numbered rows of text.
+EXTRACT_FORMATS = {"csv": _csv_extract, "parquet": _parquet_extract}
+
+
 def ingest(
-    spark: SparkSession, raw_dir: str, bronze_dir: str, batch: Batch | None = None
+    spark: SparkSession, raw_dir: str, bronze_dir: str, batch: Batch | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Land ``<raw_dir>/<source>.csv`` for all six sources as one batch, and return its log entries.
+    """Land ``<raw_dir>/<source>.<file_format>`` for all six sources as one batch, and return its log entries.
 
     A batch is logged only after all of its sources have landed. To recover from a failure, run the
     same batch again: it lands what is missing. Running a logged batch again changes nothing.
@@ -46,7 +62,7 @@ def ingest(
     of_this_batch = F.col("batch_id") == batch.batch_id
     if read_load_log(spark, log_path).where(of_this_batch).isEmpty():
         logger.info("Loading batch %s of %s", batch.batch_id, batch.load_timestamp)
-        land_sources(spark, raw_dir, bronze_dir, batch)
+        land_sources(spark, raw_dir, bronze_dir, batch, file_format=file_format)
         entries = [
             load_log_entry(_bronze_copy(spark, bronze_dir, source), source, batch)
             for source in SOURCES
@@ -62,17 +78,18 @@ def land_sources(
     bronze_dir: str,
     batch: Batch,
     sources: Sequence[str] = SOURCES,
+    file_format: str = "csv",
 ) -> None:
     """Replace the bronze copies of the sources that don't hold this batch yet.
 
     Nothing is written unless every extract is there, has the source's columns and closes its quotes.
     """
-    paths = {source: f"{raw_dir}/{source}.csv" for source in sources}
+    paths = {source: f"{raw_dir}/{source}.{file_format}" for source in sources}
     if missing := [path for path in paths.values() if not exists(spark, path)]:
         raise FileNotFoundError(f"Missing extracts: {', '.join(missing)}")
     extracts = run_together(
         spark,
-        lambda source: numbered_records(spark, [paths[source]], SOURCE_COLUMNS[source]),
+        lambda source: EXTRACT_FORMATS[file_format](spark, paths[source], SOURCE_COLUMNS[source]),
         [source for source in sources if not _holds_batch(spark, bronze_dir, source, batch)],
     )
 
@@ -95,6 +112,11 @@ def _bronze_copy(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame
     return scan_parquet(spark, table_path(bronze_dir, source), schema=schema.add(ROW_NUMBER, "long"))
 
 
+def landed_layouts(spark: SparkSession, bronze_dir: str, source: str) -> list[CsvLayout]:
+    """The delimiters, line endings and column orders that :func:`ingest` found in a source's CSV files."""
+    return detected_layouts(scan_parquet(spark, table_path(bronze_dir, source)))
+
+
 def require_finished(spark: SparkSession, bronze_dir: str, copies: Iterable[DataFrame]) -> None:
     """Refuse to go on if bronze copies hold a batch that isn't logged. Tables built then would mix loads."""
     stamp = ("_batch_id", "_load_timestamp")
@@ -145,6 +167,37 @@ def control_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
+def column_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Control totals for each source column, which show fields that landed under the wrong name.
+
+    ``filled`` counts the non-null values. ``distinct_values`` and ``text_chars`` are null for dates and
+    scores, which senders may spell in several ways. An empty source gives zeros.
+    """
+    keys = ["source", "column_name"]
+    columns = [(source, name) for source in SOURCES for name in SOURCE_COLUMNS[source]]
+    texts = {name for _, name in columns if column_kind(name) in ("id", "text")}
+
+    def cells(source: str) -> DataFrame:
+        names = SOURCE_COLUMNS[source]
+        # Of a date or score, only its presence is shuffled.
+        values = [name if name in texts else f"left({name}, 0) AS {name}" for name in names]
+        copy = _bronze_copy(spark, bronze_dir, source).selectExpr(f"'{source}' AS source", *values)
+        return copy.unpivot("source", list(names), "column_name", "value")
+
+    counts = union_all(map(cells, SOURCES)).groupBy(*keys, "value").count()
+    is_text = F.col("column_name").isin(*texts)
+    return (
+        union_all([counts, literal_table(spark, columns, text_schema(keys))], fill_missing=True)
+        .groupBy(*keys)
+        .agg(
+            total("count").alias("bronze_rows"),
+            total("count", F.isnotnull("value")).alias("filled"),
+            F.when(is_text, F.count("value")).alias("distinct_values"),
+            F.when(is_text, total(F.length("value") * F.col("count"))).alias("text_chars"),
+        )
+    )
+
+
 def reconcile_log(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The load log with bronze's control totals beside each entry: zeros for a replaced batch.
 

@@ -9,10 +9,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.sources.scratch import materialise
+
 ROW_NUMBER = "_source_row_num"
 LINEAGE_COLUMNS = ("_source_file", "_load_timestamp", "_batch_id", ROW_NUMBER)
 SPLIT_COLUMNS = ("_path", "_split_start")
 READ_ORDER = "_read_order"
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,21 @@ def stamp_lineage(rows: DataFrame, source: str, batch: Batch) -> DataFrame:
     return stamped.select(*[f"`{name}`" for name in rows.columns if name not in lineage], *lineage)
 
 
+def number_parquet_rows(scan: DataFrame) -> DataFrame:
+    """Number the rows of a Parquet scan 1..N in file order, with the files going by name.
+
+    A row's place in its file is stored with it, so only one count per file is added up, and a rerun
+    task numbers alike however the files are split.
+    """
+    rows = scan.selectExpr("*", "_metadata.file_path AS _path", f"_metadata.row_index AS {READ_ORDER}")
+    sizes = rows.groupBy("_path").count()
+    offsets = materialise(sizes.selectExpr("_path", "sum(count) OVER (ORDER BY _path) - count AS _offset"))
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = rows.join(offsets, "_path").withColumn(ROW_NUMBER, F.col("_offset") + F.col(READ_ORDER) + 1)
+    return numbered.drop("_path", "_offset", READ_ORDER)
+
+
 def in_read_order(scan: DataFrame) -> DataFrame:
     """Add to a file scan each row's file and split, and a counter that rises by one along each task.
 

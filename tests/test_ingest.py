@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from auditlake.cli import main
 from auditlake.plans import bronze, build
+from auditlake.sources.csv_files import CsvLayout
 from auditlake.sources.folders import table_path
 from auditlake.sources.lineage import LINEAGE_COLUMNS, Batch
 from auditlake.sources.schemas import SOURCE_COLUMNS, SOURCES
@@ -103,3 +104,20 @@ def test_an_unclosed_quote_stops_the_load_before_any_write(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="auditors.csv has an unclosed quote"):
         bronze.ingest(spark, raw, str(tmp_path / "bronze"))
     assert not (tmp_path / "bronze").exists()
+
+
+def test_bronze_remembers_the_dialects_of_its_files(spark, tmp_path):
+    raw, folder = write_extracts(tmp_path / "raw", {}), str(tmp_path / "bronze")
+    columns = SOURCE_COLUMNS["auditors"][::-1]
+    staff = [{"auditor_id": "U1", "team": "a;b\nc"}, {"auditor_id": "U1"}]
+    write_extract(Path(raw) / "auditors.csv", columns, staff, delimiter=";", lineterminator="\r\n")
+    bronze.ingest(spark, raw, folder, MONDAY)
+
+    assert bronze.landed_layouts(spark, folder, "auditors") == [CsvLayout(columns, ";", "\r\n")]
+    assert bronze.landed_layouts(spark, folder, "audits") == [CsvLayout(SOURCE_COLUMNS["audits"])]
+    assert {
+        ("auditors", "auditor_id", 2, 2, 1, 4),
+        ("auditors", "team", 2, 1, 1, 5),
+        ("auditors", "email", 2, 0, 0, 0),
+        ("audits", "created_date", 0, 0, None, None),
+    } <= set(rows_of(bronze.column_totals(spark, folder)))
