@@ -16,7 +16,7 @@ from auditlake.changes.reports import AmberReport, FindingCounts, RiskReport
 from auditlake.changes.store import FindingsStore
 from auditlake.functions.dates import reporting_date
 from auditlake.learning import queries as learning
-from auditlake.plans import bronze, build, dashboard, steps
+from auditlake.plans import bronze, build, dashboard, evidence, steps
 from auditlake.plans import queries as plans
 from auditlake.plans.register import MixedDatesError, Register
 from auditlake.plans.risk_report import RISK_REPORT
@@ -44,13 +44,14 @@ OPTIONS = {
     "name": {"help": "the query; see the list command"},
     "job": {"choices": list(STREAMS), "help": "the streaming job"},
     "--raw": {"required": True, "help": "folder with the six <source>.csv extracts"},
+    "--format": {"choices": list(bronze.EXTRACT_FORMATS), "default": "csv", "help": "the extracts' format and suffix"},
     "--bronze": {"required": True, "help": "register folder with the bronze copies and load log"},
     "--warehouse": {"required": True, "help": "folder with the silver and gold tables"},
     "--database": {"default": DEFAULT_DATABASE, "help": "catalog database of those tables"},
     "--as-of": {"type": date.fromisoformat, "help": "reporting date (default: today in UTC, or silver's)"},
     "--batch-id": {"help": "id of the batch (default: a new one)"},
     "--load-timestamp": {"help": "time of the batch; give both to resume a load that failed"},
-    "--layer": {"choices": ["silver", "gold"], "help": "rebuild this layer alone"},
+    "--layer": {"choices": build.LAYERS, "help": "rebuild this layer alone"},
     "--business-unit": {"action": "append", "default": [], "help": "may be given several times"},
     "--region": {"action": "append", "default": [], "help": "may be given several times"},
     "--no-business-unit": {**_SELECT_NULL, "dest": "business_unit"},
@@ -93,9 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     tables = ["--warehouse", "--database"]
     arrivals = ["--inbox", "--folder", "--interval"]
     commands = {
-        "ingest": (_ingest, load),
+        "ingest": (_ingest, [*load, "--format"]),
         "build": (_build, ["--bronze", *tables, "--as-of", "--layer"]),
         "refresh": (_refresh, [*load, *tables, "--as-of"]),
+        "trace": (_trace, ["--bronze", *tables, "--as-of"]),
         "dashboard": (_dashboard, [*tables, "--business-unit", "--no-business-unit", "--region", "--no-region"]),
         "query": (_query, ["name", "--bronze", "--as-of", "--output"]),
         "list": (_list, []),
@@ -114,20 +116,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    """Land the CSV extracts as bronze Parquet, and log the load."""
-    bronze.ingest(_session(), args.raw, args.bronze, _batch(args)).show(truncate=False)
+    """Land the extracts as bronze Parquet, and log the load."""
+    bronze.ingest(_session(), args.raw, args.bronze, _batch(args), args.format).show(truncate=False)
 
 
 def _build(args: argparse.Namespace) -> None:
     """Rebuild the silver and gold tables from bronze."""
     warehouse = _warehouse(args)
-    if args.layer != "gold":
-        build.build_silver(args.bronze, warehouse, reporting_date(args.as_of))
+    outcomes = build.rebuild(args.bronze, warehouse, args.as_of, [args.layer] if args.layer else build.LAYERS)
+    if faults := [f"{name} {status}: {reason}" for name, (status, reason) in outcomes.items() if status != "built"]:
+        raise SystemExit("\n".join(faults))
     if args.layer != "silver":
-        build.build_gold(warehouse, args.as_of)
         build.table_summary(warehouse).show(truncate=False)
 
 
+def _trace(args: argparse.Namespace) -> None:
+    """Store the bronze rows behind every finding and entity in the reports, and show their numbers."""
+    trace = evidence.store_report_lineage(args.bronze, _warehouse(args), reporting_date(args.as_of))
+    trace.groupBy("report", "_source_file").count().orderBy("report", "_source_file").show(truncate=False)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Ingest and build, and show the headline figures of the largest units and regions."""
     figures = build.full_refresh(args.raw, args.bronze, _warehouse(args), args.as_of, _batch(args))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,29 @@ from auditlake.sources.warehouse import Warehouse
 
 GOLD_REPORTS = {AMBER_REPORT: amber_findings, RISK_REPORT: entity_risk_evolution}
 TABLES = (*(f"silver_{source}" for source in SOURCES), *GOLD_REPORTS)
+LAYERS = ("silver", "gold")
+#: The sources whose silver tables each report reads.
+REPORT_SOURCES = {
+    AMBER_REPORT: ("findings", "finding_risks", "audits", "auditable_entities", "auditors"),
+    RISK_REPORT: ("findings", "finding_risks", "audit_risks", "audits", "auditable_entities"),
+}
+
+# The control figures of a table: the column that each needs, its aggregate and its type.
+_CONTROL_FIGURES = {
+    "days_open_sum": ("days_open", "coalesce(sum(days_open), 0)", "bigint"),
+    "overdue_rows": ("is_overdue", "count_if(is_overdue)", "bigint"),
+    "deteriorating": ("risk_trend_direction", "count_if(risk_trend_direction = 'Deteriorating')", "bigint"),
+    "reporting_date": ("reporting_date", "max(reporting_date)", "date"),
+}
+
+logger = logging.getLogger(__name__)
+
+
+class Outcome(NamedTuple):
+    """What a rebuild did with a table: ``built``, or else ``failed`` or ``skipped`` and why."""
+
+    status: str
+    reason: str = ""
 
 
 def full_refresh(
@@ -46,6 +73,43 @@ def full_refresh(
     return headline_figures(warehouse)
 
 
+def rebuild(
+    bronze_dir: str, warehouse: Warehouse, as_of: date | None = None, layers: Sequence[str] = LAYERS
+) -> dict[str, Outcome]:
+    """Rebuild all that can be rebuilt of some layers, and return each table's outcome by name.
+
+    A table whose write fails keeps its published rows, and so do the reports that read it: they are
+    skipped. Running again is all that recovery takes. Without an ``as_of``, silver is aged to today in
+    UTC; gold always takes the date of the stored silver layer.
+    """
+    outcomes: dict[str, Outcome] = {}
+
+    def attempt(build: Callable[[str], object], names: Iterable[str]) -> None:
+        def outcome(name: str) -> Outcome:
+            try:
+                build(name)
+            except (PySparkException, Py4JJavaError, OSError) as error:
+                reason = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+                logger.error("Rebuilding %s failed: %s", name, reason)
+                return Outcome("failed", reason)
+            return Outcome("built")
+
+        outcomes.update(run_together(warehouse.spark, outcome, names))
+
+    if "silver" in layers:
+        as_of, copies = reporting_date(as_of), _finished_copies(bronze_dir, warehouse, SOURCES)
+        sources = {f"silver_{source}": source for source in SOURCES}
+        attempt(lambda name: _store_silver(sources[name], copies[sources[name]], warehouse, as_of), sources)
+    if "gold" in layers:
+        failed = {name for name, outcome in outcomes.items() if outcome.status == "failed"}
+        for report, inputs in REPORT_SOURCES.items():
+            if missing := sorted(failed & {f"silver_{source}" for source in inputs}):
+                outcomes[report] = Outcome("skipped", f"It reads {', '.join(missing)}.")
+        ready = [report for report in GOLD_REPORTS if report not in outcomes]
+        attempt(lambda report: build_gold(warehouse, as_of, [report]), ready)
+    return outcomes
+
+
 def build_silver(
     bronze_dir: str, warehouse: Warehouse, as_of: date, sources: Sequence[str] = SOURCES
 ) -> dict[str, DataFrame]:
@@ -53,15 +117,20 @@ def build_silver(
 
     The copies may hold dates and scores as such or as text. Copies from an unfinished load are refused.
     """
+    copies = _finished_copies(bronze_dir, warehouse, sources)
+    return run_together(warehouse.spark, lambda name: _store_silver(name, copies[name], warehouse, as_of), sources)
+
+
+def _finished_copies(bronze_dir: str, warehouse: Warehouse, sources: Sequence[str]) -> dict[str, DataFrame]:
     spark = warehouse.spark
     copies = run_together(spark, lambda source: scan_parquet(spark, table_path(bronze_dir, source)), sources)
     require_finished(spark, bronze_dir, copies.values())
+    return copies
 
-    def build(source: str) -> DataFrame:
-        rows = silver_table(source, with_batch(copies[source], Batch.first(as_of)), as_of)
-        return warehouse.materialize_table(rows, f"silver_{source}", as_of)
 
-    return run_together(spark, build, sources)
+def _store_silver(source: str, copy: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
+    rows = silver_table(source, with_batch(copy, Batch.first(as_of)), as_of)
+    return warehouse.materialize_table(rows, f"silver_{source}", as_of)
 
 
 def build_gold(
@@ -95,6 +164,26 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     return union_all(map(summary, TABLES))
 
 
+def control_figures(warehouse: Warehouse) -> DataFrame:
+    """Each stored table's rows, and the figures that show which date it was built for.
+
+    A figure is null for the tables that lack its column.
+    """
+
+    def figures(name: str) -> DataFrame:
+        table = warehouse.scan_table(name)
+        return table.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            *[
+                f"CAST({aggregate if column in table.columns else 'NULL'} AS {kind}) AS {figure}"
+                for figure, (column, aggregate, kind) in _CONTROL_FIGURES.items()
+            ],
+        )
+
+    return union_all(map(figures, TABLES))
+
+
 def headline_figures(warehouse: Warehouse) -> DataFrame:
     """The totals of both stored reports for each business unit and region, null being one."""
     entities, *sums = kpi_aggregates()

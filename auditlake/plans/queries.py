@@ -96,16 +96,14 @@ def latest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_amber_findings(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The report of Amber findings, built from stored silver tables."""
-    sources = ("findings", "finding_risks", "audits", "auditable_entities", "auditors")
-    return _stored_gold(spark, folder, as_of, AMBER_REPORT, sources)
+    return _stored_gold(spark, folder, as_of, AMBER_REPORT, build.REPORT_SOURCES[AMBER_REPORT])
 
 
 def gold_entity_risk_evolution(
     spark: SparkSession, folder: str, as_of: date = YEAR_END
 ) -> DataFrame:
     """The report of each entity's risk over four look-back periods, built from stored silver tables."""
-    sources = ("findings", "finding_risks", "audit_risks", "audits", "auditable_entities")
-    return _stored_gold(spark, folder, as_of, RISK_REPORT, sources)
+    return _stored_gold(spark, folder, as_of, RISK_REPORT, build.REPORT_SOURCES[RISK_REPORT])
 
 
 def build_models(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
