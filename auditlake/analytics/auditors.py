@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import total
-from auditlake.operators.graphs import shortest_paths
+from auditlake.operators.graphs import shortest_paths, subtree_totals
 from auditlake.operators.joins import join_on, union_all
 from auditlake.plans.silver import require_not_null
 from auditlake.sources.scratch import materialise
 
+_WORK = ("audits_led", "overdue_findings")
+_TEAM_TOTALS = ("staff", *_WORK)
+
 
 def scorecard(auditors: DataFrame, audits: DataFrame, findings: DataFrame) -> DataFrame:
     """Each auditor's distinct audits led, entities audited and findings raised; zeros if none."""
@@ -79,49 +82,74 @@ def management_rollup(auditors: DataFrame, audits: DataFrame, findings: DataFram
     """Per manager: their staff at any depth, and those people's audits and overdue findings.
 
     People are known by name. Someone may have several managers, and reporting lines may loop.
+
+    Where a manager's staff form a tree and share no work, totals are simply added up the lines. Any other
+    manager is *tangled*: adding up could count something twice. Only those are paired with the people
+    below them, and a whole plain team then counts as one person.
     """
-    lines = auditors.where("auditor_name != '' AND manager != ''")
-    chains = shortest_paths(lines.selectExpr("auditor_name AS source", "manager AS target"))
+    lines = auditors.where("auditor_name != '' AND manager != '' AND auditor_name != manager")
+    lines = materialise(lines.selectExpr("auditor_name AS name", "manager").distinct())
+    own, shared = _own_and_shared_work(auditors, audits, findings)
+    people = _with_teams(lines, own, shared)
+
+    plain = people.where("NOT is_tangled").selectExpr(
+        "name AS manager", *[f"team.{name} - {name} AS {name}" for name in _TEAM_TOTALS], "team.height AS levels"
+    )
+    tangled = people.where("is_tangled").selectExpr("name AS manager")
+    chains = shortest_paths(join_on(lines, tangled, "manager", how="semi").toDF("source", "target"))
     chains = chains.toDF("name", "manager", "distance")
-    teams = chains.groupBy("manager").agg(
-        F.count("*").alias("staff"),
-        F.expr("count_if(distance = 1) AS direct_reports"),
-        F.max("distance").alias("levels"),
+    paired = join_on(chains, people, "name").selectExpr(
+        "manager",
+        *[f"IF(is_tangled, {name}, team.{name}) AS {name}" for name in _TEAM_TOTALS],
+        "distance + IF(is_tangled, 0, team.height) AS levels",
+    )
+    shared_once = _count_work(join_on(shared, chains, "name").select("manager", "kind", "item").distinct(), "manager")
+    direct = people.selectExpr("name AS manager", "direct_reports")
+    return (
+        union_all([plain, paired, shared_once, direct], fill_missing=True)
+        .groupBy("manager")
+        .agg(
+            *[total(name).alias(name) for name in ("staff", "direct_reports")],
+            F.max("levels").alias("levels"),
+            *[total(name).alias(name) for name in _WORK],
+        )
+        .where("direct_reports > 0")
     )
 
+
+def _own_and_shared_work(auditors: DataFrame, audits: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts of the audits and overdue findings that are one person's alone, and all others one by one."""
     names = auditors.selectExpr("auditor_id AS lead_auditor_id", "auditor_name AS name").distinct()
     led = audits.where("audit_id IS NOT NULL").select("audit_id", "lead_auditor_id").distinct()
     led = join_on(led, names.where("name != ''"), "lead_auditor_id").select("name", "audit_id").distinct()
     overdue = findings.where("is_overdue").select("finding_id", "audit_id").distinct()
-    overdue = join_on(overdue, led, "audit_id")
-    work = led.selectExpr("name", "'audit' AS kind", "audit_id AS item").union(
-        overdue.selectExpr("name", "'finding'", "finding_id").distinct()
-    )
-    kind = F.col("kind")
-    totals = (
-        _distinct_items_by_manager(materialise(work), chains)
-        .groupBy("manager")
-        .agg(
-            total("count", kind == "audit").alias("audits_led"),
-            total("count", kind == "finding").alias("overdue_findings"),
-        )
-    )
-    return teams.join(totals, "manager", "left").fillna(0)
+    overdue = join_on(overdue, led, "audit_id").selectExpr("name", "'overdue_findings'", "finding_id").distinct()
+    work = materialise(led.selectExpr("name", "'audits_led' AS kind", "audit_id AS item").union(overdue))
+    items = work.groupBy("kind", "item").agg(F.count("*").alias("people"), F.min("name").alias("name"))
+    shared = materialise(join_on(work, items.where("people > 1"), "kind", "item", how="semi"))
+    return _count_work(items.where("people = 1"), "name"), shared
 
 
-def _distinct_items_by_manager(work: DataFrame, chains: DataFrame) -> DataFrame:
-    """Counts by ``manager`` and ``kind`` that add up to the distinct items of the manager's staff.
+def _count_work(items: DataFrame, by: str) -> DataFrame:
+    return items.groupBy(by).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in _WORK])
 
-    Nearly every item belongs to one person, and those go up the chain as one count per person. Only
-    items that several people share go up one by one, so that a manager of both counts them once.
-    """
-    items = work.groupBy("kind", "item").agg(F.count("*").alias("people"), F.min("name").alias("name"))
-    sole = items.where("people = 1").groupBy("name", "kind").count()
-    shared = join_on(work, items.where("people > 1"), "kind", "item", how="semi")
-    shared = join_on(shared, chains, "name").groupBy("manager", "kind")
-    return union_all(
-        [
-            join_on(chains, sole, "name").select("manager", "kind", "count"),
-            shared.agg(F.count_distinct("item").alias("count")),
-        ]
+
+def _with_teams(lines: DataFrame, own: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each person's own figures, those of the ``team`` that they head, and whether they are tangled."""
+    parents = lines.groupBy("name").agg(F.expr("IF(count(*) = 1, min(manager), NULL) AS parent"))
+    forking = parents.where("parent IS NULL").select("name").union(shared.select("name")).distinct()
+    parts = [
+        parents,
+        own,
+        lines.selectExpr("manager AS name", "1L AS direct_reports"),
+        join_on(lines, forking, "name", how="semi").selectExpr("manager AS name", "1L AS forks"),
+    ]
+    sums = [total(name).alias(name) for name in (*_WORK, "direct_reports", "forks")]
+    people = union_all(parts, fill_missing=True).groupBy("name")
+    people = materialise(people.agg(F.max("parent").alias("parent"), F.expr("1L AS staff"), *sums))
+    teams = subtree_totals(people.withColumnRenamed("name", "node"), [*_TEAM_TOTALS, "forks"]).select(
+        F.col("node").alias("name"),
+        F.struct(*_TEAM_TOTALS, "height").alias("team"),
+        F.expr("on_cycle OR forks > 0 AS is_tangled"),
     )
+    return materialise(people.join(teams, "name"))

@@ -43,6 +43,28 @@ def chain_roots(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return union_all(finished).drop("done")
 
 
+def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Sum each ``node``'s ``amounts`` over itself and all below it, and give that tree's ``height``.
+
+    There is one row per node, and its ``parent`` is null or a node too. Nodes that are ``on_cycle`` head
+    no tree, and their figures mean nothing. In each step, every node hands what it has gathered to the
+    ancestor just out of its reach, which doubles the reach. So there is never more than a row per node.
+    """
+    state = materialise(nodes.selectExpr("node", "parent AS ancestor", *amounts, "0L AS height"))
+    gathered = [F.max("ancestor"), *map(F.sum, amounts), F.max("height")]
+    reach, waiting = 1, None
+    # Ever fewer nodes have anything left to receive, until only those on cycles do.
+    while (receivers := state.agg(F.count_distinct("ancestor")).first()[0]) not in (0, waiting):
+        senders = state.where("ancestor IS NOT NULL")
+        handed_up = senders.selectExpr("ancestor AS node", *amounts, f"height + {reach} AS height")
+        further = join_on(senders, senders.selectExpr("node AS ancestor", "ancestor AS next"), "ancestor")
+        parts = [further.selectExpr("node", "next AS ancestor"), state.drop("ancestor"), handed_up]
+        state = materialise(union_all(parts, fill_missing=True).groupBy("node").agg(*gathered).toDF(*state.columns))
+        reach, waiting = 2 * reach, receivers
+    cycles = state.selectExpr("ancestor AS node", "true AS on_cycle").distinct()
+    return join_on(state.drop("ancestor"), cycles, "node", how="left").fillna({"on_cycle": False})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges between ``a`` and ``b``, the least node of each ``node``'s component.
 
