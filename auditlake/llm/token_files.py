@@ -43,7 +43,7 @@ from auditlake.llm.batches import (
 )
 from auditlake.llm.expressions import whole_text
 from auditlake.llm.tables import doc_id, stage
-from auditlake.llm.tokenizing import BatchEncoder
+from auditlake.llm.tokenizing import shared_encoder
 from auditlake.operators.ordered import OrderedGroups
 from auditlake.sources.files import absolute, make_folder, matching_paths, scan_parquet
 from auditlake.sources.scratch import scratch_scope
@@ -141,7 +141,7 @@ def _encode(definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for chunk in text_chunks(batches, size=_ENCODE_BYTES):
-        encoder = encoder or BatchEncoder(definition.value)
+        encoder = encoder or shared_encoder(definition.value)
         ids, bounds = encoder.encode(chunk["text"])
         for a, b in pairwise([*run_starts(bounds[:-1] // CHUNK_BYTES), chunk.num_rows]):
             counts = np.diff(bounds[a : b + 1]) + 1

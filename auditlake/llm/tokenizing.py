@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from auditlake.llm.batches import binary_array, bounds_of, raw_bytes, run_starts
 
 #: Text given to the library at a time, since it needs over a hundred bytes of memory for each token.
 _CALL_BYTES = 1 << 13
+#: The text of recently used pieces whose ids an encoder remembers.
+RECENT_BYTES = 1 << 24
 # The first UTF-8 bytes of all white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_PIECES = pa.schema({"piece": pa.binary(), "ids": pa.large_list(pa.uint32())})
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level BPE never forms a token across the start of a space that is followed by a visible
-    character. Texts are therefore cut at such places, and each distinct piece of a batch is encoded
-    once. Tokenizers of any other kind see every text whole.
+    A byte-level BPE never forms a token across the start of a space or line break that is followed by a
+    visible character. Texts are therefore cut at such places, and only the distinct pieces that weren't
+    met recently are encoded. Tokenizers of any other kind see every text whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, recent_bytes: int = RECENT_BYTES) -> None:
+        self._recent_bytes = recent_bytes
+        self._recent = pa.RecordBatch.from_pylist([], _PIECES)
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -38,7 +45,7 @@ class BatchEncoder:
             and isinstance(model := tokenizer.model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and all(symbol in vocabulary for symbol in splitter.alphabet())
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+            and not any(token.lstrip or token.rstrip or {" ", "\n"} & set(token.content) for token in added.values())
         )
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -55,20 +62,31 @@ class BatchEncoder:
             return self._encode_each(texts.to_pylist())
         data, text_bounds = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & self._visible[data[1:]]
+        cuts[:-2] = _is_gap(data[:-1]) & self._visible[data[1:]]
         cuts[text_bounds[1:] - 1] = False
         cuts[text_bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_pieces(pieces.dictionary)
-        encoded = pa.LargeListArray.from_arrays(bounds, ids).take(pieces.indices)
+        encoded = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each distinct piece. These become the most recent, and the longest unused are forgotten."""
+        places = np.array(pc.index_in(pieces, value_set=self._recent["piece"]).fill_null(-1))
+        new = pieces.filter(places < 0)
+        ids, bounds = self._encode_pieces(new)
+        learnt = pa.record_batch([new, pa.LargeListArray.from_arrays(bounds, ids)], schema=_PIECES)
+        known = pa.concat_batches([self._recent, learnt])
+        places[places < 0] = np.arange(len(self._recent), len(known))
+        known = known.take(np.concatenate([places, np.delete(np.arange(len(known)), places)]))
+        self._recent = known[: np.searchsorted(raw_bytes(known["piece"])[1][1:], self._recent_bytes, "right")]
+        return known["ids"][: len(pieces)]
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces in one call, and tell their ids apart by the bytes that they spell."""
         data, bounds = raw_bytes(pieces)
         starts = bounds[:-1]
-        opens = (data[starts] == ord(" ")) & (np.diff(bounds) > 1) & self._visible[data.take(starts + 1, mode="clip")]
+        opens = _is_gap(data[starts]) & (np.diff(bounds) > 1) & self._visible[data.take(starts + 1, mode="clip")]
         calls = starts[run_starts(np.cumsum(~opens), starts // _CALL_BYTES)]
         ids, _ = self._encode_each([data[a:b].tobytes().decode() for a, b in pairwise([*calls, len(data)])])
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
@@ -77,3 +95,13 @@ class BatchEncoder:
         encode = self._tokenizer.encode_batch_fast
         ids = [np.array(encode([text], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), bounds_of([len(each) for each in ids])
+
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> BatchEncoder:
+    """The process's encoder, so that each task of a worker starts with the pieces that the last one met."""
+    return BatchEncoder(definition)

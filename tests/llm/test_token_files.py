@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from auditlake.llm import varbyte
 from auditlake.llm.queries import TOKENIZER_NAME, token_report
 from auditlake.llm.token_files import decode_shard, read_token_files, write_token_files
-from auditlake.llm.tokenizing import BatchEncoder
+from auditlake.llm.tokenizing import RECENT_BYTES, BatchEncoder
 from tests.llm.corpora import in_any_order, odd_rows, prose, text_of
 
 PIECES = [*"  a'7é😀.\n\t\xa0\u2003\x85\x1c", " the", "'s", "<|endoftext|>"]
@@ -43,8 +43,10 @@ def test_the_code_round_trips(sequences):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "word_bpe_49k.json"])
-def test_batches_get_the_ids_of_whole_texts(name):
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), BatchEncoder(Path(tokenizer_file(name)).read_text())
+@pytest.mark.parametrize("recent_bytes", [0, 40, RECENT_BYTES])
+def test_batches_get_the_ids_of_whole_texts(name, recent_bytes):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = BatchEncoder(Path(tokenizer_file(name)).read_text(), recent_bytes)
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=8))
