@@ -9,8 +9,10 @@ import pytest
 from auditlake.analytics import queries as analytics
 from auditlake.changes import queries as changes
 from auditlake.learning.entities import score_forecast
+from auditlake.plans import queries as plans
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import entity_risk_evolution
+from auditlake.quality import queries as quality
 from tests.registers import AS_OF, days_ago, frame, records, rows_of, update, write_register
 
 
@@ -115,3 +117,202 @@ def test_updates_made_at_the_same_time_go_by_their_id(spark, register):
     transitions = rows_of(changes.finding_status_transitions(spark, folder))
     assert transitions == [("Closed", "Open", 1, 1, 0.0), ("Open", "Closed", 1, 1, 24.0)]
     assert rows_of(changes.due_date_extensions(spark, folder)) == [("F", 2, 19, 1, date(2025, 1, 1), date(2025, 1, 20))]
+
+
+def assessed(rows, parent="audit_id"):
+    """Assessments from tuples of an audit or finding, a risk, a score and an age in days."""
+    dated = [(key, risk, str(score), days_ago(age)) for key, risk, score, age in rows]
+    return records(f"{parent} risk_id risk_score assessment_date", dated)
+
+
+def day(age):
+    return date.fromisoformat(days_ago(age))
+
+
+def changing_entities(amounts):
+    """Entities E0, E1 and so on of one unit, whose scores were 5 and have changed by these amounts."""
+    numbers = range(len(amounts))
+    now = [(f"AU{n}", "R1", 5 + change, 0) for n, change in enumerate(amounts)]
+    return {
+        "auditable_entities": records("entity_id business_unit", [(f"E{n}", "Risk") for n in numbers]),
+        "audits": records("audit_id entity_id", [(f"AU{n}", f"E{n}") for n in numbers]),
+        "audit_risks": assessed([*now, *((f"AU{n}", "R1", 5, 100) for n in numbers)]),
+    }
+
+
+def test_names_link_entities_through_chains_but_accents_part_them(spark, register):
+    names = [("E3", "Café-Nord"), ("E2", "CAFÉ NORD"), ("E2", "North"), ("E1", " north."), ("E4", "Cafe Nord")]
+    folder = register(auditable_entities=records("entity_id entity_name", [*names, ("E5", "?"), ("E6", "!")]))
+    assert rows_of(quality.duplicate_entity_groups(spark, folder)) == [
+        ("E1", "E1", 3), ("E2", "E1", 3), ("E3", "E1", 3), ("E4", "E4", 1), ("E5", "E5", 1), ("E6", "E6", 1),
+    ]
+
+
+def test_a_null_and_an_empty_text_make_versions_differ(spark, register):
+    staff = [("U1", None), ("U1", None), ("U2", None), ("U2", ""), ("U2", ""), ("U3", "a"), (None, "a"), (None, "a")]
+    report = quality.duplicate_key_report(spark, register(auditors=records("auditor_id team", staff)))
+    assert rows_of(report) == [("auditors", "U1", 2, 1, ""), ("auditors", "U2", 3, 2, "team")]
+
+
+def test_equal_dates_break_no_consistency_rule(spark, register):
+    starts = [("AU1", days_ago(10)), ("AU1", days_ago(5))]
+    findings = [
+        finding("edge", 10, 0, due_date=days_ago(10), finding_status="Closed"),
+        *[finding("early", 11, due_date=days_ago(12), finding_status="Closed")] * 2,
+        finding("future", -1, -1, finding_status="Open"),
+    ]
+    folder = register(audits=records("audit_id actual_start_date", starts), findings=findings)
+    assert rows_of(quality.finding_consistency_checks(spark, folder)) == [
+        ("early", "closed_without_date", 2), ("early", "due_before_opened", 2), ("early", "opened_before_audit", 2),
+        ("future", "closed_in_future", 1), ("future", "dated_but_open", 1), ("future", "opened_in_future", 1),
+    ]
+
+
+def test_a_rejected_newer_version_does_not_hide_a_valid_one(spark, register):
+    versions = [finding("F", 9, finding_title=title, updated_date=days_ago(5)) for title in ("B", "a", None)]
+    versions += [finding("F", 9, finding_title="z"), finding("F", 9, 10, finding_title="z", updated_date=days_ago(0))]
+    latest = quality.findings_latest_version(spark, register(findings=versions))
+    assert rows_of(latest, "finding_title", "source_rows") == [("a", 4)]
+
+
+def test_every_received_finding_is_accounted_for(spark, register):
+    findings = [
+        {"opened_date": "soon"},
+        finding("backwards", 1, 2),
+        finding("lost", 1, audit_id="au1"),
+        finding("unowned", 1, audit_id="AU2"),
+        finding("green", 1, 1),
+        *[finding("amber", 1, finding_rag_status=" a")] * 2,
+    ]
+    folder = register(
+        audits=records("audit_id entity_id", [("AU1", "E1"), ("AU1", "E1"), ("AU2", "E2")]),
+        findings=findings,
+        finding_risks=records("finding_id", [("backwards",), ("lost",), ("unheard of",)]),
+    )
+    assert rows_of(quality.findings_quarantine(spark, folder), "finding_id", "reasons") == [
+        (None, "missing_finding_id,missing_audit_id,unreadable_opened_date"), ("backwards", "closed_before_opened"),
+    ]
+    assert rows_of(quality.findings_reconciliation(spark, folder)) == [
+        ("no_audit", 1, 1), ("no_entity", 1, 1), ("not_amber", 1, 1), ("rejected", 2, 1), ("reported", 2, 1),
+    ]
+    assert rows_of(quality.orphan_references(spark, folder)) == [
+        ("audits.entity_id", "E2", "parent_missing", 1),
+        ("audits.lead_auditor_id", None, "null_key", 3),
+        ("finding_risks.finding_id", "backwards", "parent_rejected", 1),
+        ("finding_risks.finding_id", "unheard of", "parent_missing", 1),
+        ("findings.audit_id", None, "null_key", 1),
+        ("findings.audit_id", "au1", "parent_missing", 1),
+    ]
+
+
+def test_a_tie_between_names_of_a_risk_goes_to_the_least(spark, register):
+    rows = [("R1", "fraud", "IT"), ("R1", "Fraud", ""), ("R1", " ", ""), ("R1", "", None), ("R2", None, None)]
+    catalogue = quality.risk_catalogue(spark, register(audit_risks=records("risk_id risk_name risk_category", rows)))
+    assert rows_of(catalogue) == [("R1", "Fraud", "IT", 4, 2, 0.25, None, None), ("R2", None, None, 1, 0, 0, None, None)]
+
+
+def test_a_tab_makes_a_code_unknown_but_a_space_does_not(spark, register):
+    findings = [finding("F", 1, finding_status=status) for status in (" open ", "open\t", "OPEN\t", " ", None)]
+    unmapped = quality.unmapped_codes(spark, register(findings=findings)).where("code_column = 'finding_status'")
+    assert rows_of(unmapped.drop("code_column")) == [(None, 1, 1, 0.2), ("", 1, 1, 0.2), ("OPEN\t", 2, 1, 0.4)]
+
+
+def test_an_invalid_update_removes_its_finding(spark, register):
+    before = [finding(name, 9, finding_status="Open") for name in ("closed", "respelt", "spoilt")]
+    after = [
+        finding("closed", 9, 1, finding_status="Closed"),
+        finding("new", 1),
+        finding("respelt", 9, finding_status=" OPEN"),
+        finding("spoilt", 9, 10),
+    ]
+    folder = register(findings=before, finding_updates=[update(n, 1, **row) for n, row in enumerate(after)])
+    assert rows_of(changes.findings_change_report(spark, folder).drop("rag_before", "rag_after")) == [
+        ("closed", "changed", "finding_status,closed_date", "Open", "Closed"),
+        ("new", "added", None, None, "Unknown"),
+        ("spoilt", "removed", None, "Open", None),
+    ]
+
+
+def test_an_audit_covers_its_entity_for_365_days(spark, register):
+    ends = [("E1", "Completed", 365), ("E2", "Completed", 366), ("E2", "Planned", 0), ("E3", "Completed", -1)]
+    folder = register(
+        auditable_entities=records("entity_id status", [("E1", "Active"), ("E2", "Active"), ("E3", "Active"), ("E4", "")]),
+        audits=records("entity_id audit_status actual_end_date", [(*audit, days_ago(age)) for *audit, age in ends]),
+    )
+    gaps = analytics.audit_coverage_gaps(spark, folder)
+    assert rows_of(gaps) == [("E2", day(366), 366, True, 0), ("E3", None, None, False, 0)]
+
+
+def test_an_early_start_offsets_a_late_one(spark, register):
+    audits = [
+        ("Completed", "2024-03-31", "2024-04-05", "2024-04-08"),
+        ("Completed", "2024-01-03", "2024-01-01", "2023-12-31"),
+        ("Cancelled", "2024-01-01", None, None),
+    ]
+    folder = register(audits=records("audit_status planned_start_date actual_start_date actual_end_date", audits))
+    assert rows_of(analytics.audit_plan_delivery(spark, folder)) == [(date(2024, 1, 1), None, 3, 2, 1, 1, 1.5, 3)]
+
+
+def test_a_repeated_audit_makes_neither_a_run_nor_a_move(spark, register):
+    good, bad = "Satisfactory", "Unsatisfactory"
+    audits = [
+        (f"AU{n}", "E1", "Completed", days_ago(100 - 10 * n), lead, bad if n == 5 else good)
+        for n, lead in enumerate(["U1", "U1", "U2", "U1", "U1", "U1"])
+    ]
+    folder = register(
+        auditors=records("auditor_id", [("U1",), ("U3",)]),
+        audits=records("audit_id entity_id audit_status actual_end_date lead_auditor_id audit_rating", audits * 2),
+        findings=[finding("F1", 9, due_date=days_ago(1)), finding("F2", 9, due_date=days_ago(0), finding_rag_status="A")],
+    )
+    assert rows_of(analytics.auditor_rotation_runs(spark, folder)) == [("E1", 1, "U1", 3, day(70), day(50))]
+    assert rows_of(analytics.audit_rating_migration(spark, folder)) == [(good, good, 4, 0.8, 10), (good, bad, 1, 0.2, 10)]
+    assert rows_of(analytics.auditor_scorecard(spark, folder)) == [("U1", 5, 1, 1, 2, 1, 1), ("U3", 0, 0, 0, 0, 0, 0)]
+
+
+def test_the_highest_score_of_a_day_stands_for_it(spark, register):
+    scores = [("R1", 8, 900), ("R1", 2, 900), ("R1", 9, 200), ("R1", 7.9, 91), ("R1", 8, -1), ("R2", 8, 90)]
+    folder = register(
+        audit_risks=assessed(("AU1", *score) for score in scores),
+        findings=[finding("F", 999)],
+        finding_risks=assessed([("F", "R1", 8, age) for age in (901, 900, 91)], "finding_id"),
+    )
+    assert rows_of(analytics.current_risk_register(spark, folder)) == [
+        ("E1", "R1", 4, day(91), 8, day(200), 9, True, True), ("E1", "R2", 1, day(90), 8, None, None, True, False),
+    ]
+    compared = analytics.finding_score_vs_audit_score(spark, folder)
+    assert rows_of(compared, "assessment_date", "audit_score", "newly_high") == [
+        (day(901), None, False), (day(900), 8, False), (day(91), 7.9, True),
+    ]
+
+
+def test_only_a_lower_score_ends_a_spell_of_high_risk(spark, register):
+    scores = [(8, 900), (2, 900), (9, 200), (7.9, 91), (8, -1)]
+    spells = analytics.high_risk_spells(spark, register(audit_risks=assessed(("AU1", "R1", *each) for each in scores)))
+    assert rows_of(spells) == [("E1", "R1", day(900), day(200), 2, 9, day(91)), ("E1", "R1", day(-1), day(-1), 1, 8, None)]
+
+
+def test_a_chain_of_repeats_leads_back_to_the_first_finding(spark, register):
+    findings = [finding("A", 900, 800), finding("B", 500, 400), finding("C", 100)]
+    links = records("finding_id risk_id", [(name, "R1") for name in "ABC"])
+    chains = analytics.repeat_finding_chains(spark, register(findings=findings, finding_risks=links))
+    assert rows_of(chains) == [("E1", "R1", "B", "A", 1, day(900), 400), ("E1", "R1", "C", "A", 2, day(900), 800)]
+
+
+def test_two_risks_go_together_from_five_shared_entities(spark, register):
+    tables = changing_entities([0] * 6)
+    tables["audit_risks"] += assessed((f"AU{n}", risk, 1, 0) for risk, reach in (("R2", 5), ("R3", 4)) for n in range(reach))
+    assert rows_of(analytics.risk_cooccurrence(spark, register(**tables))) == [("R1", "R2", 5, 6, 5, 1)]
+
+
+def test_a_change_on_a_threshold_is_neither_a_trend_nor_an_outlier(spark, register):
+    folder = register(**changing_entities([-1.5, -0.5, 0, 0, 0.5, 1.75]))
+    outliers = analytics.entity_peer_outliers(spark, folder)
+    assert rows_of(outliers, "entity_id", "peer_median", "peer_mad", "is_outlier") == [
+        (f"E{n}", 0, 0.5, n == 5) for n in range(6)
+    ]
+    assert rows_of(analytics.top_deteriorating_entities(spark, folder)) == [("Risk", "E5", 1, 1.75, "R1", 6.75)]
+    assert rows_of(plans.dashboard_kpi_cube(spark, folder)) == [
+        (all_units, all_regions, None if all_units else "Risk", None, 6, 1, 1, 0, 0, 0)
+        for all_units in (False, True)
+        for all_regions in (False, True)
+    ]
