@@ -9,16 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.llm import quality
+from auditlake.llm.blocklists import INSULTS, blocklist_rule, learn_blocklist
 from auditlake.llm.decontamination import drop_contaminated
 from auditlake.llm.jaccard import drop_near_copies
 from auditlake.llm.mixing import mix_sources
 from auditlake.llm.queries import export_tokens, read_table
 from auditlake.llm.tables import stage
+from auditlake.sources.files import exists
+from auditlake.sources.folders import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, and abusive ones."""
-    return quality.keep_good(docs, (*quality.RULES, quality.blocklist_rule("abuse", quality.INSULTS)))
+    """Drop the documents that a quality rule rejects, and abusive ones.
+
+    Abuse is told by English insults and, if the folder has ``labels``, by the words of those labelled toxic.
+    """
+    insults = list(INSULTS)
+    if exists(spark, table_path(sf_dir, "labels")):
+        insults += learn_blocklist(docs, read_table(spark, sf_dir, "labels"))
+    return quality.keep_good(docs, (*quality.RULES, blocklist_rule("abuse", insults)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
