@@ -53,6 +53,15 @@ def test_every_stage_takes_effect(spark, corpus, configure, tmp_path):
     assert kept["token_files"] == kept["source_mixing"] and any(tmp_path.glob("shards/*.tok"))
 
 
+def test_labels_teach_the_first_stage_abuse_in_another_language(spark, corpus):
+    # "zorg" is an insult made up for the test.
+    rows = [(i, text_of(prose(i, 40), ["zorg"] * 2 * (i < 8), prose(100 + i, 40))) for i in range(12)]
+    folder = corpus(rows)
+    add_table(folder, "labels", doc_id=[0, 1, 2, 3, 4, 5, 11], toxic=[1, 1, 1, 1, 1, 1, 0])
+    kept = corpus_pipeline.filter_quality(spark, queries.read_table(spark, folder), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [8, 9, 10, 11]
+
+
 @pytest.mark.parametrize("query", NATIVE + OTHERS, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, corpus, query):
     folder, nothing = corpus([]), pa.array([], pa.string())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.llm import quality
+from auditlake.llm.blocklists import INSULTS, blocklist_rule
 from auditlake.llm.queries import quality_report, read_table
 from tests.llm.corpora import in_any_order, odd_rows, prose, text_of, words_of
 
@@ -54,7 +55,7 @@ def test_measures_equal_brute_force(spark, corpus):
 
 def test_each_rule_rejects_its_fault_and_a_tie_passes(documents):
     on_the_limit = [text_of(CLEAN[:50]), text_of(CLEAN) + "#" * 12, text_of(CLEAN[:30], prose(2, 60), CLEAN[:30])]
-    rules = (*quality.RULES, quality.blocklist_rule("abuse", quality.INSULTS))
+    rules = (*quality.RULES, blocklist_rule("abuse", INSULTS))
     assessed = quality.assess_quality(documents(list(enumerate([*FAULTY.values(), *on_the_limit]))), rules)
     assert [row.rejected_by for row in assessed.orderBy("doc_id").collect()] == [*FAULTY, None, None, None]
 
