@@ -9,11 +9,13 @@ share an index, and lose no link:
    space proves that for most texts of a corpus.
 3. The other texts' shingles are ordered by their document frequency. Two linked texts share one of their
    n - T + 1 rarest. Each text joins a *block* for each of those, named after the first text to have it.
-4. A large block is cut into lanes, and every two lanes make a *tile* of bounded size. A pair is counted
-   only in the first block that both texts are in.
+4. In a large block, the texts that are all very close to one wording are proven to link with each other
+   (:mod:`auditlake.llm.cliques`), and are searched only against the rest.
+5. A large block is cut into lanes, and two lanes make a *tile* of bounded size. A pair is counted only in
+   the first block that both texts are in.
 
-A task returns one row per text, never the pairs. The work on m different near copies of one text is
-still of the order of m squared, since their links are counted exactly, but it is spread over many tasks.
+A task returns one row per text, never the pairs. The work on m near copies of one text, of which k are
+outside the clique, is of the order of m (k + 1), and is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.batches import bounds_of, list_array, run_starts, text_chunks
+from auditlake.llm.cliques import find_cliques
 from auditlake.llm.divide_skip import InvertedLists
 from auditlake.llm.expressions import whole_text
 from auditlake.llm.hashing import LOWER_CASE, hash_pattern, hash_words, mix
@@ -82,7 +85,9 @@ def _classes(documents: DataFrame, shingle_words: int, similarity: float, lane_t
     keyed = documents.select(doc_id(), *document_key(), whole_text().alias("text"))
     sketches = stage(keyed.mapInArrow(partial(_sketch, shingle_words, threshold), _SKETCHES))
     texts = _texts_that_may_link(keyed, sketches, threshold)
-    found = stage(_search(texts, _blocks(texts, shingle_words, threshold), shingle_words, threshold, lane_texts))
+    blocks = _blocks(texts, shingle_words, threshold)
+    cliques = find_cliques(_crowds(texts, blocks, shingle_words, lane_texts), threshold)
+    found = stage(_search(texts, _members(blocks, cliques, lane_texts), shingle_words, threshold)).union(cliques)
 
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
     linked = join_on(texts.drop("text"), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -161,8 +166,8 @@ def _texts_that_may_link(keyed: DataFrame, sketches: DataFrame, threshold: Fract
     return stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _blocks(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """A row for each ``block`` of each ``node``, with the node's ``size`` and its ``earlier`` blocks."""
+def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace each ``text`` by its distinct ``shingles``."""
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -170,7 +175,12 @@ def _blocks(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
             sets = list_array(shingles.view(np.int64), bounds_of(np.bincount(rows, minlength=chunk.num_rows)))
             yield chunk.drop_columns("text").append_column("shingles", sets)
 
-    sets = texts.select("node", "size", "text").mapInArrow(with_shingles, "node long, size long, shingles array<long>")
+    return texts.mapInArrow(with_shingles, f"{texts.drop('text').schema.toDDL()}, shingles array<long>")
+
+
+def _blocks(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """A row for each ``block`` of each ``node``, with the node's ``size`` and its ``earlier`` blocks."""
+    sets = _sets(texts.select("node", "size", "text"), shingle_words)
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("block"))
     from_commonest = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("block"))
@@ -187,12 +197,54 @@ def _blocks(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
     )
 
 
-def _search(texts: DataFrame, blocks: DataFrame, shingle_words: int, threshold: Fraction, lane_texts: int) -> DataFrame:
+def _tally(blocks: DataFrame, *keys: str) -> DataFrame:
+    return blocks.groupBy(*keys).agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
+
+
+def _lanes(lane_texts: int, members: Column, shingles: Column) -> Column:
+    """The lanes that so many texts with so many shingles fill."""
+    return F.least(F.ceil(F.greatest(members / lane_texts, shingles / _LANE_SHINGLES)), members)
+
+
+def _crowds(texts: DataFrame, blocks: DataFrame, shingle_words: int, lane_texts: int) -> DataFrame:
+    """The sets of the texts in blocks of several lanes, each with the largest of those as its ``group``."""
+    large = _tally(blocks, "block").where(_lanes(lane_texts, F.col("members"), F.col("shingles")) > 1)
+    groups = join_on(blocks, large, "block").groupBy("node").agg(F.expr("max(struct(members, block)).block AS group"))
+    return stage(_sets(join_on(texts.select("node", "copies", "text"), groups, "node"), shingle_words))
+
+
+def _members(blocks: DataFrame, cliques: DataFrame, lane_texts: int) -> DataFrame:
+    """The members of each block, with their ``lane`` and its ``partners``: how many lanes it meets, from 0 on.
+
+    A clique counts as a block before all others. Members whose first earlier block is the same are a *party*,
+    and their pairs are settled there. A large party takes the last lanes, which don't meet each other.
+    """
+    marked = (
+        join_on(blocks, cliques.selectExpr("node", "-1 - root AS clique"), "node", how="left")
+        .withColumn("earlier", F.array_compact(F.array_prepend("earlier", F.col("clique"))))
+        .withColumn("party", F.get("earlier", 0))
+    )
+    lanes, amounts = partial(_lanes, lane_texts), ("members", "shingles")
+    large_party = F.when(F.isnotnull("party") & (lanes(*map(F.col, amounts)) > 1), F.struct(*amounts, "party"))
+    settled = [F.coalesce(f"largest.{name}", F.lit(0)) for name in amounts]
+    rest = [F.col(name) - amount for name, amount in zip(amounts, settled)]
+    layouts = (
+        _tally(marked, "block", "party")
+        .groupBy("block")
+        .agg(*[F.sum(name).alias(name) for name in amounts], F.max(large_party).alias("largest"))
+        .withColumns({"open_lanes": lanes(*rest), "settled_lanes": lanes(*settled)})
+        .where("members > 1 AND open_lanes > 0")
+        .selectExpr("block", "largest.party AS settled", "open_lanes", "settled_lanes")
+    )
+    lane = "if(party = settled, open_lanes + pmod(xxhash64(node), settled_lanes), pmod(xxhash64(node), open_lanes))"
+    partners = "open_lanes + if(party = settled, 0, settled_lanes)"
+    members = join_on(marked, layouts, "block").withColumns({"lane": F.expr(lane), "partners": F.expr(partners)})
+    return stage(members.select("block", "node", "size", "earlier", "lane", "partners"))
+
+
+def _search(texts: DataFrame, members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """For each tile's linked nodes, a ``root`` that they are connected to, and their ``links`` there."""
-    lanes = F.ceil(F.greatest(F.count("*") / lane_texts, F.sum("size") / _LANE_SHINGLES))
-    sized = blocks.groupBy("block").agg(F.count("*").alias("members"), F.least(lanes, F.count("*")).alias("lanes"))
-    members = stage(join_on(blocks, sized.where("members > 1"), "block"))
-    indexed = members.agg(F.expr("sum(size * lanes)")).first()[0] or 0
+    indexed = members.agg(F.expr("sum(size * partners)")).first()[0] or 0
     tasks = max(ceil(indexed / _LANE_SHINGLES), shuffle_partitions(texts))
 
     def search_tiles(tiles: pa.Table) -> pa.Table:
@@ -201,8 +253,7 @@ def _search(texts: DataFrame, blocks: DataFrame, shingle_words: int, threshold:
 
     return (
         join_on(members, texts.select("node", "copies", "text"), "node")
-        .withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
-        .withColumn("partner", F.expr("explode(sequence(0L, lanes - 1))"))
+        .withColumn("partner", F.expr("explode(sequence(0L, partners - 1))"))
         .withColumn("tile", F.xxhash64("block", F.least("lane", "partner"), F.greatest("lane", "partner")))
         .selectExpr(f"pmod(tile, {tasks}) AS task", "tile", "lane", "partner", "node", "copies", "earlier", "text")
         .repartition(shuffle_partitions(texts), "task")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from auditlake.llm import jaccard
+from auditlake.llm.cliques import find_cliques
 from auditlake.llm.divide_skip import InvertedLists
 from auditlake.llm.jaccard import drop_near_copies, link_near_copies
 from auditlake.llm.queries import near_copy_report
@@ -43,6 +47,14 @@ def drifting_copies(count):
     return list(zip(chance.sample(range(count), count), map(text_of, texts)))
 
 
+def edited_copies(words, edits):
+    """A copy of some words for each number in ``edits``, with that many replaced by words of its own."""
+    chance = random.Random(1)
+    for copy, count in enumerate(edits):
+        places = chance.sample(range(len(words)), count)
+        yield text_of([f"edit{copy}" if place in places else word for place, word in enumerate(words)])
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.sets(st.integers(0, 40), min_size=1), min_size=1, max_size=12), st.integers(1, 12), st.integers(0, 3)
@@ -79,3 +91,32 @@ def test_one_row_of_each_group_stays(documents):
     assert kept.columns == docs.columns
     expected = [(2, f"{text} more"), (2, other), (7, None), (8, "")]
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(expected)
+
+
+def test_a_clique_ends_at_half_of_the_allowance(spark):
+    # At 0.8, a core of 40 allows each set to lack 4 shingles, or to have 5 others.
+    shapes = {1: (0, 0), 2: (4, 0), 3: (0, 5), 4: (5, 0), 5: (0, 6), 6: (1, 4), 7: (0, 1)}
+    rows = [(node, 0, node, [*range(a, 40), *range(100 * node, 100 * node + x)]) for node, (a, x) in shapes.items()]
+    rows += [(8, 1, 1, [1, 2]), (9, 1, 1, [3, 4])]
+    sets = spark.createDataFrame(rows, "node long, group long, copies long, shingles array<long>").coalesce(2)
+    assert sorted(find_cliques(sets, Fraction(4, 5)).collect()) == [(1, 1, 12), (2, 1, 11), (3, 1, 10), (7, 1, 6)]
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_cliques_with_looser_copies_around_them_equal_brute_force(documents, size, percent):
+    first = prose(1, 200)
+    second = first[:192] + prose(2, 8)
+    texts = [*edited_copies(first, [0, 1, 1, 1, 2, 3, 4, 6] * 15), *edited_copies(second, [0, 1, 1, 3] * 15)]
+    rows = list(enumerate(texts + texts[::7]))
+    linked = link_near_copies(documents(rows), size, percent / 100, lane_texts=12)
+    assert in_any_order(linked.collect()) == in_any_order(all_pairs(rows, size, percent))
+
+
+def test_a_crowd_of_close_copies_is_searched_only_against_the_rest(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "_search", search := Mock(wraps=jaccard._search))
+    words = prose(1, 200)
+    texts = [*edited_copies(words, [1] * 3000), text_of(words, prose(2, 13))]
+    linked = link_near_copies(documents(list(enumerate(texts))), 3, 0.9, lane_texts=50)
+    assert linked.groupBy("component_id", "n_links").count().collect() == [(0, 3000, 3001)]
+    # Pairing all lanes would put each text in 61 tiles.
+    assert 0 < search.call_args.args[1].selectExpr("sum(partners)").first()[0] < 4 * len(texts)
