@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from hashlib import sha256
+from itertools import zip_longest
+from math import log
 
 import pytest
 
 from auditlake.analytics import queries as analytics
 from auditlake.changes import queries as changes
+from auditlake.changes.reports import RiskReport
+from auditlake.changes.store import FindingsStore
 from auditlake.learning.entities import score_forecast
 from auditlake.plans import queries as plans
+from auditlake.plans import steps
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import entity_risk_evolution
 from auditlake.quality import queries as quality
+from auditlake.sources.folders import read_source
 from tests.registers import AS_OF, days_ago, frame, records, rows_of, update, write_register
 
 
@@ -45,6 +52,24 @@ def test_a_huge_score_counts_in_every_mean(spark, register):
     assert rows_of(score_forecast(Register.from_bronze(spark, folder).assessments, AS_OF), "assessments") == [(6,)]
 
 
+def test_a_huge_score_counts_in_every_trend(spark, register, tmp_path):
+    scores = [("10000000000000", 0), ("2", 1), ("2", 2), ("2", 3), ("4", 100), ("3", 100)]
+    rows = [("F1", "R1", score, days_ago(age)) for score, age in scores]
+    links = records("finding_id risk_id risk_score assessment_date", rows)
+    folder = register(findings=[finding("F1", 200)], finding_risks=links)
+    store = FindingsStore(spark, str(tmp_path / "store"))
+    store.start_from(read_source(spark, folder, "findings"))
+    refreshed = RiskReport(spark, str(tmp_path / "report"), store, Register.from_bronze(spark, folder))
+    refreshed.refresh()
+    december = analytics.risk_trend_backfill(spark, folder).where("month(reporting_date) = 12")
+
+    mean = (1e13 + 6) / 4
+    for report in (refreshed.read(), december, analytics.risk_heatmap(spark, folder)):
+        assert rows_of(report, "risk_score_avg_current", "risk_score_change_3m") == [(mean, mean - 3.5)]
+    assert rows_of(steps.period_averages(spark, folder), "risk_score_avg_current") == [(mean,)]
+    assert rows_of(steps.score_changes(spark, folder), "risk_score_change_3m") == [(mean - 3.5,)]
+
+
 def test_the_forecast_survives_heavy_repeats(spark):
     rows = [("E1", 9 - age / 100, date.fromisoformat(days_ago(age)), 10**17) for age in (0, 100, 400)]
     assessments = frame(spark, "entity_id string, risk_score double, assessment_date date, copies long", rows)
@@ -316,3 +341,113 @@ def test_a_change_on_a_threshold_is_neither_a_trend_nor_an_outlier(spark, regist
         for all_units in (False, True)
         for all_regions in (False, True)
     ]
+
+
+def scored(rows):
+    """Assessments made in AU1, from their category, score and age in days."""
+    rows = [("AU1", category, score, days_ago(age)) for category, score, age in rows]
+    return records("audit_id risk_category risk_score assessment_date", rows)
+
+
+def test_one_misfit_loses_a_column_its_type(spark, register):
+    columns = {
+        "audit_risk_id": ["-1", "9" * 18],
+        "risk_id": ["1", "9" * 19],
+        "risk_name": ["1", "1."],
+        "risk_rating": ["1", "\t1"],
+        "risk_score": ["7", "\u00a0+8 ", "-9.50", "  "],
+        "assessment_date": ["2024-2-29", "2024/12/31 10:00"],
+        "created_date": ["2024-02-29", "2023-02-29"],
+    }
+    folder = register(audit_risks=records(" ".join(columns), zip_longest(*columns.values())))
+    assert rows_of(quality.source_type_inference(spark, folder).where("source = 'audit_risks'").drop("source")) == [
+        ("assessment_date", 8, 2, 0, 0, 2, "date"),
+        ("audit_id", 2, 0, 0, 0, 0, "string"),
+        ("audit_risk_id", 1, 2, 2, 2, 0, "bigint"),
+        ("created_date", 9, 2, 0, 0, 1, "string"),
+        ("risk_category", 5, 0, 0, 0, 0, "string"),
+        ("risk_id", 3, 2, 1, 2, 0, "double"),
+        ("risk_name", 4, 2, 1, 1, 0, "string"),
+        ("risk_rating", 6, 2, 1, 1, 0, "string"),
+        ("risk_score", 7, 3, 2, 3, 0, "double"),
+        ("updated_date", 10, 0, 0, 0, 0, "string"),
+    ]
+
+
+def test_only_whole_dates_that_start_with_the_year_are_read(spark, register):
+    fifth = ["2024-03-05", "2024/3/5", "\u00a02024-03-05 ", "2024-03-05T23:30:00-08:00", "2024-03-05 10:00 or so"]
+    readable = dict.fromkeys(fifth, date(2024, 3, 5)) | {"1900-01-01": date(1900, 1, 1), "9999-12-31": date.max}
+    unreadable = ["2024-02-30", "2024-03", "2024", "05/03/2024", "2024-03-05 approx", "0000-01-01", "n/a"]
+    texts = [*readable, *unreadable, "2024-03-05", "n/a"]
+    folder = register(findings=[{"due_date": text} for text in [*texts, None]])
+    expected = [("findings", "due_date", text, readable.get(text), texts.count(text)) for text in sorted(set(texts))]
+    assert rows_of(quality.source_date_parsing(spark, folder)) == expected
+
+
+def test_a_profile_tells_blank_from_padded_and_breaks_ties_by_code_point(spark, register):
+    folder = register(auditors=[{"team": team} for team in ["b", "b", "B", "B", " ", "", "\u00a0x", "😀😀😀", None]])
+    profile = quality.source_column_profile(spark, folder).where("column_name IN ('email', 'team', 'due_date')")
+    assert rows_of(profile) == [
+        ("auditors", "email", 9, 9, 0, 0, 0, None, None, 0),
+        ("auditors", "team", 9, 1, 2, 1, 6, 3, "B", 2),
+        ("findings", "due_date", 0, 0, 0, 0, 0, None, None, 0),
+    ]
+
+
+def test_the_heatmap_counts_day_90_twice_and_an_entity_once_per_unit(spark, register):
+    credit = [("Credit", score, age) for score, age in [("8", -1), ("5", 90), ("7", 180), ("1", 181), ("n/a", 0)]]
+    folder = register(
+        auditable_entities=records("entity_id business_unit", [("E1", "Risk"), ("E1", "Risk"), ("E1", None)]),
+        audit_risks=scored([*credit, (None, "1.505", 0), (None, "1", 91)]),
+    )
+    cells = [(None, 2, 1, 0, 1.505, 1.0, 0.51, "Deteriorating"), ("Credit", 5, 1, 1, 6.5, 6.0, 0.5, "Stable")]
+    expected = [(unit, *cell) for unit in (None, "Risk") for cell in cells]
+    assert rows_of(analytics.risk_heatmap(spark, folder)) == expected
+
+
+def test_a_backfilled_month_knows_nothing_of_later_scores(spark, register):
+    folder = register(audit_risks=scored([(None, "4", 180), (None, "6", 30), (None, "9", -1)]))
+    assert [row[2:] for row in rows_of(analytics.risk_trend_backfill(spark, folder))] == [
+        (None, None, None, "Stable", None),
+        *[(None, None, None, "Stable", "Stable")] * 5,
+        *[(4.0, None, None, "Stable", "Stable")] * 3,
+        *[(None, 4.0, None, "Stable", "Stable")] * 2,
+        (6.0, 4.0, 2.0, "Deteriorating", "Stable"),
+    ]
+
+
+def test_drift_takes_both_ends_of_its_periods_and_of_the_scale(spark, register):
+    counted = [("10", 90), ("9", -1), ("1", 360), ("1.99", 450)]
+    ignored = [("5", 91), ("5", 359), ("5", 451), ("0.99", 0), ("10.01", 0)]
+    rows = [("Credit", *each) for each in counted + ignored] + [(None, "5", 0), (None, "5.9", 400), ("IT", "5", 200)]
+    # Two bands have shares of 3/11 and 1/11 in turn, and the others don't move.
+    assert rows_of(analytics.score_distribution_drift(spark, register(audit_risks=scored(rows)))) == [
+        (None, 1, 1, pytest.approx(0)),
+        ("Credit", 2, 2, pytest.approx(4 / 11 * log(3))),
+    ]
+
+
+def test_an_entity_shares_its_rank_among_its_high_risks_by_weight(spark, register):
+    rows = [("AU1", "R1", "8")] * 3 + [("AU1", "R2", "10"), ("AU1", "R3", "7.99"), ("AU1", None, "9")]
+    ranks = analytics.systemic_risk_rank(spark, register(audit_risks=records("audit_id risk_id risk_score", rows)))
+    # Each round takes the entity from e to 0.05 + 0.85 (1 - e), which swings about 18/37.
+    before, last = (18 / 37 + (1 / 3 - 18 / 37) * (-0.85) ** rounds for rounds in (19, 20))
+    assert rows_of(ranks) == [
+        ("entity", "E1", 2, pytest.approx(last)),
+        ("risk", "R1", 1, pytest.approx(0.05 + 0.85 * before * 3 / 4)),
+        ("risk", "R2", 1, pytest.approx(0.05 + 0.85 * before / 4)),
+    ]
+
+
+def test_a_retest_sample_rounds_up_and_can_be_redrawn_by_hand(spark, register):
+    def closed(name, severity, age=0, status="Closed"):
+        return finding(name, 400, age, finding_status=status, finding_severity=severity)
+
+    findings = [closed("2023", "Critical", 366), closed("2025", "Critical", -1), closed("open", "Critical", 0, "Open")]
+    expected = []
+    for severity, (size, drawn) in {"Critical": (2, 2), "High": (5, 2), "Medium": (20, 1), "Low": (21, 2)}.items():
+        names = [f"{severity} {number}" for number in range(size)]
+        findings += [closed(name, severity, 365 * (number % 2)) for number, name in enumerate(names)] * 2
+        names.sort(key=lambda name: sha256(f"retest-2024:{name}".encode()).hexdigest())
+        expected += [(name, "AU1", severity, place, drawn, size) for place, name in enumerate(names[:drawn], 1)]
+    assert rows_of(analytics.closed_finding_retest_sample(spark, register(findings=findings))) == sorted(expected)

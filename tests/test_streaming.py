@@ -171,6 +171,12 @@ def test_an_assessment_that_is_months_late_revises_its_week(run):
     ]
 
 
+def test_a_huge_score_counts_in_its_week(run):
+    scores = [("2024-01-01", score) for score in ("10000000000000", "2", "2", "2")]
+    job = run(WeeklyRiskScores, audit_risks=records("assessment_date risk_score", scores))
+    assert rows_of(job.weeks.read()) == [(date(2024, 1, 1), None, 4, 4, 1, (1e13 + 6) / 4, 1e13)]
+
+
 def test_findings_and_high_scores_match_whichever_comes_first(run):
     def findings(*ids):
         return records("finding_id audit_id opened_date", [(id_, "AU1", "2024-03-01") for id_ in ids])
