@@ -8,6 +8,9 @@ A Spark row for every n-gram would take several times the corpus's size to shuff
 gathered into *blocks* of a few megabytes, and a row holds, as packed columns, the distinct n-grams that
 one block has in one partition. An n-gram thus reaches its partition once per block, however frequent it
 is. Within its partition it is told apart by 48 bits of its hash.
+
+The commonest n-grams are still in every block. Blocks are therefore dealt into *lanes*, which are summed
+and joined each on their own, so that no task gets a row from every block.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from auditlake.llm.batches import binary_array, flat_values, list_array, raw_bytes, run_starts, text_chunks
@@ -28,7 +31,9 @@ from auditlake.llm.tables import doc_id, shuffle_partitions, stage
 from auditlake.operators.joins import union_all
 
 BLOCK_BYTES = 1 << 22
-#: The n-grams in one partition of a count table, at most.
+#: The most blocks that a lane has on average.
+LANE_BLOCKS = 1 << 16
+#: The most n-grams that a partition of a count table has on average.
 PARTITION_NGRAMS = 1 << 20
 
 _BLOCKS = "doc_ids array<long>, bounds array<long>, vocabulary binary, words binary, n_words long"
@@ -43,6 +48,7 @@ class _Model(NamedTuple):
     backoff: float
     n_words: int
     partition_bits: int
+    lanes: int
     #: Whether the scored documents are among those counted.
     leave_out: bool
 
@@ -53,6 +59,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
+    lane_blocks: int = LANE_BLOCKS,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``n_unknown``, ``log10_score`` and ``perplexity``.
 
@@ -65,16 +72,17 @@ def score_documents(
 
     A null or wordless text scores 0 with a null perplexity, and long texts count whole. Null and repeated
     ids pass through, and copies count for each other. Other columns are ignored, and an empty table gives
-    an empty result. ``block_bytes`` changes only how the work is spread.
+    an empty result. ``block_bytes`` and ``lane_blocks`` change only how the work is spread.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff above 0 and at most 1.")
     blocks = _blocks(documents, block_bytes)
     counted = blocks if training is None else _blocks(training, block_bytes)
-    n_words = counted.agg(F.sum("n_words")).first()[0] or 0
-    scored_words = n_words if training is None else blocks.agg(F.sum("n_words")).first()[0] or 0
+    n_blocks, n_words = _extent(counted)
+    scored_blocks, scored_words = (n_blocks, n_words) if training is None else _extent(blocks)
     partitions = max(max(n_words, scored_words) // PARTITION_NGRAMS, shuffle_partitions(documents))
-    model = _Model(order, backoff, n_words, partitions.bit_length(), training is None)
+    lanes = max(n_blocks, scored_blocks) // lane_blocks + 1
+    model = _Model(order, backoff, n_words, partitions.bit_length(), lanes, training is None)
 
     joined = union_all(
         stage(_join_counts(blocks, counted, model, size)).withColumn("size", F.lit(size))
@@ -106,13 +114,26 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     return stage(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _extent(blocks: DataFrame) -> tuple[int, int]:
+    """The numbers of blocks and of words."""
+    return tuple(blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first())
+
+
 def _join_counts(blocks: DataFrame, counted: DataFrame, model: _Model, size: int) -> DataFrame:
     """For each block and partition, the corpus's counts of the block's n-grams of one size."""
-    explode = partial(_explode, model, size)
-    ngrams = blocks.mapInArrow(explode, _NGRAMS)
-    seen = ngrams if model.leave_out else counted.mapInArrow(explode, _NGRAMS)
-    table = seen.groupBy("part").applyInArrow(lambda part: _count(model, part), _COUNTS)
-    return ngrams.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(_look_up, _JOINED)
+
+    def exploded(rows: DataFrame) -> GroupedData:
+        ngrams = rows.mapInArrow(partial(_explode, model, size), _NGRAMS)
+        return ngrams.withColumn("lane", F.expr(f"pmod(hash(block), {model.lanes})")).groupBy("part", "lane")
+
+    wanted = exploded(blocks)
+    seen = wanted if model.leave_out else exploded(counted)
+    if model.lanes > 1:
+        seen = seen.applyInArrow(lambda part: _count(part, 1), _COUNTS).groupBy("part")
+    # An n-gram seen once is of no use to any other document.
+    table = seen.applyInArrow(lambda part: _count(part, 2 if model.leave_out else 1), _COUNTS)
+    table = table.withColumn("lane", F.expr(f"explode(sequence(0, {model.lanes - 1}))"))
+    return wanted.cogroup(table.groupBy("part", "lane")).applyInArrow(_look_up, _JOINED)
 
 
 def _words_of(block: pa.Table | pa.RecordBatch) -> Words:
@@ -156,14 +177,14 @@ def _explode(model: _Model, size: int, batches: Iterator[pa.RecordBatch]) -> Ite
             )
 
 
-def _count(model: _Model, part: pa.Table) -> pa.Table:
-    """One partition of a count table. An n-gram seen once is of no use to any other document."""
+def _count(part: pa.Table, least: int) -> pa.Table:
+    """One partition of a count table, with the n-grams that were seen at ``least`` so often."""
     (ngrams, _), (counts, _) = _unpack(part["ngrams"]), _unpack(part["counts"])
     order = np.argsort(ngrams)
     ngrams, counts = ngrams[order], counts[order]
     starts = run_starts(ngrams)
     totals = np.add.reduceat(counts, starts)
-    useful = totals > (1 if model.leave_out else 0)
+    useful = totals >= least
     ngrams, totals, bounds = ngrams[starts[useful]], totals[useful], [0, useful.sum()]
     return pa.table({"part": part["part"][:1], "ngrams": _pack(ngrams, bounds), "counts": _pack(totals, bounds)})
 

@@ -8,7 +8,7 @@ from math import log10
 
 import pytest
 
-from auditlake.llm.lm_scoring import score_documents
+from auditlake.llm.lm_scoring import LANE_BLOCKS, score_documents
 from tests.llm.corpora import lower_ascii, odd_rows, words_of
 
 
@@ -46,19 +46,22 @@ def random_rows(seed):
     return [(i, " ".join(chance.choices([*vocabulary, f"own{seed}{i}"], k=chance.randint(0, 40)))) for i in range(80)]
 
 
-def test_each_document_is_scored_by_all_the_others(documents):
+@pytest.mark.parametrize("lane_blocks", [LANE_BLOCKS, 3])
+def test_each_document_is_scored_by_all_the_others(documents, lane_blocks):
     rows = random_rows(0) + odd_rows()
     counts = ngram_counts((text for _, text in rows), 3)
     expected = [brute_force(doc_id, text, counts, ngram_counts([text], 3), 3) for doc_id, text in rows]
-    assert_same_scores(score_documents(documents(rows), block_bytes=500).collect(), expected)
+    assert_same_scores(score_documents(documents(rows), block_bytes=500, lane_blocks=lane_blocks).collect(), expected)
 
 
 @pytest.mark.parametrize("training", [random_rows(1), []], ids=["trained", "untrained"])
-def test_documents_are_scored_by_another_corpus(documents, training):
+@pytest.mark.parametrize("lane_blocks", [LANE_BLOCKS, 1])
+def test_documents_are_scored_by_another_corpus(documents, training, lane_blocks):
     rows = random_rows(2) + odd_rows(100)
     counts = ngram_counts((text for _, text in training), 2)
     expected = [brute_force(doc_id, text, counts, Counter(), 2) for doc_id, text in rows]
-    assert_same_scores(score_documents(documents(rows), documents(training), order=2).collect(), expected)
+    scores = score_documents(documents(rows), documents(training), order=2, lane_blocks=lane_blocks)
+    assert_same_scores(scores.collect(), expected)
 
 
 def test_a_corpus_without_words_has_no_perplexities(documents):
