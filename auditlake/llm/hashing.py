@@ -47,13 +47,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_words(texts: pa.Array, reading: bytes = VERBATIM) -> Words:
-    """A 64-bit hash of every whole word of every text."""
+def locate_words(texts: pa.Array, reading: bytes = VERBATIM) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts end to end as read, each word's start and end in them, and the bounds of each text's words."""
     data, bounds = raw_bytes(texts)
     spaced = np.insert(data, bounds, _SPACE).tobytes().translate(reading) + b" " * 8
     inside = np.frombuffer(spaced, np.uint8) != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return spaced, edges[::2], edges[1::2], np.searchsorted(edges[::2], bounds + np.arange(len(bounds)))
+
+
+def hash_words(texts: pa.Array, reading: bytes = VERBATIM) -> Words:
+    """A 64-bit hash of every whole word of every text."""
+    spaced, starts, ends, bounds = locate_words(texts, reading)
+    lengths = ends - starts
 
     eight_bytes_at = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
     hashes = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
@@ -65,7 +71,7 @@ def hash_words(texts: pa.Array, reading: bytes = VERBATIM) -> Words:
         rest = eight_bytes_at[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         rest = mix(rest + skipped.view(np.uint64) * np.uint64(_ODD))
         hashes[longer] += np.add.reduceat(rest, bounds_of(parts)[:-1])
-    return Words(mix(hashes), np.searchsorted(starts, bounds + np.arange(len(bounds))))
+    return Words(mix(hashes), bounds)
 
 
 def hash_pattern(hashes: np.ndarray, offsets: range | list[int]) -> np.ndarray:

@@ -13,7 +13,8 @@ that can match it:
 4. A window that its owner lacks may still be shared by two later documents. These few go round again
    with the whole window as the anchor.
 
-Hashes only route the text. Whether it matches is decided on the words themselves.
+Hashes only route the text. Whether it matches is decided on the words themselves. Documents that share
+nothing are, but for a few, never shuffled, and whole documents are never sorted.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.batches import run_starts, text_chunks
+from auditlake.llm.batches import flat_values, run_starts, text_chunks
 from auditlake.llm.expressions import WORD, find_all, let, record, whole_text
-from auditlake.llm.hashing import hash_pattern, hash_words
-from auditlake.llm.suffix_automaton import build_automaton, matching_statistics
+from auditlake.llm.hashing import hash_pattern, hash_words, locate_words
+from auditlake.llm.suffix_automaton import Automaton, build_automaton, matching_statistics
 from auditlake.llm.tables import KEY, document_key, shuffle_partitions, stage, whole_row
-from auditlake.operators.joins import join_on, union_all
+from auditlake.operators.joins import as_lookup, join_on, likely_matches, may_match, union_all
 
 BROADCAST_BYTES = 1 << 18
 LANE_BYTES = 1 << 22
@@ -70,7 +71,10 @@ def remove_repeated_passages(
 
     span = record(start=F.col("offset"), end=F.col("offset") + F.col("n_words"))
     spans = union_all(matched).groupBy(*KEY).agg(let(F.sort_array(F.collect_set(span)), _merged).alias("removed"))
-    rows = join_on(documents.select(whole_row(), *document_key()), spans, *KEY, how="left")
+    spans, rows = stage(spans), documents.select(whole_row(), *document_key())
+    may_be_cut = may_match(spans, "doc")
+    joined = join_on(rows.where(may_be_cut), as_lookup(spans), *KEY, how="left")
+    rows = union_all([joined, rows.where(~may_be_cut)], fill_missing=True)
     text = F.col("row.text").cast("string")
     kept = F.when(F.isnull("removed"), text).otherwise(_without(text, F.col("removed")))
     row = F.col("row").withField("text", kept).withField("removed", F.coalesce("removed", F.array()))
@@ -97,12 +101,30 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_words: int) -> DataF
     """The stretches of windows whose anchors are in several documents, each with their ``owner``."""
     anchors = stage(pieces.mapInArrow(partial(_find_anchors, window, anchor_words), _ANCHORS))
     owners = anchors.groupBy("anchor").agg(F.min("doc").alias("owner"), F.max("doc").alias("latest"))
-    claims = (
-        join_on(anchors, owners.where("owner < latest"), "anchor")
+    claims = stage(_stretches(join_on(anchors, as_lookup(owners.where("owner < latest")), "anchor")))
+    claimed = join_on(likely_matches(pieces, claims, "doc"), as_lookup(claims), *_PIECE)
+    return claimed.mapInArrow(partial(_cut_passages, window), _PASSAGES)
+
+
+def _stretches(runs: DataFrame) -> DataFrame:
+    """Per piece, the ``openings`` and ``lasts`` of each unbroken series of runs that have the same owner.
+
+    A copied text has a run every few words. Only the two at the ends of a series are gathered.
+    """
+    in_piece = f"OVER (PARTITION BY {', '.join(_PIECE)} ORDER BY first)"
+    marked = runs.selectExpr(
+        "*",
+        f"(lag(owner) {in_piece} = owner AND lag(last) {in_piece} + 1 >= first) IS NOT TRUE AS opens",
+        f"(lead(owner) {in_piece} = owner AND lead(first) {in_piece} <= last + 1) IS NOT TRUE AS closes",
+    )
+    return (
+        marked.where("opens OR closes")
         .groupBy(*_PIECE)
-        .agg(F.sort_array(F.collect_set(F.struct("first", "last", "owner"))).alias("claims"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(first, owner)) FILTER (WHERE opens)) AS openings"),
+            F.expr("sort_array(collect_list(last) FILTER (WHERE closes)) AS lasts"),
+        )
     )
-    return join_on(pieces, claims, *_PIECE).mapInArrow(partial(_cut_passages, window), _PASSAGES)
 
 
 def _find_anchors(window: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +147,15 @@ def _find_anchors(window: int, anchor_words: int, batches: Iterator[pa.RecordBat
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut out the words of each unbroken series of claims that have the same owner."""
+    """Cut out the words of each of a piece's stretches."""
     for chunk in text_chunks(batches):
-        rows = np.repeat(np.arange(chunk.num_rows), chunk["claims"].value_lengths())
-        first, last, owners = (column.to_numpy() for column in chunk["claims"].flatten().flatten())
-        opening = run_starts(rows, owners, np.cumsum(first - np.roll(last, 1) != 1))
-        closing = np.append(opening[1:], len(rows)) - 1
-        words = [text.split() for text in chunk["text"].to_pylist()]
-        spans = zip(rows[opening].tolist(), first[opening].tolist(), (last[closing] + window).tolist())
-        texts = [b" ".join(words[row][start:end]) for row, start, end in spans]
-        yield _parts(chunk, rows[opening], first[opening], owner=owners[opening], text=pa.array(texts, pa.binary()))
+        rows = np.repeat(np.arange(chunk.num_rows), chunk["lasts"].value_lengths())
+        first, owners = (column.to_numpy() for column in chunk["openings"].flatten().flatten())
+        spaced, starts, ends, bounds = locate_words(chunk["text"])
+        last = flat_values(chunk["lasts"]) + window - 1
+        spans = zip(starts[bounds[rows] + first].tolist(), ends[bounds[rows] + last].tolist())
+        texts = pa.array([spaced[start:end] for start, end in spans], pa.binary())
+        yield _parts(chunk, rows, first, owner=owners, text=texts)
 
 
 def _parts(pieces: pa.RecordBatch, rows: np.ndarray, skipped: np.ndarray, **columns: object) -> pa.RecordBatch:
@@ -188,19 +209,27 @@ def _match(window: int, broadcast: Broadcast | None, batches: Iterator[pa.Record
     """Stream passages through the broadcast automaton, or that of the references just before them."""
     automaton, references, lane = broadcast and broadcast.value, [], None
     for chunk in text_chunks(batches):
-        runs, texts = [], []
+        runs, texts, streamed = [], [], {}
         for row, passage in enumerate(chunk.to_pylist()):
-            words = passage["text"].split()
+            text = passage["text"]
             if passage["doc"] == passage["owner"]:
                 if lane != (lane := (passage["owner"], passage["lane"])):
                     references = []
-                references.append(words)
+                references.append(text.split())
                 continue
             if references:
-                automaton, references = build_automaton(references), []
-            matches = np.array(matching_statistics(automaton, words)[window - 1 :]) >= window
-            for start, end in pairwise([*run_starts(matches), len(matches)]):
-                runs.append((row, start, end - start + window - 1))
-                texts.append(None if matches[start] else b" ".join(words[start : end + window - 1]))
+                automaton, references, streamed = build_automaton(references), [], {}
+            if text not in streamed:
+                streamed[text] = list(_runs_of_windows(automaton, text.split(), window))
+            for start, length, unmatched in streamed[text]:
+                runs.append((row, start, length))
+                texts.append(unmatched)
         rows, skipped, lengths = np.array(runs, np.int64).reshape(-1, 3).T.copy()
         yield _parts(chunk, rows, skipped, n_words=lengths, text=pa.array(texts, pa.binary()))
+
+
+def _runs_of_windows(automaton: Automaton, words: list[bytes], window: int) -> Iterator[tuple[int, int, bytes | None]]:
+    """The start and number of words of each run of windows that all match, or that don't: then with its text."""
+    matches = np.array(matching_statistics(automaton, words)[window - 1 :]) >= window
+    for start, end in pairwise([*run_starts(matches), len(matches)]):
+        yield start, end - start + window - 1, None if matches[start] else b" ".join(words[start : end + window - 1])

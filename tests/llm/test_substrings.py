@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 from math import inf
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from auditlake.llm import substrings
 from auditlake.llm.queries import repeated_passage_report
 from auditlake.llm.substrings import remove_repeated_passages
 from auditlake.llm.suffix_automaton import build_automaton, matching_statistics
@@ -72,3 +75,20 @@ def test_layout_is_kept_and_spans_are_maximal(documents):
     cut = remove_repeated_passages(documents(rows), 3).orderBy("doc_id").collect()
     assert [row.text for row in cut] == [" a b c ", "d e f", "x\n\ny\n", None]
     assert [[tuple(span) for span in row.removed] for row in cut] == [[], [], [(1, 7)], []]
+
+
+def test_whole_documents_are_never_sorted(documents, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cut = remove_repeated_passages(documents([(1, "a b c"), (2, "a b c d"), (3, "x y z")]), 3)
+    cut.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert sorted((row.doc_id, row.text) for row in cut.collect()) == [(1, "a b c"), (2, "d"), (3, "x y z")]
+
+
+def test_equal_passages_go_through_each_automaton_once(monkeypatch):
+    streamed = Mock(wraps=matching_statistics)
+    monkeypatch.setattr(substrings, "matching_statistics", streamed)
+    passages = [(1, 1, b"a b c"), (2, 1, b"a b c"), (3, 1, b"a b c"), (4, 4, b"x y z"), (5, 4, b"a b c")]
+    rows = [dict(doc=doc, variant=0, offset=0, owner=owner, lane=0, text=text) for doc, owner, text in passages]
+    (outcomes,) = substrings._match(3, None, [pa.RecordBatch.from_pylist(rows)])
+    assert outcomes["text"].to_pylist() == [None, None, b"a b c"] and streamed.call_count == 2
