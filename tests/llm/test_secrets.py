@@ -33,7 +33,7 @@ def known_spans(doc_id, text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(shapes)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -84,4 +84,11 @@ def test_the_battery_is_calibrated_and_rejects_patterns(spark):
 def test_a_known_shape_is_not_reported_again_as_random(documents):
     key = hashlib.sha1(b"made up").hexdigest()
     (row,) = find_secrets(documents([(1, f"token = '{key}' {key.upper()}")])).collect()
-    assert [tuple(secret) for secret in row.secrets] == [("assign", 9, 49), ("hex", 9, 49), ("random_hex", 51, 91)]
+    assert [tuple(secret) for secret in row.secrets] == [("assign", 0, 49), ("hex", 9, 49), ("random_hex", 51, 91)]
+
+
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark, corpus):
+    rows = [(1, "😀 my_Token: 'abcdef'"), (2, "password = abcde")]
+    report = secret_report(spark, corpus(rows)).orderBy("doc_id").collect()
+    assert [(row.n_assign, row.spans) for row in report] == [(1, "assign:5:19"), (0, "")]
+    assert report[0].base_sha256 == hashlib.sha256(b"assign:5:19").hexdigest()
