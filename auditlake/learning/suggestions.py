@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.learning.clustering import with_clusters
-from auditlake.operators.joins import join_on
+from auditlake.operators.joins import as_lookup, join_on
 from auditlake.operators.ordered import OrderedGroups
 from auditlake.operators.ranking import top_per_group
 from auditlake.plans.silver import require_not_null
@@ -44,20 +44,20 @@ def suggest_risks(
     members = _peer_groups(history, peer_groups, seed, risk_features)
     members = members.withColumn("peers", F.explode(F.array("peers", F.lit(_EVERYONE))))
 
-    popularity = join_on(history, members, "entity_id").groupBy("peers", "risk_id")
+    popularity = join_on(history, as_lookup(members), "entity_id").groupBy("peers", "risk_id")
     popularity = materialise(popularity.agg(F.expr("-count(*) AS rarity")))
     charts = OrderedGroups.of(popularity, ["peers"], ["rarity", "risk_id"]).with_position("place").rows()
 
     # An entity with n risks finds its best new ones within the first n + limit places of a chart.
     places = members.withColumn("place", F.expr(f"explode(sequence(1, risks + {limit:d}))"))
     candidates = (
-        join_on(places, charts, "peers", "place")
+        join_on(places, as_lookup(charts, popularity.count()), "peers", "place")
         .groupBy("entity_id", "risk_id")
         .agg(
             F.expr(f"min(place) FILTER (WHERE peers != {_EVERYONE}) AS place_among_peers"),
             F.expr("min(place) AS place"),
         )
-        .join(holdings, ["entity_id", "risk_id"], "left")
+        .join(as_lookup(holdings), ["entity_id", "risk_id"], "left")
         .where("in_history IS NOT TRUE")
     )
     order = [F.asc_nulls_last("place_among_peers"), "place"]
