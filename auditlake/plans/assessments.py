@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from auditlake.operators.copies import COPIES, expand_copies, join_copies, merge_copies
-from auditlake.operators.joins import join_on, union_all
+from auditlake.operators.joins import as_lookup, join_on, union_all
 
 RISK_COLUMNS = ("risk_id", "risk_name", "risk_category", "risk_score", "assessment_date")
 MEASURED_COLUMNS = tuple(name for name in RISK_COLUMNS if name != "risk_name")
@@ -60,7 +60,7 @@ def assessments_by_audit(
         findings = merge_copies(findings, "finding_id", "audit_id")
     finding_level = join_copies(
         merge_copies(finding_risks, "finding_id", *columns),
-        findings.select("finding_id", "audit_id", COPIES),
+        as_lookup(findings.select("finding_id", "audit_id", COPIES)),
         "finding_id",
     )
     return union_all([merge_copies(audit_risks, "audit_id", *columns), finding_level], fill_missing=True)
@@ -68,7 +68,7 @@ def assessments_by_audit(
 
 def with_entities(rows: DataFrame, audits: DataFrame) -> DataFrame:
     """Each row under every entity of its audit, its ``copies`` multiplied by the audit's."""
-    return join_copies(rows, merge_copies(audits, "audit_id", "entity_id"), "audit_id")
+    return join_copies(rows, as_lookup(merge_copies(audits, "audit_id", "entity_id")), "audit_id")
 
 
 def both_levels(audit_risks: DataFrame, finding_risks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -47,6 +48,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
+def input_bytes(rows: DataFrame, sampled_files: int = 64) -> int:
+    """About how large the files behind some rows are, judged by evenly spaced ones. It is 0 without files."""
+    files = sorted(rows.inputFiles())
+    sample = [locate(rows.sparkSession, unquote(file)) for file in files[:: len(files) // sampled_files + 1]]
+    sizes = [file_system.getFileStatus(location).getLen() for file_system, location in sample]
+    return sum(sizes) * len(files) // max(len(sizes), 1)
+
+
 def escape_glob(path: str) -> str:
     """The glob pattern that matches one path alone."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from auditlake.learning import queries as learning
+from auditlake.operators import grouping
+from auditlake.plans import queries as plans
+from auditlake.sources.files import input_bytes
 from tests.test_scale import plan_of
 
 
@@ -17,3 +23,33 @@ def broadcast_columns(rows):
 def test_suggestions_broadcast_the_charts_and_nothing_per_entity(spark, awkward_folder):
     columns = broadcast_columns(learning.unassessed_risk_suggestions(spark, awkward_folder))
     assert "place" in columns and "entity_id" not in columns
+
+
+def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "100% of rows"
+    spark.range(30_000, numPartitions=3).selectExpr("id div 2 AS key").write.parquet(str(folder))
+    rows, size = spark.read.parquet(str(folder)), sum(file.stat().st_size for file in folder.glob("part-*"))
+    assert (input_bytes(rows), input_bytes(spark.range(9))) == (size, 0)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(grouping, "BYTES_PER_TASK", size // tasks + 1)
+    counts = grouping.group_finely(rows, "key").count()
+    assert counts.rdd.getNumPartitions() == tasks and counts.where("count = 2").count() == 15_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.dashboard_filter_options,
+    ],
+)
+def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
+    steps_run, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        steps_run.append(plan_of(writer._df, "simple"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    steps_run.append(plan_of(query(spark, worked_folder), "simple"))
+    below_sums = re.findall(r"partial_sum\(CASE WHEN .*assessment_date.*\n(.*)", "".join(steps_run))
+    assert below_sums and all("REPARTITION_BY_NUM" in step for step in below_sums)
