@@ -40,6 +40,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
     "query",
     [
         plans.dashboard_filter_options,
+        plans.dashboard_kpi_cube,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
