@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from auditlake.learning import queries as learning
 from auditlake.operators import grouping
 from auditlake.plans import queries as plans
+from auditlake.plans import steps
 from auditlake.sources.files import input_bytes
 from tests.test_scale import plan_of
 
@@ -43,6 +44,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
         plans.dashboard_kpi_cube,
         plans.dashboard_kpis,
         plans.dashboard_risk_ranking,
+        steps.selected_entities,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
