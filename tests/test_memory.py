@@ -45,6 +45,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
         plans.dashboard_kpis,
         plans.dashboard_risk_ranking,
         steps.selected_entities,
+        steps.selection_ranking,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
