@@ -46,6 +46,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
         plans.dashboard_risk_ranking,
         steps.selected_entities,
         steps.selection_ranking,
+        plans.risk_dashboard,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
