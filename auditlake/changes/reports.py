@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.changes.store import FindingsStore
 from auditlake.operators.copies import COPIES, merge_copies
-from auditlake.operators.joins import join_on, union_all
+from auditlake.operators.joins import as_lookup, join_on, union_all
 from auditlake.plans import risk_report
 from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
@@ -130,10 +130,11 @@ class RiskReport(FollowingReport):
 
     def _revise(self, built: int, version: int) -> None:
         self._enter_up_to(version)
-        touched = risk_report.entity_ids(self._ledger.read(self._ledger.parts(built, version)))
+        touched = materialise(risk_report.entity_ids(self._ledger.read(self._ledger.parts(built, version))))
+        lookup = as_lookup(touched, touched.count())
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            return join_on(rows, touched, "entity_id", how="semi")
+            return join_on(rows, lookup, "entity_id", how="semi")
 
         register = self.register.replacing(
             auditable_entities=narrowed(self.register.entities), audits=narrowed(self.register.audits)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlake.operators.joins import as_lookup
 from auditlake.operators.ranking import greatest_row
 from auditlake.sources.schemas import FINDING_COLUMNS
 from auditlake.sources.tables import KeyedTable
@@ -34,5 +35,5 @@ class FindingsStore(KeyedTable):
         order = f"struct({', '.join(UPDATE_ORDER)})"
         stored = self.read(near=delivery).where("update_id IS NOT NULL")
         stored = stored.selectExpr("finding_id", f"{order} AS stored")
-        offered = newest_updates(delivery).join(stored, "finding_id", "left")
+        offered = newest_updates(delivery).join(as_lookup(stored), "finding_id", "left")
         self.replace(offered.where(f"stored IS NULL OR {order} > stored").drop("stored"))

@@ -12,6 +12,7 @@ from auditlake.operators import grouping
 from auditlake.plans import queries as plans
 from auditlake.plans import steps
 from auditlake.sources.files import input_bytes
+from auditlake.sources.tables import KeyedTable
 from tests.test_scale import plan_of
 
 
@@ -60,3 +61,12 @@ def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked
     steps_run.append(plan_of(query(spark, worked_folder), "simple"))
     below_sums = re.findall(r"partial_sum\(CASE WHEN .*assessment_date.*\n(.*)", "".join(steps_run))
     assert below_sums and all("REPARTITION_BY_NUM" in step for step in below_sums)
+
+
+@pytest.mark.parametrize("changed, broadcast", [(10, {"id"}), (20_000, set())])
+def test_only_the_keys_of_a_small_change_are_broadcast(spark, tmp_path, changed, broadcast):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.snapshot(spark.range(30_000))
+    table.replace(spark.range(changed))
+    old_rows = table.old_rows(0, 1)
+    assert broadcast_columns(old_rows) == broadcast and old_rows.count() == changed
