@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.joins import join_on, union_all
+from auditlake.operators.joins import as_lookup, join_on, union_all
 from auditlake.sources.scratch import materialise
 
 PASSES_PER_WRITE = 4
@@ -123,7 +123,8 @@ def bipartite_page_rank(
 
     A side's ranks depend only on the other side's ranks one iteration earlier. Sending two
     successive iterations together, to the two sides in turn, therefore takes one pass over the
-    edges per iteration where updating both sides would take two.
+    edges per iteration where updating both sides would take two. A side with few nodes is broadcast;
+    the edges and a large side never are.
     """
     edges = materialise(edges)
     nodes = union_all(
@@ -133,7 +134,8 @@ def bipartite_page_rank(
         for side in sides
     )
     nodes = materialise(nodes)
-    start = 1 / max(nodes.count(), 1)
+    sizes = dict(nodes.groupBy("side").count().collect())
+    start = 1 / max(sum(sizes.values()), 1)
 
     received = {
         name: (1 - damping) * start + damping * F.expr(f"sum({name} * weight)")
@@ -151,7 +153,7 @@ def bipartite_page_rank(
             f"node AS {sender}", "earlier / strength AS earlier", "later / strength AS later"
         )
         ranks = (
-            join_on(edges, offers, sender)
+            join_on(edges, as_lookup(offers, sizes.get(sender)), sender)
             .groupBy(F.lit(receiver).alias("side"), F.col(receiver).alias("node"))
             .agg(
                 F.expr("count(*) AS neighbours"),

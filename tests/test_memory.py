@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from auditlake.learning import queries as learning
 from auditlake.operators import grouping
+from auditlake.operators.graphs import bipartite_page_rank
 from auditlake.plans import queries as plans
 from auditlake.plans import steps
 from auditlake.sources.files import input_bytes
@@ -70,3 +71,10 @@ def test_only_the_keys_of_a_small_change_are_broadcast(spark, tmp_path, changed,
     table.replace(spark.range(changed))
     old_rows = table.old_rows(0, 1)
     assert broadcast_columns(old_rows) == broadcast and old_rows.count() == changed
+
+
+def test_page_rank_broadcasts_only_the_side_with_few_nodes(spark):
+    edges = spark.range(20_000).selectExpr("id % 3 AS risk", "id AS entity", "1L AS weight")
+    for iterations, broadcast in [(1, set()), (2, {"risk"})]:
+        ranks = bipartite_page_rank(edges, ("risk", "entity"), iterations, 0.85)
+        assert broadcast_columns(ranks) & set(edges.columns) == broadcast
