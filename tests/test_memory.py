@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from auditlake.analytics import queries as analytics
 from auditlake.learning import queries as learning
 from auditlake.operators import grouping
 from auditlake.operators.graphs import bipartite_page_rank
@@ -49,6 +50,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
         steps.selected_entities,
         steps.selection_ranking,
         plans.risk_dashboard,
+        analytics.entity_peer_outliers,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
