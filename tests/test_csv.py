@@ -152,3 +152,12 @@ def test_types_are_inferred_where_all_values_fit(spark, tmp_path):
     (tmp_path / "extract.csv").write_text("a|b|c\n2024-03-05|7.5|1\n||n/a\n")
     expected = [(None, None, "n/a"), (date(2024, 3, 5), 7.5, "1")]
     assert rows_of(csv_files.scan_csv(spark, str(tmp_path))) == expected
+
+
+def test_a_gzipped_extract_is_small_and_reads_back_unchanged(spark, tmp_path):
+    rows = [(str(number), 'one\n"two"', " padded ") for number in range(2000)]
+    path = tmp_path / "extract.csv"
+    csv_files.write_csv(spark.createDataFrame(rows, text_schema(COLUMNS)).coalesce(2), str(path), gzip=True)
+    files = [file.read_bytes() for file in path.glob("part-*")]
+    assert 3 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)
+    assert sorted(row[:3] for row in numbered_records(spark, [str(path)], COLUMNS).collect()) == sorted(rows)
