@@ -89,7 +89,7 @@ def risk_tallies(assessments: DataFrame, as_of: date, threshold: float = HIGH_SC
 
     All of these are plain sums, so tallies can be added to and taken from each other.
     """
-    return assessments.groupBy("entity_id", "risk_id").agg(
+    return group_finely(assessments, "entity_id", "risk_id").agg(
         *period_sums(as_of, LOOK_BACKS),
         F.sum(COPIES).alias("assessments"),
         total(COPIES, is_high(threshold=threshold)).alias("high_scores"),
