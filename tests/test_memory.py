@@ -54,6 +54,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
         analytics.top_deteriorating_entities,
         steps.entity_trends,
         steps.period_averages,
+        steps.score_changes,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
