@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.dates import CURRENT, THREE_MONTHS_AGO, Period, in_period
 from auditlake.functions.scores import is_high, trend_direction
 from auditlake.operators.copies import COPIES
+from auditlake.operators.grouping import group_finely
 from auditlake.operators.joins import join_on
 from auditlake.operators.ranking import medians, top_per_group
 from auditlake.plans.risk_report import entity_ids, merged_period_sums, period_sums, trend_figures
@@ -72,14 +73,13 @@ def trend_history(
     needed = sorted({*dates, *(day for day in earlier if day >= first_date)})
     each_date = F.explode(F.lit(needed))
     reporting_date = F.col("reporting_date")
-    sums = (
+    counted = (
         assessments.where(F.col("assessment_date").between(needed[0] - timedelta(THREE_MONTHS_AGO.oldest), needed[-1]))
         .withColumn("reporting_date", each_date)
         .where(in_period("assessment_date", reporting_date, Period(THREE_MONTHS_AGO.oldest, 0)))
-        .groupBy("entity_id", "reporting_date")
-        .agg(*period_sums(reporting_date, _QUARTER))
     )
     keys = ["entity_id", "reporting_date"]
+    sums = group_finely(counted, *keys).agg(*period_sums(reporting_date, _QUARTER))
     grid = entity_ids(entities).withColumn("reporting_date", each_date)
     previous = F.lag("risk_trend_direction").over(Window.partitionBy("entity_id").orderBy(reporting_date))
     return (
