@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.copies import COPIES, copies_of, join_copies, merge_copies
-from auditlake.operators.joins import join_on, union_all
+from auditlake.operators.joins import as_lookup, join_on, union_all
 from auditlake.plans.assessments import RISK_COLUMNS
 from auditlake.plans.register import Register
 
@@ -46,7 +46,7 @@ def linked_risk_count(findings: DataFrame, finding_risks: DataFrame) -> DataFram
     """Add the number of links with an id, over all of a row's copies. A risk may count twice."""
     links = finding_risks.groupBy("finding_id").agg(F.count("finding_risk_id").alias("links"))
     count = F.coalesce("links", F.lit(0)) * copies_of(findings)
-    counted = findings.join(links, "finding_id", "left")
+    counted = findings.join(as_lookup(links), "finding_id", "left")
     return counted.withColumn("linked_risk_count", count).drop("links", COPIES)
 
 
@@ -68,7 +68,7 @@ def finding_context(
     context = audits.select(*AUDIT_DETAILS, "entity_id", "lead_auditor_id")
     context = merge_copies(attach_lead_auditor(context, auditors).drop("lead_auditor_id"))
     context = join_copies(context, merge_copies(entities, *ENTITY_DETAILS), "entity_id")
-    return join_copies(findings, context.select(*CONTEXT_COLUMNS, COPIES), "audit_id")
+    return join_copies(findings, as_lookup(context.select(*CONTEXT_COLUMNS, COPIES)), "audit_id")
 
 
 def attach_lead_auditor(audits: DataFrame, auditors: DataFrame) -> DataFrame:

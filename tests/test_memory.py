@@ -13,9 +13,12 @@ from auditlake.operators import grouping
 from auditlake.operators.graphs import bipartite_page_rank
 from auditlake.plans import queries as plans
 from auditlake.plans import steps
+from auditlake.plans.amber_report import amber_findings
+from auditlake.plans.register import Register
+from auditlake.plans.risk_report import entity_risk_evolution
 from auditlake.sources.files import input_bytes
 from auditlake.sources.tables import KeyedTable
-from tests.test_scale import plan_of
+from tests.test_scale import LARGE_TABLES, plan_of
 
 
 def broadcast_columns(rows):
@@ -85,3 +88,10 @@ def test_page_rank_broadcasts_only_the_side_with_few_nodes(spark):
     for iterations, broadcast in [(1, set()), (2, {"risk"})]:
         ranks = bipartite_page_rank(edges, ("risk", "entity"), iterations, 0.85)
         assert broadcast_columns(ranks) & set(edges.columns) == broadcast
+
+
+def test_the_reports_neither_sort_findings_nor_shuffle_codes_that_are_only_counted(spark, worked_folder, configure):
+    configure(LARGE_TABLES)
+    register = Register.from_bronze(spark, worked_folder)
+    assert not re.search(r"\) Sort\nInput .*finding_title", plan_of(amber_findings(register)))
+    assert not re.search(r"\) Exchange\nInput .*finding_status", plan_of(entity_risk_evolution(register)))
