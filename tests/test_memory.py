@@ -59,6 +59,7 @@ def test_fine_groups_get_tasks_in_proportion_to_their_files(spark, tmp_path, mon
         steps.period_averages,
         steps.score_changes,
         analytics.risk_trend_backfill,
+        steps.entity_metrics,
     ],
 )
 def test_assessments_are_dealt_out_before_their_periods_are_summed(spark, worked_folder, monkeypatch, query):
