@@ -100,7 +100,7 @@ def _write_new(rows: DataFrame, path: str, partition_by: str | None) -> None:
     if partition_by:
         # Without rows there would be no partition, and no file to tell the columns.
         rows.drop(partition_by).limit(0).write.parquet(f"{path}/{partition_by}=0")
-    rows.write.option(MARK_SUCCESS, "true").parquet(path, mode="append", partitionBy=partition_by)
+    rows.write.option(MARK_SUCCESS, "true").parquet(path, mode="append", partitionBy=partition_by, compression="zstd")
 
 
 def _move(spark: SparkSession, path: str, target: str) -> None:

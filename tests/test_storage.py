@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -176,3 +177,9 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, pairs):
     with pytest.raises(FileExistsError):
         Warehouse(spark, str(tmp_path), "occupied").materialize_table(pairs(("a", 1)), "pairs")
     assert notes.exists()
+
+
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    write_parquet(spark.range(10, numPartitions=1), str(tmp_path / "table"))
+    (file,) = (tmp_path / "table").glob("part-*")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
