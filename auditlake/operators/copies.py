@@ -6,9 +6,12 @@ side of a join make a trillion rows, but only one row whose ``copies`` is a tril
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.operators.grouping import group_finely
 from auditlake.operators.joins import join_on
 
 COPIES = "copies"
@@ -27,6 +30,11 @@ def merge_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum(copies_of(rows)).alias(COPIES))
 
 
+def merge_finely(rows: DataFrame, *columns: str, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`merge_copies` for a large table whose rows mostly differ: a task holds a bounded share of them."""
+    return group_finely(rows, *columns, dealt_by=dealt_by).agg(F.sum(copies_of(rows)).alias(COPIES))
+
+
 def join_copies(left: DataFrame, merged: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a result of :func:`merge_copies`, which multiplies ``copies``."""
     joined = join_on(left, merged.withColumnRenamed(COPIES, "_pairs"), *keys, how=how)

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, GroupedData
 
-from auditlake.sources.files import input_bytes
+from auditlake.sources.files import input_bytes, input_rows
 
 #: The stored, compressed input whose groups one task holds.
 BYTES_PER_TASK = 2**24
+#: The stored rows whose groups one task holds, however well they compress.
+ROWS_PER_TASK = 2**18
 #: More tasks than this are used only if the session has more shuffle partitions.
 MAX_TASKS = 2**15
 
 
-def group_finely(rows: DataFrame, *keys: str) -> GroupedData:
-    """``groupBy`` for keys that few rows share, in as many tasks as the size of the files behind the rows calls for.
+def group_finely(rows: DataFrame, *keys: str, dealt_by: Sequence[str] = ()) -> GroupedData:
+    """``groupBy`` for keys that few rows share, in as many tasks as the bytes and rows of their files call for.
 
     Adding such rows up before the shuffle saves little, and makes the task of a hot join key hold all its
     groups. Sums that are mostly null also compress so well that adaptive execution, which goes by shuffled
     bytes, gives one task millions of them. So the plain rows are dealt out first. A large group is then read
     by one task, in constant memory.
+
+    If the rows are ``dealt_by`` only some of the keys, a join on those can follow in the same tasks.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if size := input_bytes(rows):
-        tasks = max(min(ceil(size / BYTES_PER_TASK), max(tasks, MAX_TASKS)), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+        needed = ceil(max(size / BYTES_PER_TASK, input_rows(rows) / ROWS_PER_TASK))
+        tasks = max(min(needed, max(tasks, MAX_TASKS)), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *(dealt_by or keys)).groupBy(*keys)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auditlake.operators.copies import COPIES, expand_copies, join_copies, merge_copies
+from auditlake.operators.copies import COPIES, expand_copies, join_copies, merge_copies, merge_finely
 from auditlake.operators.joins import as_lookup, join_on, union_all
 
 RISK_COLUMNS = ("risk_id", "risk_name", "risk_category", "risk_score", "assessment_date")
@@ -45,8 +46,8 @@ def weighted_assessments(
 ) -> DataFrame:
     """The rows of :func:`risk_assessments`, without the risk's name and with repeats in ``copies``.
 
-    Aggregate over these. Every input's repeats are merged first, so they neither pile up in one task
-    nor make a join explode. Findings that have ``copies`` count as merged. ``finding_id`` is null
+    Aggregate over these. Every input's repeats are merged first, so they neither pile up in a join
+    nor make it explode. Findings that have ``copies`` count as merged. ``finding_id`` is null
     at audit level.
     """
     return with_entities(assessments_by_audit(findings, audit_risks, finding_risks), audits)
@@ -57,13 +58,21 @@ def assessments_by_audit(
 ) -> DataFrame:
     """Some columns of the assessments of both levels, with their ``audit_id`` and ``copies``."""
     if COPIES not in findings.columns:
-        findings = merge_copies(findings, "finding_id", "audit_id")
-    finding_level = join_copies(
-        merge_copies(finding_risks, "finding_id", *columns),
-        as_lookup(findings.select("finding_id", "audit_id", COPIES)),
-        "finding_id",
+        findings = merge_findings(findings)
+    filed = findings.select("finding_id", "audit_id", F.col(COPIES).alias("_filed"))
+    # A plain join hashes the findings in the bounded shares they were merged in. The assessments stream past.
+    finding_level = (
+        merge_finely(finding_risks, "finding_id", *columns)
+        .join(as_lookup(filed), "finding_id")
+        .withColumn(COPIES, F.col(COPIES) * F.col("_filed"))
+        .drop("_filed")
     )
-    return union_all([merge_copies(audit_risks, "audit_id", *columns), finding_level], fill_missing=True)
+    return union_all([merge_finely(audit_risks, "audit_id", *columns), finding_level], fill_missing=True)
+
+
+def merge_findings(findings: DataFrame, *columns: str) -> DataFrame:
+    """The findings' ids and further columns with their ``copies``, dealt out for a join on ``finding_id``."""
+    return merge_finely(findings, "finding_id", "audit_id", *columns, dealt_by=["finding_id"])
 
 
 def with_entities(rows: DataFrame, audits: DataFrame) -> DataFrame:

@@ -56,6 +56,15 @@ def input_bytes(rows: DataFrame, sampled_files: int = 64) -> int:
     return sum(sizes) * len(files) // max(len(sizes), 1)
 
 
+def input_rows(rows: DataFrame, sampled_files: int = 32) -> int:
+    """About how many rows the Parquet files behind some rows hold, judged by the footers of evenly spaced ones."""
+    files = sorted(file for file in rows.inputFiles() if file.endswith(".parquet"))
+    sample = [escape_glob(unquote(file)) for file in files[:: len(files) // sampled_files + 1]]
+    if not sample:
+        return 0
+    return scan_parquet(rows.sparkSession, *sample, schema=StructType()).count() * len(files) // len(sample)
+
+
 def escape_glob(path: str) -> str:
     """The glob pattern that matches one path alone."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -16,8 +17,9 @@ from auditlake.plans import steps
 from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import entity_risk_evolution
-from auditlake.sources.files import input_bytes
+from auditlake.sources.files import input_bytes, input_rows
 from auditlake.sources.tables import KeyedTable
+from tests.registers import worked_example, write_register
 from tests.test_scale import LARGE_TABLES, plan_of
 
 
@@ -96,3 +98,47 @@ def test_the_reports_neither_sort_findings_nor_shuffle_codes_that_are_only_count
     register = Register.from_bronze(spark, worked_folder)
     assert not re.search(r"\) Sort\nInput .*finding_title", plan_of(amber_findings(register)))
     assert not re.search(r"\) Exchange\nInput .*finding_status", plan_of(entity_risk_evolution(register)))
+
+
+def test_rows_are_counted_in_parquet_files_only(spark, tmp_path):
+    stored, text = str(tmp_path / "100% of rows"), str(tmp_path / "text")
+    spark.range(30_000, numPartitions=6).write.parquet(stored)
+    spark.range(9).write.csv(text)
+    rows = spark.read.parquet(stored)
+    assert (input_rows(rows), input_rows(rows, sampled_files=2)) == (30_000, 30_000)
+    assert (input_rows(spark.read.csv(text)), input_rows(spark.range(9))) == (0, 0)
+
+
+@pytest.fixture(scope="module")
+def dense_register(spark, tmp_path_factory):
+    """A register whose three long tables have millions of rows in tiny files, and how many tasks each calls for."""
+    folder, tasks = tmp_path_factory.mktemp("dense"), spark.sparkContext.defaultParallelism + 9
+    write_register(folder, worked_example())
+    for name in ("findings", "audit_risks", "finding_risks"):
+        share = pq.read_table(folder / f"{name}.parquet").take([0] * 2**18)
+        with pq.ParquetWriter(folder / f"{name}.parquet", share.schema) as writer:
+            for _ in range(tasks):
+                writer.write_table(share)
+    return str(folder), tasks
+
+
+class Planned(Exception):
+    """Carries the plan of a write that isn't to be run."""
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.dashboard_kpi_cube,
+    ],
+)
+def test_a_task_holds_a_bounded_share_of_findings_and_assessments(spark, dense_register, tmp_path, monkeypatch, query):
+    def stop(writer, *arguments, **options):
+        raise Planned(plan_of(writer._df, "simple"))
+
+    folder, tasks = dense_register
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(Planned) as planned:
+        query(spark, folder).write.parquet(str(tmp_path / "rows"))
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*(?:finding|risk)_id#.*, (\d+)\), [A-Z]", str(planned.value))
+    assert len(shuffles) >= 5 and min(map(int, shuffles)) >= tasks

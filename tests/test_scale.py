@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from auditlake.analytics import queries as analytics
 from auditlake.operators.joins import join_on, likely_matches
 from auditlake.plans import queries as plans
+from auditlake.plans import risk_report
 from auditlake.plans.amber_report import amber_findings
 from auditlake.plans.register import Register
 from auditlake.plans.risk_report import entity_risk_evolution
@@ -120,3 +121,15 @@ def test_copies_on_every_side_of_the_joins_do_not_explode(spark, tmp_path):
     assert first.risk_score_avg_current == pytest.approx(
         (7 * copies**3 + 8 * copies**2 + 9) / (copies**3 + copies**2 + 1), rel=1e-14
     )
+
+
+def test_only_amber_and_open_findings_are_traced_to_entities(spark, worked_folder, monkeypatch):
+    traced, trace = [], risk_report.with_entities
+
+    def noted(rows, audits):
+        traced.extend(rows_of(rows.where("finding_id IS NOT NULL"), "finding_id"))
+        return trace(rows, audits)
+
+    monkeypatch.setattr(risk_report, "with_entities", noted)
+    entity_risk_evolution(Register.from_bronze(spark, worked_folder))
+    assert traced == [("FN1",), ("FN2",), ("FN6",)]
