@@ -123,6 +123,15 @@ def test_copies_on_every_side_of_the_joins_do_not_explode(spark, tmp_path):
     )
 
 
+def test_the_risk_report_reads_stored_findings_only_once(spark, worked_folder, tmp_path):
+    register, stored = Register.from_bronze(spark, worked_folder), str(tmp_path / "findings")
+    register.findings.write.parquet(stored)
+    report = entity_risk_evolution(register.replacing(findings=spark.read.parquet(stored)))
+    report.collect()
+    final_plan = plan_of(report, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[finding_id#\d+,audit_id", final_plan)) == 1
+
+
 def test_only_amber_and_open_findings_are_traced_to_entities(spark, worked_folder, monkeypatch):
     traced, trace = [], risk_report.with_entities
 
