@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.grouping import group_finely
-from auditlake.operators.joins import join_on
+from auditlake.operators.grouping import busy_keys, group_finely, task_count
+from auditlake.operators.joins import as_lookup, join_on
 
 COPIES = "copies"
 #: The copies of one row that a task writes out at a time.
 CHUNK = 10_000
+#: The shares of a busy key that a task gets on average. With fewer, hashing deals them out unevenly.
+SHARES_PER_TASK = 16
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -37,7 +39,28 @@ def merge_finely(rows: DataFrame, *columns: str, dealt_by: Sequence[str] = ()) -
 
 def join_copies(left: DataFrame, merged: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a result of :func:`merge_copies`, which multiplies ``copies``."""
-    joined = join_on(left, merged.withColumnRenamed(COPIES, "_pairs"), *keys, how=how)
+    return _multiplied(left, join_on(left, merged.withColumnRenamed(COPIES, "_pairs"), *keys, how=how))
+
+
+def join_finely(left: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`join_copies` for large tables: a task hashes and passes on a bounded share of their rows.
+
+    Adaptive execution sizes and splits a join's tasks by compressed bytes, which leaves millions of rows in each.
+    A task then buffers them all if a wide shuffle follows. Here the rows of a busy key are dealt over all tasks,
+    and its few ``merged`` rows go to each of these. Identical rows stay together, so merge those first.
+    """
+    tasks = max(task_count(left), task_count(merged))
+    shares = F.when(F.col(key).isin(busy_keys(left, key)), tasks * SHARES_PER_TASK).otherwise(1)
+    # A share that can't be null keeps Spark from computing it once more in a filter.
+    dealt = left.withColumn("_share", F.zeroifnull(F.pmod(F.hash(*left.columns), shares)))
+    offered = merged.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    keys = [key, "_share"]
+    lookup = as_lookup(offered.withColumnRenamed(COPIES, "_pairs").repartition(tasks, *keys))
+    joined = dealt.repartition(tasks, *keys).join(lookup, keys)
+    return _multiplied(left, joined.select(*left.columns, *lookup.drop(*keys).columns))
+
+
+def _multiplied(left: DataFrame, joined: DataFrame) -> DataFrame:
     pairs = copies_of(left) * F.coalesce("_pairs", F.lit(1))
     return joined.withColumn("_pairs", pairs).drop(COPIES).withColumnRenamed("_pairs", COPIES)
 

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from auditlake.sources.files import input_bytes, input_rows
+from auditlake.sources.files import input_bytes, input_column, input_rows
 
 #: The stored, compressed input whose groups one task holds.
 BYTES_PER_TASK = 2**24
@@ -15,6 +16,10 @@ BYTES_PER_TASK = 2**24
 ROWS_PER_TASK = 2**18
 #: More tasks than this are used only if the session has more shuffle partitions.
 MAX_TASKS = 2**15
+#: The rows sampled from each task's share to find the busy keys.
+SAMPLES_PER_TASK = 2**8
+#: The busy keys that are named in a plan, at most.
+MAX_BUSY_KEYS = 2**12
 
 
 def group_finely(rows: DataFrame, *keys: str, dealt_by: Sequence[str] = ()) -> GroupedData:
@@ -27,9 +32,24 @@ def group_finely(rows: DataFrame, *keys: str, dealt_by: Sequence[str] = ()) -> G
 
     If the rows are ``dealt_by`` only some of the keys, a join on those can follow in the same tasks.
     """
+    return rows.repartition(task_count(rows), *(dealt_by or keys)).groupBy(*keys)
+
+
+def task_count(rows: DataFrame) -> int:
+    """As many tasks as the bytes and rows of the files behind some rows call for, or else as a shuffle has."""
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if size := input_bytes(rows):
         needed = ceil(max(size / BYTES_PER_TASK, input_rows(rows) / ROWS_PER_TASK))
         tasks = max(min(needed, max(tasks, MAX_TASKS)), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *(dealt_by or keys)).groupBy(*keys)
+    return tasks
+
+
+def busy_keys(rows: DataFrame, key: str) -> list:
+    """The keys that alone fill a quarter of a task or more, judged by a sample of the files behind some rows.
+
+    The rows themselves aren't computed, so this is only a guide to balancing work.
+    """
+    sample = input_column(rows, key).sample(min(SAMPLES_PER_TASK / ROWS_PER_TASK, 1.0), seed=0)
+    busy = sample.dropna().groupBy(key).count().where(F.col("count") * 4 >= SAMPLES_PER_TASK)
+    return [row[key] for row in busy.orderBy(F.desc("count"), key).take(MAX_BUSY_KEYS)]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.copies import COPIES, expand_copies, join_copies, merge_copies, merge_finely
+from auditlake.operators.copies import COPIES, expand_copies, join_finely, merge_finely
 from auditlake.operators.joins import as_lookup, join_on, union_all
 
 RISK_COLUMNS = ("risk_id", "risk_name", "risk_category", "risk_score", "assessment_date")
@@ -77,7 +77,7 @@ def merge_findings(findings: DataFrame, *columns: str) -> DataFrame:
 
 def with_entities(rows: DataFrame, audits: DataFrame) -> DataFrame:
     """Each row under every entity of its audit, its ``copies`` multiplied by the audit's."""
-    return join_copies(rows, as_lookup(merge_copies(audits, "audit_id", "entity_id")), "audit_id")
+    return join_finely(rows, merge_finely(audits, "audit_id", "entity_id"), "audit_id")
 
 
 def both_levels(audit_risks: DataFrame, finding_risks: DataFrame) -> DataFrame:
